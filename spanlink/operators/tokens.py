@@ -84,7 +84,7 @@ def segment_sentences(fields: DataFrame, keys: list[str] | None = None) -> DataF
     part = [*keys, "field"]
     t = tokenize(fields, keys, keep_space=True)
     w = Window.partitionBy(*part).orderBy("pos")
-    abbrev = F.lag("text").over(w.rowsBetween(-2, -2))
+    abbrev = F.lag("text", 2).over(w)
     prev_tok = F.lag("text", 1).over(w)
     prev_word = F.when(F.coalesce(prev_tok.rlike(r"^\s+$"), F.lit(False)), abbrev).otherwise(prev_tok)
     terminal = (F.col("text").isin(".", "!", "?")
