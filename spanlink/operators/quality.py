@@ -84,9 +84,10 @@ def mention_overlaps(mentions: DataFrame) -> DataFrame:
     counted = (starts.unionByName(ends)
                .withColumn("_before", F.coalesce(F.sum(F.col("ord")).over(w), F.lit(0)))
                .where(F.col("ord") == 0))
+    # Later keys starting before this key's end: ordinals ordinal + 1 .. _before - 1.
+    counted = counted.where(F.col("_before") - 1 > F.col("ordinal"))
     pairs = counted.select(*part, F.col("ordinal").alias("a_ord"),
                            F.explode(F.sequence(F.col("ordinal") + 1, F.col("_before") - 1)).alias("b_ord"))
-    pairs = pairs.where(F.col("b_ord") > F.col("a_ord"))
     a = keys.select(*part, F.col("ordinal").alias("a_ord"), F.col("start_pos").alias("a_start"),
                     F.col("end_pos").alias("a_end"))
     b = keys.select(*part, F.col("ordinal").alias("b_ord"), F.col("start_pos").alias("b_start"),

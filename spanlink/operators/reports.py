@@ -97,7 +97,8 @@ def linker_agreement(links: DataFrame, prior_links: DataFrame) -> DataFrame:
     """Per external tag: keys linked by both, and how often the entities agree."""
     key = ["doc_id", "field", "start_pos", "end_pos"]
     ext = (links.groupBy(*key)
-           .agg(F.min_by(F.struct("entity", "tag"), F.struct(-F.col("ed_score"), F.col("entity"))).alias("_e"))
+           .agg(F.min_by(F.struct("entity", "tag"),
+                         F.struct(-F.col("ed_score"), F.col("entity"), F.col("tag").isNull(), F.col("tag"))).alias("_e"))
            .select(*key, F.col("_e.entity").alias("ext"), F.col("_e.tag").alias("tag")))
     ref = prior_links.select(*key, F.col("entity").alias("ref"))
     j = ext.join(ref, key)

@@ -23,11 +23,27 @@ from spanlink.sources.corpus import parse_lines
 LINE_KEYS = ["shard", "byte_offset"]
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream over a folder of Parquet files, or over one file in its folder.
+
+    New files dropped into the folder are picked up by later triggers; a
+    single file is streamed by filtering its folder on the file name.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = path.rstrip("/")
+    if _is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
