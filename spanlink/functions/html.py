@@ -13,9 +13,10 @@ import html
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unescape(titles: pd.Series) -> pd.Series:
     return titles.map(lambda t: None if t is None else html.unescape(t))
 
