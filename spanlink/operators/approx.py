@@ -127,38 +127,77 @@ def similar_entities(kb_entities: DataFrame, k: int = 10, block_size: int = BLOC
     return probe_search(v, v, k, block_size)
 
 
+def _centroid_order(centre: np.ndarray, vec: np.ndarray) -> np.ndarray:
+    """Centroid indexes of each vector, nearest (largest dot product) first."""
+    return np.argsort(-(vec @ centre.T), axis=1, kind="stable")
+
+
+def _needed_probes(exact: DataFrame, v: DataFrame, centre: np.ndarray, member_k: int) -> DataFrame:
+    """For each sampled (query, true neighbour): probes the query needs to reach one of the neighbour's clusters."""
+    qv = v.select(F.col("entity").alias("q"), F.col("vector").alias("qv"))
+    nv = v.select(F.col("entity").alias("neighbour"), F.col("vector").alias("nv"))
+    rows = exact.select(F.col("entity").alias("q"), "neighbour").join(qv, "q").join(nv, "neighbour")
+
+    def needed(frames):
+        for pdf in frames:
+            if pdf.empty:
+                continue
+            q_order = _centroid_order(centre, np.stack(pdf["qv"].to_numpy()).astype(np.float64))
+            n_home = _centroid_order(centre, np.stack(pdf["nv"].to_numpy()).astype(np.float64))[:, :member_k]
+            rank = np.argsort(q_order, axis=1)
+            need = np.take_along_axis(rank, n_home, axis=1).min(axis=1) + 1
+            yield pd.DataFrame({"needed": need.astype(np.int32)})
+
+    return rows.mapInPandas(needed, "needed int")
+
+
 def similar_entities_approx(kb_entities: DataFrame, k: int = 10, centroids: int | None = None,
-                            probes: int = 8, block_size: int = BLOCK_SIZE, seed: int = 17) -> DataFrame:
-    """Approximate ``k`` nearest entities with an inverted-file index.
+                            target_recall: float = 0.95, member_k: int = 2, sample_size: int = 256,
+                            block_size: int = BLOCK_SIZE, seed: int = 17) -> DataFrame:
+    """Approximate ``k`` nearest entities with a self-calibrating inverted-file index.
 
     Centroids are a seeded sample of entity vectors (about the square root
     of the entity count, so their size is bounded by the knowledge base's
     square root); they travel in the task closure.  Every entity is a
-    member of its nearest centroid's cluster and searches its ``probes``
-    nearest clusters.  Returned cosines are exact for the returned pairs.
+    member of its ``member_k`` nearest clusters and searches its nearest
+    clusters.  How many clusters to probe is measured, not guessed: the
+    exact neighbours of a small hashed sample of entities are found by a
+    full search, and the smallest probe count that reaches
+    ``target_recall`` on that sample is used for everyone.  Vectors with
+    little cluster structure need more probes, so the cost adapts to the
+    data instead of the recall.  Returned cosines are exact.
     """
     v = kb_entities.where(F.col("vector").isNotNull()).select("entity", _unit("vector").alias("vector"))
     n = v.count()
+    if n == 0:
+        return probe_search(v.withColumn("cluster", F.lit(0)), v.withColumn("cluster", F.lit(0)), k, block_size)
     c = centroids or max(1, int(np.sqrt(n)))
-    sample = (v.withColumn("_r", F.xxhash64("entity", F.lit(seed))).orderBy("_r").limit(c)
-              .select("vector").collect())
+    hashed = v.withColumn("_r", F.xxhash64("entity", F.lit(seed)))
+    sample = hashed.orderBy("_r").limit(c).select("vector").collect()
     centre = np.array([r[0] for r in sample], dtype=np.float64)
-    p = min(probes, len(centre))
+    members_per = min(member_k, len(centre))
+
+    share = min(1.0, sample_size / n)
+    queries_sample = hashed.where((F.abs(F.col("_r")) % 1_000_000) < int(share * 1_000_000)).drop("_r")
+    exact = probe_search(queries_sample.withColumn("cluster", F.lit(0)), v.withColumn("cluster", F.lit(0)),
+                         k, block_size)
+    needed = _needed_probes(exact, v, centre, members_per)
+    found = needed.agg(F.percentile_approx("needed", float(target_recall), 10000)).first()[0]
+    p = int(min(len(centre), max(members_per, found or len(centre))))
 
     def assign(frames):
         for pdf in frames:
             if pdf.empty:
                 continue
             vec = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
-            d = vec @ centre.T
-            order = np.argsort(-d, axis=1, kind="stable")[:, :p]
+            order = _centroid_order(centre, vec)[:, :p]
             yield pd.DataFrame({"entity": np.repeat(pdf["entity"].to_numpy(), p),
                                 "vector": list(np.repeat(vec, p, axis=0)),
                                 "cluster": order.ravel().astype(np.int32),
                                 "probe": np.tile(np.arange(p, dtype=np.int32), len(pdf))})
 
     probed = v.mapInPandas(assign, "entity string, vector array<double>, cluster int, probe int")
-    members = probed.where(F.col("probe") == 0).select("entity", "vector", "cluster")
+    members = probed.where(F.col("probe") < members_per).select("entity", "vector", "cluster")
     queries = probed.select("entity", "vector", "cluster")
     return probe_search(queries, members, k, block_size)
 
