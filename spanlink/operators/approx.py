@@ -16,8 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spanlink.session import broadcast_if_small
+from spanlink.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Entities per block in vector comparisons; a block pair is one numpy matmul.
 BLOCK_SIZE = 2048
@@ -214,22 +215,51 @@ def body_shingles(docs: DataFrame, size: int = 5) -> DataFrame:
     return d.select("docid", F.array_distinct(sh).alias("shingles"))
 
 
+# Seeds of the MinHash permutations: fixed, so signatures are reproducible.
+_SEEDS = np.random.default_rng(20260105).integers(1, 2**63 - 1, size=256, dtype=np.int64).astype(np.uint64)
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser: a fast, well-mixing bijection on 64-bit integers."""
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def _minhash_udf(n: int):
+    seeds = _SEEDS[:n, None]
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def minhash(shingles: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for arr in shingles:
+                h = np.asarray(arr, dtype=np.int64).view(np.uint64)[None, :]
+                out.append(_mix64(h ^ seeds).min(axis=1).view(np.int64))
+        return pd.Series(out)
+
+    return minhash
+
+
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs ``docid_a < docid_b`` with exact shingle Jaccard at least ``threshold``.
 
     Documents with identical shingle sets are collapsed first, so groups of
-    copies cost one signature; MinHash signatures of ``bands x rows``
-    hashes are banded into buckets; bucket-mates are verified exactly and
-    finally expanded back to the documents of each collapsed group.
+    copies cost one signature.  MinHash signatures of ``bands x rows``
+    permutations are computed by numpy in Arrow batches and checkpointed,
+    then banded into buckets; bucket-mates are verified by their exact
+    Jaccard similarity and finally expanded back to the documents of each
+    collapsed group.  With 20 bands of 5 rows a pair at similarity 0.8 is
+    a candidate with probability above 0.999.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     sh = body_shingles(docs)
     sets = sh.withColumn("_set", F.sha2(F.concat_ws(",", F.array_sort("shingles").cast("array<string>")), 256))
     groups = sets.groupBy("_set").agg(F.first("shingles").alias("shingles"),
                                       F.collect_list("docid").alias("members"))
     n = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                      lambda i: F.array_min(F.transform("shingles", lambda s: F.xxhash64(s, i))))
-    banded = groups.select("_set", sig.alias("_sig")).select(
+    groups = groups.withColumn("_sig", _minhash_udf(n)("shingles")).checkpoint()
+    banded = groups.select(
         "_set", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                          lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, rows)))).alias("band", "bucket"))
     a = banded.select("band", "bucket", F.col("_set").alias("set_a"))
