@@ -21,8 +21,11 @@ all pairs of a field.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spanlink.operators.spans import slice_spans
 from spanlink.session import broadcast_if_small
@@ -221,6 +224,32 @@ def _candidate_arrays(pruned: DataFrame, entity_vectors: DataFrame) -> DataFrame
             .agg(F.collect_list(F.struct("entity", "ev")).alias("cands")))
 
 
+def _local_scores_udf(top_n: int):
+    """Vectorised attention over one mention's context items, per Arrow batch of mentions."""
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def local_scores(cand_vecs: pd.Series, item_vecs: pd.Series) -> pd.Series:
+        out = []
+        for cvs, ivs in zip(cand_vecs, item_vecs):
+            k = len(cvs)
+            if ivs is None or len(ivs) == 0:
+                out.append(np.zeros(k))
+                continue
+            items = np.stack(ivs).astype(np.float64)
+            cands = np.zeros((k, items.shape[1]))
+            for n, v in enumerate(cvs):
+                if v is not None:
+                    cands[n] = v
+            dots = cands @ items.T
+            relevance = np.round(dots.max(axis=0), 12)
+            kept = np.argsort(-relevance, kind="stable")[:top_n]
+            w = np.exp(relevance[kept] - relevance[kept].max())
+            out.append(dots[:, kept] @ (w / w.sum()))
+        return pd.Series(out)
+
+    return local_scores
+
+
 def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: DataFrame,
                         top_n: int = TOP_CONTEXT_WORDS) -> DataFrame:
     """Local context score of each pruned candidate.
@@ -228,22 +257,20 @@ def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: Dat
     Relevance of a context item is its best dot product with any candidate;
     the ``top_n`` most relevant items (ties: word, distance, left first) are
     weighted by a softmax of relevance, and a candidate's score is the
-    weighted sum of its dot products with them.  All of it runs inside one
-    row per mention.
+    weighted sum of its dot products with them.  Candidates and items are
+    gathered into one row per mention (both bounded: at most seven
+    candidates and the context window's items), and the dense vector
+    algebra of each Arrow batch of mentions runs in numpy.
     """
     cands = _candidate_arrays(pruned, entity_vectors)
-    its = items.groupBy(*KEY).agg(F.collect_list(F.struct("word", "distance", "side", "vector")).alias("its"))
+    its = items.groupBy(*KEY).agg(
+        F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its"))
     joined = cands.join(its, KEY, "left")
-    rel = f"transform(coalesce(its, array()), i -> named_struct('neg', -array_max(transform(cands, c -> {_dot('c.ev', 'i.vector')})), 'word', i.word, 'distance', i.distance, 'side', i.side, 'vector', i.vector))"
-    kept = f"slice(array_sort({rel}), 1, {top_n})"
-    scored = joined.withColumn("_k", F.expr(kept)).withColumn(
-        "_mx", F.expr("array_max(transform(_k, k -> -k.neg))"))
-    weights = "transform(_k, k -> exp(-k.neg - _mx))"
-    local = f"""transform(cands, c -> named_struct('entity', c.entity, 'local_score',
-                 CASE WHEN size(_k) = 0 THEN CAST(0 AS DOUBLE) ELSE
-                 aggregate(zip_with(_k, {weights}, (k, w) -> w * {_dot('c.ev', 'k.vector')}), CAST(0 AS DOUBLE), (s, v) -> s + v)
-                 / aggregate({weights}, CAST(0 AS DOUBLE), (s, v) -> s + v) END))"""
-    return scored.select(*KEY, F.explode(F.expr(local)).alias("c")).select(*KEY, "c.entity", "c.local_score")
+    scores = _local_scores_udf(top_n)(F.transform("cands", lambda c: c["ev"]),
+                                      F.transform("its", lambda i: i["vector"]))
+    zipped = F.arrays_zip(F.transform("cands", lambda c: c["entity"]).alias("entity"), scores.alias("local_score"))
+    return (joined.select(*KEY, F.explode(zipped).alias("c"))
+            .select(*KEY, "c.entity", "c.local_score"))
 
 
 def mention_ordinals(pruned: DataFrame) -> DataFrame:

@@ -34,26 +34,44 @@ def attach_spans(spark: SparkSession, d: str) -> DataFrame:
 
 
 class _Stage:
-    """Shared intermediate frames of one linking run over a data folder."""
+    """Shared intermediate frames of one linking run over a data folder.
 
-    def __init__(self, spark: SparkSession, d: str):
-        self.spark, self.d = spark, d
-        self.docs = inputs.documents(spark, d)
-        self.surfaces, self.rejected = linking.mention_surfaces(self.docs, inputs.mentions(spark, d))
+    With ``work`` set, every intermediate (documents, surfaces, candidates,
+    context items, pruned candidates) is written once as a table under that
+    folder and read back, so later scorers reuse it instead of recomputing
+    the whole chain, and a lost executor costs only the unwritten part.
+    """
+
+    def __init__(self, spark: SparkSession, d: str, work: str | None = None):
+        self.spark, self.d, self.work = spark, d, work
+        self._memo: dict[str, DataFrame] = {}
+        self.docs = self._keep("documents", lambda: inputs.documents(spark, d))
+        surfaces, rejected = linking.mention_surfaces(self.docs, inputs.mentions(spark, d))
+        self.surfaces = self._keep("surfaces", lambda: surfaces)
+        self.rejected = rejected
         self.priors = inputs.priors(spark, d)
 
+    def _keep(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._memo:
+            df = make()
+            self._memo[name] = write_table(df, f"{self.work}/{name}") if self.work else df
+        return self._memo[name]
+
     def candidates(self) -> DataFrame:
-        return linking.generate_candidates(self.surfaces, self.priors)
+        return self._keep("candidates", lambda: linking.generate_candidates(self.surfaces, self.priors))
 
     def context(self) -> DataFrame:
-        toks = tokens.tokenize(explode_fields(self.docs))
-        return linking.mention_context(toks, self.surfaces)
+        def make():
+            toks = tokens.tokenize(explode_fields(self.docs))
+            return linking.mention_context(toks, self.surfaces)
+        return self._keep("context", make)
 
     def items(self) -> DataFrame:
-        return linking.context_items(self.context(), inputs.word_vectors(self.spark, self.d))
+        return self._keep("items", lambda: linking.context_items(self.context(), inputs.word_vectors(self.spark, self.d)))
 
     def pruned(self) -> DataFrame:
-        return linking.prune_candidates(self.candidates(), self.items(), inputs.entity_vectors(self.spark, self.d))
+        return self._keep("pruned", lambda: linking.prune_candidates(
+            self.candidates(), self.items(), inputs.entity_vectors(self.spark, self.d)))
 
 
 def link_by_prior(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -115,10 +133,11 @@ def _full_scores(st: _Stage) -> tuple[DataFrame, DataFrame]:
     pruned = st.pruned()
     local = linking.score_local_context(pruned, st.items(), ev)
     coh = linking.score_coherence(pruned, ev)
-    scored = (pruned.join(local, [*KEY, "entity"], "left").join(coh, [*KEY, "entity"], "left")
-              .select(*KEY, "entity", "prior", "ctx_sim",
-                      F.coalesce("local_score", F.lit(0.0)).alias("local_score"),
-                      F.coalesce("coherence", F.lit(0.0)).alias("coherence")))
+    scored = st._keep("scored", lambda: (
+        pruned.join(local, [*KEY, "entity"], "left").join(coh, [*KEY, "entity"], "left")
+        .select(*KEY, "entity", "prior", "ctx_sim",
+                F.coalesce("local_score", F.lit(0.0)).alias("local_score"),
+                F.coalesce("coherence", F.lit(0.0)).alias("coherence"))))
     return scored, ev
 
 
@@ -129,7 +148,7 @@ def link_entities(spark: SparkSession, d: str, out_dir: str | None = None) -> Da
     winner's softmax share among the mention's pruned candidates.
     """
     out = inputs.output_dir(spark, "link_entities", out_dir)
-    st = _Stage(spark, d)
+    st = _Stage(spark, d, work=f"{out}/work")
     st.rejected.write.parquet(f"{out}/rejected_mentions")
     scored, _ = _full_scores(st)
     scored = scored.withColumn("score", F.log("prior") + F.col("local_score") + F.col("coherence"))
@@ -138,7 +157,7 @@ def link_entities(spark: SparkSession, d: str, out_dir: str | None = None) -> Da
 
 def score_coherence_iterative(spark: SparkSession, d: str) -> DataFrame:
     """Beliefs per candidate after message passing over each field's mentions settles."""
-    st = _Stage(spark, d)
+    st = _Stage(spark, d, work=f"{inputs.output_dir(spark, 'score_coherence_iterative', None)}/work")
     scored, ev = _full_scores(st)
     unary = scored.select(*KEY, "entity", (F.log("prior") + F.col("local_score")).alias("unary"))
     return iterate_coherence(unary, ev)
@@ -177,6 +196,6 @@ def link_with_user_model(spark: SparkSession, d: str, model: Callable[[pd.DataFr
                          out_dir: str | None = None) -> DataFrame:
     """Linking stage where a user's model scores candidates per document field."""
     out = inputs.output_dir(spark, "link_with_user_model", out_dir)
-    st = _Stage(spark, d)
+    st = _Stage(spark, d, work=f"{out}/work")
     scored, _ = _full_scores(st)
     return write_table(link_with_model(scored, st.surfaces, model or default_model), f"{out}/links")
