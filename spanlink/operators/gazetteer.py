@@ -74,9 +74,11 @@ def _resolve_overlaps(matches: DataFrame, keys: list[str]) -> DataFrame:
     """Leftmost, then longest: keep a greedy, non-overlapping choice per field.
 
     The longest match per start is kept first.  Runs of mutually reachable
-    overlaps (clusters) are found with a running maximum of ends; a match
-    alone in its cluster is kept directly, and the rare multi-match clusters
-    are resolved by a left-to-right fold over their sorted matches.
+    overlaps (clusters) are numbered with a running maximum of ends, and
+    each cluster's few sorted matches are folded left to right, keeping a
+    match when it starts at or after the end of the last kept one.  Matches
+    are a small table next to the text, and a cluster is bounded by the
+    length of one overlapping stretch of text.
     """
     part = [*keys, "field"]
     longest = (matches.groupBy(*part, "start_pos")
@@ -85,23 +87,18 @@ def _resolve_overlaps(matches: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*part).orderBy("start_pos")
     prev_end = F.max("end_pos").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = longest.withColumn("new", prev_end.isNull() | (prev_end <= F.col("start_pos")))
-    flagged = (flagged.withColumn("cluster", F.sum(F.col("new").cast("int")).over(
+    flagged = flagged.withColumn("cluster", F.sum(F.col("new").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("alone", F.col("new") & F.coalesce(F.lead("new").over(w), F.lit(True))))
-    cols = [*part, "start_pos", "end_pos", "text", "extra"]
-    alone = flagged.where("alone").select(*cols)
     fold = """aggregate(array_sort(ms),
                   named_struct('last', CAST(-1 AS BIGINT), 'keep', slice(ms, 1, 0)),
                   (acc, x) -> IF(x.start_pos >= acc.last,
                                  named_struct('last', x.end_pos, 'keep', array_append(acc.keep, x)),
                                  acc),
                   acc -> acc.keep)"""
-    grouped = (flagged.where(~F.col("alone"))
-               .groupBy(*part, "cluster")
-               .agg(F.collect_list(F.struct("start_pos", "end_pos", "text", "extra")).alias("ms"))
-               .select(*part, F.explode(F.expr(fold)).alias("m"))
-               .select(*part, "m.start_pos", "m.end_pos", "m.text", "m.extra"))
-    return alone.unionByName(grouped)
+    return (flagged.groupBy(*part, "cluster")
+            .agg(F.collect_list(F.struct("start_pos", "end_pos", "text", "extra")).alias("ms"))
+            .select(*part, F.explode(F.expr(fold)).alias("m"))
+            .select(*part, "m.start_pos", "m.end_pos", "m.text", "m.extra"))
 
 
 def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] | None = None,
@@ -119,22 +116,30 @@ def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] |
     span = int(max_pieces) + PIECE_SLACK
     pieces = field_pieces(fields, keys)
     w = Window.partitionBy(*part).orderBy("pos")
-    pc = F.struct("clean", "kind", "last_end")
-    seq = F.array(pc, *[F.lead(pc, k).over(w) for k in range(1, span + 1)])
+    # Piece k after the start: its cleaned text, kind and raw end, as plain
+    # columns so every n-gram below is a native concat inside generated code.
+    nxt = [(F.col("clean"), F.col("kind"), F.col("last_end"))]
+    for k in range(1, span + 1):
+        nxt.append((F.lead("clean", k).over(w), F.lead("kind", k).over(w), F.lead("last_end", k).over(w)))
+    with_next = pieces.withColumn("prev_kind", F.lag("kind").over(w))
+    for k in range(1, span + 1):
+        with_next = (with_next.withColumn(f"_c{k}", nxt[k][0]).withColumn(f"_k{k}", nxt[k][1])
+                     .withColumn(f"_e{k}", nxt[k][2]))
     firsts = broadcast_if_small(dictionary.select(F.col("first_piece").alias("clean")).distinct())
-    starts = (pieces.withColumn("prev_kind", F.lag("kind").over(w)).withColumn("seq", seq)
-              .where(F.col("kind").isin("W", "P"))
+    starts = (with_next.where(F.col("kind").isin("W", "P"))
               .join(firsts, "clean", "left_semi")
               .where((F.col("kind") == "W") | ~F.coalesce(F.col("prev_kind") == "W", F.lit(False))))
-    grams = F.expr(f"""transform(sequence(1, {span}), n -> named_struct(
-                        'n', n,
-                        'gram', array_join(transform(slice(seq, 1, n), x -> x.clean), ''),
-                        'last', seq[n - 1],
-                        'next_kind', seq[n].kind))""")
+    clean = [F.col("clean")] + [F.col(f"_c{k}") for k in range(1, span + 1)]
+    kind = [F.col("kind")] + [F.col(f"_k{k}") for k in range(1, span + 1)]
+    end = [F.col("last_end")] + [F.col(f"_e{k}") for k in range(1, span + 1)]
+    grams = F.array(*[F.struct(F.concat(*clean[:n]).alias("gram"), end[n - 1].alias("end"),
+                               kind[n - 1].alias("last_kind"),
+                               (kind[n] if n <= span else F.lit(None).cast("string")).alias("next_kind"))
+                      for n in range(1, span + 1)])
     cand = (starts.select(*part, "first", F.explode(grams).alias("g"))
-            .where(F.col("g.last").isNotNull() & F.col("g.last.kind").isin("W", "P"))
-            .where((F.col("g.last.kind") == "W") | ~F.coalesce(F.col("g.next_kind") == "W", F.lit(False)))
-            .select(*part, F.col("first").alias("start_pos"), F.col("g.last.last_end").alias("end_pos"),
+            .where(F.col("g.gram").isNotNull() & F.col("g.last_kind").isin("W", "P"))
+            .where((F.col("g.last_kind") == "W") | ~F.coalesce(F.col("g.next_kind") == "W", F.lit(False)))
+            .select(*part, F.col("first").alias("start_pos"), F.col("g.end").alias("end_pos"),
                     F.col("g.gram").alias("surface")))
     lookup = broadcast_if_small(dictionary.select("surface", "entity", "prior", "tag"))
     matched = (cand.join(lookup, "surface")
