@@ -23,6 +23,10 @@ from spanlink.session import broadcast_if_small, ensure_checkpoint_dir
 # Entities per block in vector comparisons; a block pair is one numpy matmul.
 BLOCK_SIZE = 2048
 
+# Share of all entities an inverted-file search may scan before the exact
+# blocked search is the cheaper plan.
+EXACT_SCAN_SHARE = 0.5
+
 
 def approx_distinct_documents(links: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:
     """``entity, documents_est``: HyperLogLog++ estimates, exact for small entities.
@@ -185,6 +189,10 @@ def similar_entities_approx(kb_entities: DataFrame, k: int = 10, centroids: int
     needed = _needed_probes(exact, v, centre, members_per)
     found = needed.agg(F.percentile_approx("needed", float(target_recall), 10000)).first()[0]
     p = int(min(len(centre), max(members_per, found or len(centre))))
+    if p * members_per >= EXACT_SCAN_SHARE * len(centre):
+        # The index would scan most entities anyway: the blocked exact search is cheaper and exact.
+        everyone = v.withColumn("cluster", F.lit(0))
+        return probe_search(everyone, everyone, k, block_size)
 
     def assign(frames):
         for pdf in frames:

@@ -149,19 +149,27 @@ def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] |
     return resolved.select(*part, "text", "start_pos", "end_pos", "extra.entity", "extra.prior", "extra.tag")
 
 
+def mention_rows(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Seven-column mention rows (plus extra keys) of ``match_dictionary`` output; score 1.0."""
+    keys = keys or ["identifier"]
+    return matches.select(*keys, "field", "text", "start_pos", "end_pos", F.lit(1.0).alias("score"), "tag")
+
+
+def link_rows(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Eight-column link rows of ``match_dictionary`` output: each match takes its top-prior entity."""
+    keys = keys or ["identifier"]
+    return matches.select(*[k for k in keys if k != "identifier"], F.col("identifier").alias("doc_id"), "field",
+                          "start_pos", "end_pos", "entity", F.col("prior").alias("ed_score"), "tag",
+                          F.lit(1.0).alias("md_score"))
+
+
 def detect_dictionary_mentions(fields: DataFrame, dictionary: DataFrame, keys: list[str] | None = None,
                                max_pieces: int | None = None) -> DataFrame:
     """Seven-column mention rows (plus extra keys) of dictionary matches; score 1.0."""
-    keys = keys or ["identifier"]
-    m = match_dictionary(fields, dictionary, keys, max_pieces)
-    return m.select(*keys, "field", "text", "start_pos", "end_pos", F.lit(1.0).alias("score"), "tag")
+    return mention_rows(match_dictionary(fields, dictionary, keys, max_pieces), keys)
 
 
 def link_dictionary_matches(fields: DataFrame, dictionary: DataFrame, keys: list[str] | None = None,
                             max_pieces: int | None = None) -> DataFrame:
     """Eight-column link rows: every match linked to its surface's top-prior entity."""
-    keys = keys or ["identifier"]
-    m = match_dictionary(fields, dictionary, keys, max_pieces)
-    return m.select(*[k for k in keys if k != "identifier"], F.col("identifier").alias("doc_id"), "field",
-                    "start_pos", "end_pos", "entity", F.col("prior").alias("ed_score"), "tag",
-                    F.lit(1.0).alias("md_score"))
+    return link_rows(match_dictionary(fields, dictionary, keys, max_pieces), keys)

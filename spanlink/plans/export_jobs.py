@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlink.operators import export, ordering
-from spanlink.operators.gazetteer import detect_dictionary_mentions, link_dictionary_matches
+from spanlink.operators.gazetteer import link_dictionary_matches, link_rows, match_dictionary, mention_rows
 from spanlink.plans import inputs
 from spanlink.session import table, write_table
 from spanlink.sources.corpus import documents_from_parsed, explode_fields, parse_lines
@@ -87,11 +87,9 @@ def annotate_corpus(spark: SparkSession, d: str, out_dir: str | None = None) ->
     parsed.where(F.col("parse_status") != "ok").select(
         "shard", "byte_offset", F.col("parse_status").alias("reason")).write.parquet(f"{out}/quarantine")
     docs = write_table(documents_from_parsed(parsed), f"{out}/documents")
-    dictionary = inputs.dictionary(spark, d)
-    fields = explode_fields(docs)
-    mentions = write_table(detect_dictionary_mentions(fields, dictionary), f"{out}/mentions")
-    links = write_table(link_dictionary_matches(fields, dictionary), f"{out}/links")
-    del mentions
+    matches = write_table(match_dictionary(explode_fields(docs), inputs.dictionary(spark, d)), f"{out}/matches")
+    mention_rows(matches).write.parquet(f"{out}/mentions")
+    links = write_table(link_rows(matches), f"{out}/links")
     return _export(spark, d, links, docs, export.DOCUMENT_LAYOUT, out)
 
 

@@ -112,3 +112,28 @@ def test_near_duplicates_recall_and_precision(spark, folder):
         assert true_j >= 0.7
         assert abs(j - true_j) < 1e-9
     assert len(set(got) & set(truth)) >= 0.95 * len(truth)
+
+
+def test_index_path_recall_on_clustered_vectors(spark):
+    """Made-up vectors in tight groups, where the inverted-file index is cheaper than a full scan."""
+    import numpy as np
+
+    from spanlink.operators import approx
+
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 32))
+    rows = []
+    for i in range(3000):
+        v = centres[i % 60] + 0.05 * rng.normal(size=32)
+        rows.append((f"e{i:05d}", "MISC", False, [float(x) for x in v / np.linalg.norm(v)]))
+    kb = spark.createDataFrame(rows, "entity string, entity_type string, is_person boolean, vector array<float>")
+    vecs = np.array([r[3] for r in rows], dtype=np.float64)
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+    sims = vecs @ vecs.T
+    np.fill_diagonal(sims, -np.inf)
+    exact = np.argsort(-sims, axis=1)[:, :10]
+    got = defaultdict(set)
+    for r in approx.similar_entities_approx(kb).collect():
+        got[r.entity].add(r.neighbour)
+    recall = np.mean([len(got[rows[i][0]] & {rows[j][0] for j in exact[i]}) / 10 for i in range(len(rows))])
+    assert recall >= 0.9
