@@ -6,10 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest number of rows a lookup table may have to be shipped to every
 # executor; larger tables are joined by shuffle instead.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest approximate size in bytes of a broadcast lookup table.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,16 +49,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Approximate in-memory bytes of one row: string and binary lengths, 8 per other value, per array element."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+        elif isinstance(f.dataType, T.ArrayType):
+            parts.append(F.coalesce(F.size(c), F.lit(0)) * 8 + 16)
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(16)
+    for p in parts:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
 
     Knowledge-base lookups are usually small enough to ship to every
-    executor, which keeps the large side of the join in place.  The count is
-    checked first; above ``max_rows`` the join is left to the planner
-    (shuffle join with adaptive skew handling).
+    executor, which keeps the large side of the join in place.  Rows and
+    approximate bytes are measured first, in one aggregation; above either
+    limit the join is left to the planner (shuffle join with adaptive skew
+    handling).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
