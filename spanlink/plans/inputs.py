@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlink.operators.gazetteer import build_dictionary
 from spanlink.operators.priors import alias_priors
-from spanlink.session import run_dir, table
+from spanlink.session import ensure_checkpoint_dir, run_dir, table
 from spanlink.sources.corpus import documents_from_parsed, parse_lines, read_jsonl_corpus
 from spanlink.sources.passages import read_tsv_corpus
 
@@ -59,7 +59,12 @@ def priors(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, d: str) -> DataFrame:
-    return build_dictionary(aliases(spark, d), kb_entities(spark, d))
+    """The detection dictionary, checkpointed once: it is read by several size checks and lookups.
+
+    Its size is bounded by the knowledge base, not by the corpus.
+    """
+    ensure_checkpoint_dir(spark)
+    return build_dictionary(aliases(spark, d), kb_entities(spark, d)).checkpoint()
 
 
 def entity_vectors(spark: SparkSession, d: str) -> DataFrame:
