@@ -124,17 +124,26 @@ def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Raw lines of JSONL shard files as ``(shard, byte_offset, line)``.
 
     The shard number is the last run of digits in the file name.  Byte
-    offsets are the UTF-8 positions of line starts, computed per file from
-    line order (lines plus one newline each), so they can be matched with
-    ids that encode a byte offset.  Gzipped files must end in ``.gz``.
+    offsets are the UTF-8 positions of line starts (lines plus one newline
+    each), so they can be matched with ids that encode a byte offset.
+    They are computed in two phases so that a large file is never one
+    task: a running sum inside each input split (rows of a split keep file
+    order), plus the bytes of all earlier splits of the same file from a
+    small table of per-split totals.  Gzipped files must end in ``.gz``
+    (they are one split each).
     """
     raw = (spark.read.text(paths)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_path"),
-                   F.monotonically_increasing_id().alias("_row")))
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_row"))
+           .withColumn("_size", F.octet_length("line") + 1))
+    totals = raw.groupBy("_path", "_block").agg(F.sum("_size").alias("_bytes"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_path", "_block", F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_path", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     shard = F.regexp_extract(F.regexp_extract("_path", r"([^/]*)$", 1), r"(\d+)(?!.*\d)", 1).try_cast("int")
-    w = Window.partitionBy("_path").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("line") + 1
-    return (raw.withColumn("shard", shard)
-            .withColumn("byte_offset", F.coalesce(F.sum(size).over(w), F.lit(0)).cast("bigint"))
-            .select("shard", "byte_offset", "line"))
+    return (raw.join(F.broadcast(starts), ["_path", "_block"])
+            .withColumn("byte_offset", (F.col("_base") + F.coalesce(F.sum("_size").over(inside), F.lit(0)))
+                        .cast("bigint"))
+            .select(shard.alias("shard"), "byte_offset", "line"))
