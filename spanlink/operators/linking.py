@@ -59,15 +59,19 @@ def best_mention_rows(mentions: DataFrame) -> DataFrame:
             .select(*KEY, "_b.text", "_b.score", "_b.tag", "copies"))
 
 
-def mention_surfaces(docs: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mention_surfaces(docs: DataFrame, mentions: DataFrame,
+                     fields: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Surfaces of distinct mention keys whose offsets fit their field.
 
-    Returns ``(surfaces, rejected)``: surfaces have
-    ``identifier, field, start_pos, end_pos, surface, tag, score``;
-    rejected keys carry ``reason`` ``unknown_document`` or ``bad_offsets``.
+    ``fields`` maps a document text column to its field code (default
+    title 0, headings 1, body 2).  Returns ``(surfaces, rejected)``:
+    surfaces have ``identifier, field, start_pos, end_pos, surface, tag,
+    score``; rejected keys carry ``reason`` ``unknown_document`` or
+    ``bad_offsets``.
     """
     best = best_mention_rows(mentions).select(*KEY, "tag", "score")
-    sliced = slice_spans(docs, best, ["tag", "score"])
+    columns = {code: name for name, code in fields.items()} if fields else None
+    sliced = slice_spans(docs, best, ["tag", "score"], field_columns=columns)
     ok = sliced.where(F.col("surface").isNotNull()).select(*KEY, "surface", "tag", "score")
     bad_offsets = sliced.where(F.col("surface").isNull()).select(*KEY, F.lit("bad_offsets").alias("reason"))
     unknown = (best.join(docs.select(F.col("docid").alias("identifier")), "identifier", "left_anti")

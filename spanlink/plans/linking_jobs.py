@@ -14,6 +14,7 @@ from spanlink.operators.iterative import iterate_coherence
 from spanlink.operators.linking import KEY
 from spanlink.operators.spans import attach_spans as spans_of
 from spanlink.plans import inputs
+from spanlink.plans.detection_jobs import read_field_mapping
 from spanlink.session import write_table
 from spanlink.sources.corpus import explode_fields
 
@@ -42,11 +43,12 @@ class _Stage:
     the whole chain, and a lost executor costs only the unwritten part.
     """
 
-    def __init__(self, spark: SparkSession, d: str, work: str | None = None):
-        self.spark, self.d, self.work = spark, d, work
+    def __init__(self, spark: SparkSession, d: str, work: str | None = None,
+                 fields: dict[str, int] | None = None):
+        self.spark, self.d, self.work, self.fields = spark, d, work, fields
         self._memo: dict[str, DataFrame] = {}
         self.docs = self._keep("documents", lambda: inputs.documents(spark, d))
-        surfaces, rejected = linking.mention_surfaces(self.docs, inputs.mentions(spark, d))
+        surfaces, rejected = linking.mention_surfaces(self.docs, inputs.mentions(spark, d), fields)
         self.surfaces = self._keep("surfaces", lambda: surfaces)
         self.rejected = rejected
         self.priors = inputs.priors(spark, d)
@@ -62,7 +64,7 @@ class _Stage:
 
     def context(self) -> DataFrame:
         def make():
-            toks = tokens.tokenize(explode_fields(self.docs))
+            toks = tokens.tokenize(explode_fields(self.docs, self.fields))
             return linking.mention_context(toks, self.surfaces)
         return self._keep("context", make)
 
@@ -74,10 +76,27 @@ class _Stage:
             self.candidates(), self.items(), inputs.entity_vectors(self.spark, self.d)))
 
 
-def link_by_prior(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+def field_codes(spark: SparkSession, fields: list[str] | None = None,
+                fields_path: str | None = None) -> dict[str, int] | None:
+    """Field name to code from a list (codes by position) or a stored one-row mapping table.
+
+    Giving both is an error; giving neither means the crawl layout
+    (title 0, headings 1, body 2).
+    """
+    if fields is not None and fields_path is not None:
+        raise ValueError("give the field list or the field mapping table, not both")
+    if fields_path is not None:
+        return read_field_mapping(spark.read.parquet(fields_path))
+    if fields is not None:
+        return {name: code for code, name in enumerate(fields)}
+    return None
+
+
+def link_by_prior(spark: SparkSession, d: str, out_dir: str | None = None, fields: list[str] | None = None,
+                  fields_path: str | None = None) -> DataFrame:
     """Each mention linked to its highest-prior entity; writes links and the misfit mention keys."""
     out = inputs.output_dir(spark, "link_by_prior", out_dir)
-    st = _Stage(spark, d)
+    st = _Stage(spark, d, fields=field_codes(spark, fields, fields_path))
     st.rejected.write.parquet(f"{out}/rejected_mentions")
     return write_table(linking.link_by_prior(st.surfaces, st.candidates()), f"{out}/links")
 
@@ -141,14 +160,15 @@ def _full_scores(st: _Stage) -> tuple[DataFrame, DataFrame]:
     return scored, ev
 
 
-def link_entities(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+def link_entities(spark: SparkSession, d: str, out_dir: str | None = None, fields: list[str] | None = None,
+                  fields_path: str | None = None) -> DataFrame:
     """Whole linking stage: prior, local context and coherence, one link per non-NIL mention.
 
     score = ln(prior) + local_score + coherence; ``ed_score`` is the
     winner's softmax share among the mention's pruned candidates.
     """
     out = inputs.output_dir(spark, "link_entities", out_dir)
-    st = _Stage(spark, d, work=f"{out}/work")
+    st = _Stage(spark, d, work=f"{out}/work", fields=field_codes(spark, fields, fields_path))
     st.rejected.write.parquet(f"{out}/rejected_mentions")
     scored, _ = _full_scores(st)
     scored = scored.withColumn("score", F.log("prior") + F.col("local_score") + F.col("coherence"))

@@ -157,3 +157,19 @@ def test_scans_prune_columns_and_push_filters(spark):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(field), EqualTo(field,2)]" in plan
     assert "ReadSchema: struct<field:bigint,entity:string>" in plan
+
+
+def test_field_mapping_list_or_table(spark, tmp_path):
+    """The stored mapping and the list give the same links; both at once is refused."""
+    path = str(tmp_path / "fields")
+    detection_jobs.field_mapping(spark).write.parquet(path)
+    assert linking_jobs.field_codes(spark, fields_path=path) == {"title": 0, "headings": 1, "body": 2}
+    assert linking_jobs.field_codes(spark, fields=["title", "headings", "body"]) == {"title": 0, "headings": 1,
+                                                                                    "body": 2}
+    with pytest.raises(ValueError):
+        linking_jobs.field_codes(spark, fields=["title"], fields_path=path)
+    by_list = linking_jobs.link_by_prior(spark, FOLDER, out_dir=str(tmp_path / "a"), fields=["title", "headings", "body"])
+    by_table = linking_jobs.link_by_prior(spark, FOLDER, out_dir=str(tmp_path / "b"), fields_path=path)
+    assert Counter(map(tuple, by_list.collect())) == Counter(map(tuple, by_table.collect()))
+    title_only = linking_jobs.link_by_prior(spark, FOLDER, out_dir=str(tmp_path / "c"), fields=["title"])
+    assert {r.field for r in title_only.collect()} <= {0}
