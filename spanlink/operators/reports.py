@@ -179,3 +179,28 @@ def exact_duplicate_bodies(docs: DataFrame) -> DataFrame:
     g = b.join(repeated, "_h", "left_semi").groupBy("_h", "body").agg(F.sort_array(F.collect_list("docid")).alias("docs"))
     return (g.where(F.size("docs") >= 2)
             .select("docs", F.size("docs").cast("bigint").alias("n"), F.length("body").cast("bigint").alias("chars")))
+
+
+def prior_calibration(docs: DataFrame, links: DataFrame, priors: DataFrame) -> DataFrame:
+    """How the linker's choices for each alias surface compare with the alias priors.
+
+    Links are deduplicated on (doc_id, field, start_pos, end_pos, entity);
+    their surface is the raw slice of the document field without invisible
+    characters (links to unknown documents or with offsets outside the
+    field are skipped).  For every alias surface the linker chose at least
+    once, one row per entity that has a prior or was chosen: ``prior``
+    (null when the aliases do not list the entity), ``links`` and
+    ``link_share`` of the surface's links.
+    """
+    from spanlink.operators.spans import slice_spans
+
+    spans = links.select(F.col("doc_id").alias("identifier"), "field", "start_pos", "end_pos", "entity").distinct()
+    sliced = slice_spans(docs, spans, ["entity"]).where(F.col("surface").isNotNull())
+    alias_surfaces = priors.select("surface").distinct()
+    counts = (sliced.join(alias_surfaces, "surface", "left_semi")
+              .groupBy("surface", "entity").agg(F.count(F.lit(1)).alias("links")))
+    totals = counts.groupBy("surface").agg(F.sum("links").alias("_total"))
+    listed = priors.select("surface", "entity", "prior").join(totals.select("surface"), "surface", "left_semi")
+    return (listed.join(counts, ["surface", "entity"], "full").join(totals, "surface")
+            .select("surface", "entity", "prior", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
+                    (F.coalesce("links", F.lit(0)) / F.col("_total")).alias("link_share")))

@@ -149,3 +149,8 @@ def similar_entities(spark: SparkSession, d: str) -> DataFrame:
 def similar_entities_approx(spark: SparkSession, d: str) -> DataFrame:
     """Approximate ten nearest entities by vector cosine."""
     return approx.similar_entities_approx(inputs.kb_entities(spark, d))
+
+
+def prior_calibration(spark: SparkSession, d: str) -> DataFrame:
+    """Linker choices per alias surface next to the alias priors."""
+    return reports.prior_calibration(inputs.documents(spark, d), inputs.links(spark, d), inputs.priors(spark, d))
