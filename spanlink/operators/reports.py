@@ -29,12 +29,24 @@ def entity_frequency(links: DataFrame) -> DataFrame:
                                    F.avg("ed_score").alias("mean_ed_score"))
 
 
-def top_entities_per_tag(links: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most linked entities of each tag (null tag its own group)."""
+def top_entities_per_tag(links: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``k`` most linked entities of each tag (null tag its own group).
+
+    Two-phase top-k: entities of a tag are spread over ``buckets`` hash
+    buckets, each keeps its own ``k`` best, and only those candidates are
+    ranked per tag, so a tag holding most entities never sorts them all in
+    one task.  The order (count descending, entity ascending) is total, so
+    the result is exact.
+    """
     d = dedupe_links(links)
     counts = d.groupBy("tag", "entity").agg(F.count(F.lit(1)).alias("links"))
-    w = Window.partitionBy("tag").orderBy(F.desc("links"), "entity")
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    order = [F.desc("links"), F.asc("entity")]
+    bucket = (F.abs(F.xxhash64("entity")) % buckets).alias("_b")
+    local = (counts.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("tag", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    w = Window.partitionBy("tag").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("tag", "rank", "entity", "links"))
 
 

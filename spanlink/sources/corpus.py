@@ -89,19 +89,20 @@ def validate_corpus_lines(lines: DataFrame) -> DataFrame:
 
     ``not_json``, ``no_docid``, ``repeated_id`` (a later line in
     (shard, byte_offset) order has the same docid), ``no_text`` (all text
-    fields null or empty) or ``ok``.
+    fields null or empty) or ``ok``.  The last line of each docid comes
+    from an aggregation (combined on the map side) joined back on docid,
+    so an id repeated on a large share of lines is split by adaptive skew
+    handling instead of landing in one window partition.
     """
     parsed = parse_lines(lines.select("shard", "byte_offset", "line"))
-    w = Window.partitionBy("docid")
-    last = F.max(F.struct("shard", "byte_offset")).over(w)
+    ok = parsed.where(F.col("parse_status") == "ok")
+    last = ok.groupBy("docid").agg(F.max(F.struct("shard", "byte_offset")).alias("_last"))
     no_text = F.coalesce(*[F.when(F.length(k) > 0, F.lit(False)) for k in TEXT_KEYS], F.lit(True))
-    status = (F.when(F.col("parse_status") != "ok", F.col("parse_status"))
-              .when(F.struct("shard", "byte_offset") < last, "repeated_id")
+    status = (F.when(F.struct("shard", "byte_offset") < F.col("_last"), "repeated_id")
               .when(no_text, "no_text")
               .otherwise("ok"))
-    ok = parsed.where(F.col("parse_status") == "ok")
     bad = parsed.where(F.col("parse_status") != "ok")
-    return (ok.withColumn("status", status).select("shard", "byte_offset", "docid", "status")
+    return (ok.join(last, "docid").withColumn("status", status).select("shard", "byte_offset", "docid", "status")
             .unionByName(bad.select("shard", "byte_offset", F.lit(None).cast("string").alias("docid"),
                                     F.col("parse_status").alias("status"))))
 
