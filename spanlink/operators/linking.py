@@ -194,11 +194,29 @@ def context_items(context: DataFrame, word_vectors: DataFrame) -> DataFrame:
     return items.join(vectors, "word")
 
 
+def group_items(items: DataFrame) -> DataFrame:
+    """Context items gathered per mention key as ``its``: (word, distance, side, vector), sorted.
+
+    Both pruning and local scoring read this one row per mention, so the
+    item rows are shuffled once.  A mention's items are bounded by the
+    context window.
+    """
+    return items.groupBy(*KEY).agg(
+        F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its"))
+
+
+def _item_arrays(items: DataFrame) -> DataFrame:
+    return items if "its" in items.columns else group_items(items)
+
+
 def context_vectors(items: DataFrame) -> DataFrame:
-    """Per mention key, the element-wise sum of its context word vectors."""
+    """Per mention key, the element-wise sum of its context word vectors.
+
+    ``items`` holds flat context items or their ``group_items`` arrays.
+    """
     fold = """aggregate(vs, transform(vs[0], x -> CAST(0 AS DOUBLE)),
                         (acc, v) -> zip_with(acc, v, (a, b) -> a + CAST(b AS DOUBLE)))"""
-    return (items.groupBy(*KEY).agg(F.collect_list("vector").alias("vs"))
+    return (_item_arrays(items).select(*KEY, F.transform("its", lambda i: i["vector"]).alias("vs"))
             .select(*KEY, F.expr(fold).alias("ctx")))
 
 
@@ -267,9 +285,7 @@ def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: Dat
     algebra of each Arrow batch of mentions runs in numpy.
     """
     cands = _candidate_arrays(pruned, entity_vectors)
-    its = items.groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its"))
-    joined = cands.join(its, KEY, "left")
+    joined = cands.join(_item_arrays(items), KEY, "left")
     scores = _local_scores_udf(top_n)(F.transform("cands", lambda c: c["ev"]),
                                       F.transform("its", lambda i: i["vector"]))
     zipped = F.arrays_zip(F.transform("cands", lambda c: c["entity"]).alias("entity"), scores.alias("local_score"))

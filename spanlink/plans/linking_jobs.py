@@ -15,7 +15,7 @@ from spanlink.operators.linking import KEY
 from spanlink.operators.spans import attach_spans as spans_of
 from spanlink.plans import inputs
 from spanlink.plans.detection_jobs import read_field_mapping
-from spanlink.session import write_table
+from spanlink.session import run_dir, write_table
 from spanlink.sources.corpus import explode_fields
 
 
@@ -37,14 +37,16 @@ def attach_spans(spark: SparkSession, d: str) -> DataFrame:
 class _Stage:
     """Shared intermediate frames of one linking run over a data folder.
 
-    With ``work`` set, every intermediate (documents, surfaces, candidates,
-    context items, pruned candidates) is written once as a table under that
-    folder and read back, so later scorers reuse it instead of recomputing
-    the whole chain, and a lost executor costs only the unwritten part.
+    Every intermediate (documents, surfaces, candidates, context items,
+    pruned candidates, scores) is written once as a table under ``work``
+    (by default a new folder under the shared run folder) and read back,
+    so later scorers reuse it instead of recomputing the whole chain, and a
+    lost executor costs only the unwritten part.
     """
 
     def __init__(self, spark: SparkSession, d: str, work: str | None = None,
                  fields: dict[str, int] | None = None):
+        work = work or f"{run_dir(spark, 'linking')}/work"
         self.spark, self.d, self.work, self.fields = spark, d, work, fields
         self._memo: dict[str, DataFrame] = {}
         self.docs = self._keep("documents", lambda: inputs.documents(spark, d))
@@ -56,7 +58,7 @@ class _Stage:
     def _keep(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
             df = make()
-            self._memo[name] = write_table(df, f"{self.work}/{name}") if self.work else df
+            self._memo[name] = write_table(df, f"{self.work}/{name}")
         return self._memo[name]
 
     def candidates(self) -> DataFrame:
@@ -69,7 +71,9 @@ class _Stage:
         return self._keep("context", make)
 
     def items(self) -> DataFrame:
-        return self._keep("items", lambda: linking.context_items(self.context(), inputs.word_vectors(self.spark, self.d)))
+        """Context items with vectors, gathered per mention once for pruning and local scoring."""
+        return self._keep("items", lambda: linking.group_items(
+            linking.context_items(self.context(), inputs.word_vectors(self.spark, self.d))))
 
     def pruned(self) -> DataFrame:
         return self._keep("pruned", lambda: linking.prune_candidates(
