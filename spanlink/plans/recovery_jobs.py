@@ -10,7 +10,7 @@ from spanlink.operators.gazetteer import detect_dictionary_mentions, link_dictio
 from spanlink.plans import inputs
 from spanlink.schemas import MENTIONS
 from spanlink.session import table, write_table
-from spanlink.sources.corpus import explode_fields
+from spanlink.sources.corpus import explode_fields, read_jsonl_files
 
 
 def _recovered(spark: SparkSession, d: str):
@@ -50,3 +50,20 @@ def upsert_recovered_links(spark: SparkSession, d: str, out_dir: str | None = No
     old = inputs.links(spark, d)
     merged = recovery.replace_documents(old, fresh, retry, "doc_id")
     return write_table(merged.select(*old.columns), f"{out}/links")
+
+
+def recover_from_shard_files(spark: SparkSession, failed_ids: DataFrame, shard_paths: list[str] | str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Source lines of failed ids read straight from JSONL shard files (plain or ``.gz``).
+
+    Lines are numbered by byte offset per input split (see
+    ``read_jsonl_files``), then fetched by the same (shard, byte_offset)
+    equi-join as from a line table.  Writes the recovered lines as text in
+    request order and the ids not found; returns ``seq, identifier, line``.
+    """
+    out = inputs.output_dir(spark, "recover_from_shard_files", out_dir)
+    recovered, missing = recovery.recover_documents(failed_ids, read_jsonl_files(spark, shard_paths))
+    missing.write.parquet(f"{out}/missing")
+    result = write_table(recovered.select("seq", "identifier", "line"), f"{out}/recovered")
+    result.orderBy("seq").select("line").write.text(f"{out}/lines")
+    return result

@@ -56,3 +56,27 @@ def test_byte_offsets_across_many_splits_of_one_file(spark, tmp_path):
         want.append((offset, line))
         offset += len(line.encode("utf-8")) + 1
     assert got == want
+
+
+def test_recover_from_shard_files(spark, tmp_path):
+    """Made-up shards and failure log; ids name byte offsets, one of them no line start."""
+    from spanlink.plans.recovery_jobs import recover_from_shard_files
+
+    shard0 = ['{"docid": "crawl_doc_000_0", "body": "a"}', '{"docid": "crawl_doc_000_44", "body": "é"}']
+    shard1 = ['{"docid": "crawl_doc_001_0", "body": "b"}']
+    src = tmp_path / "src"
+    src.mkdir()
+    (src / "part_000.jsonl").write_text("\n".join(shard0) + "\n", encoding="utf-8")
+    with gzip.open(src / "part_001.jsonl.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(shard1) + "\n")
+    second = len(shard0[0].encode("utf-8")) + 1
+    failed = spark.createDataFrame(
+        [(1, f"crawl_doc_000_{second}"), (2, "crawl_doc_001_0 "), (3, "crawl_doc_000_5"), (4, "crawl_doc_bad"),
+         (5, f"crawl_doc_000_{second}")], "seq bigint, identifier string")
+    out = tmp_path / "out"
+    got = recover_from_shard_files(spark, failed, str(src), out_dir=str(out))
+    assert sorted((r.seq, r.line) for r in got.collect()) == [(1, shard0[1]), (2, shard1[0]), (5, shard0[1])]
+    missing = sorted((r.seq, r.reason) for r in spark.read.parquet(str(out / "missing")).collect())
+    assert missing == [(3, "no_line"), (4, "unparsable")]
+    assert [line for f in sorted((out / "lines").glob("part-*")) for line in f.read_text().splitlines()] == [
+        shard0[1], shard1[0], shard0[1]]
