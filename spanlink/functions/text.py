@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # The three invisible characters removed from token text: zero width
 # non-joiner U+200C, variation selector-16 U+FE0F, zero width no-break space
 # (byte order mark) U+FEFF.
-INVISIBLE = "‌️﻿"
+INVISIBLE = "\u200c\ufe0f\ufeff"
 INVISIBLE_CLASS = r"\x{200C}\x{FE0F}\x{FEFF}"
 
 # White space as Python's str.strip sees it: Unicode white space plus the

@@ -40,7 +40,7 @@ def slice_spans(docs: DataFrame, spans: DataFrame, payload: list[str], id_col: s
     expr = f"""transform(_s, x -> struct(x, length({text}) AS field_length,
                  CASE WHEN x.start_pos >= 0 AND x.start_pos < x.end_pos AND x.end_pos <= length({text})
                       THEN translate(substring({text}, CAST(x.start_pos + 1 AS INT), CAST(x.end_pos - x.start_pos AS INT)),
-                                     '‌️﻿', '')
+                                     '\u200c\ufe0f\ufeff', '')
                  END AS surface))"""
     text_cols = list(dict.fromkeys(field_columns.values()))
     known = docs.select(F.col(id_col).alias("identifier"), *text_cols, F.lit(True).alias("known"))

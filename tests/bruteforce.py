@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
-INVISIBLE = {"‌", "️", "﻿"}
+INVISIBLE = {"\u200c", "\ufe0f", "\ufeff"}
 FIELDS = {"title": 0, "headings": 1, "body": 2}
 
 

@@ -60,11 +60,11 @@ def test_odd_text_cases(spark, tables_dir):
     """Made-up lines: invisible characters inside names, emoji, overlaps, letters next to a surface."""
     folder = str(tables_dir)
     texts = [
-        "Port Xyz met Port Xyz Harbour in Port‌Xyz.",
+        "Port Xyz met Port Xyz Harbour in Port\u200cXyz.",
         "\U0001F600 Abc and Abc Def Co, not xAbc or Abcx; A & B Co! (A & B Co)",
-        "﻿Abc️ Def Co",
+        "\ufeffAbc\ufe0f Def Co",
         "",
-        "Ab‌‌‌c",
+        "Ab\u200c\u200c\u200cc",
     ]
     lines = [(0, 100 * i, f'{{"docid": "d{i}", "title": null, "body": {pd.io.json.ujson_dumps(t)}}}',
               pd.Timestamp("2026-01-05", tz="UTC")) for i, t in enumerate(texts)]

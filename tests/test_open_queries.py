@@ -56,7 +56,7 @@ def test_tagger_detection_spans_stay_in_sentences(spark, tmp_path):
     names = {0: "title", 1: "headings", 2: "body"}
     for m in mentions:
         raw = getattr(docs[m.identifier], names[m.field])[m.start_pos:m.end_pos]
-        assert "".join(ch for ch in raw if ch not in "‌️﻿") == m.text
+        assert "".join(ch for ch in raw if ch not in "\u200c\ufe0f\ufeff") == m.text
         assert m.tag == "MISC" and 0.0 < m.score <= 1.0
     sentences = spark.read.parquet(f"{out}/tagged").where("status = 'ok'").groupBy(
         "identifier", "field", "sentence_no").agg({"start_pos": "min", "end_pos": "max"}).collect()

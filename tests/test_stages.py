@@ -105,7 +105,7 @@ def test_sentences_cover_tokens_once(spark):
         last[key] = s.end_pos
         for t in s.tokens:
             raw = text[key][t.start_pos:t.end_pos]
-            assert "".join(ch for ch in raw if ch not in "‌️﻿") == t.text
+            assert "".join(ch for ch in raw if ch not in "\u200c\ufe0f\ufeff") == t.text
             seen[(s.identifier, s.field, t.token_no)] += 1
     assert seen == toks
 
