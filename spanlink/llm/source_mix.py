@@ -84,7 +84,8 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     count = F.ceil(F.col("upper") * own - offset) - F.ceil(F.col("lower") * own - offset)
     counted = spread.withColumn("shard", shard).withColumn("count", count).where("count > 0")
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    draws = (counted.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few counts make many draws
+    draws = (counted.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0))).repartition(tasks, "source_no", "shard")
              .withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
              .where(F.col("draw") < max_repeats * F.col("blocks")))
     turn = F.floor(F.col("draw") / F.col("blocks"))
@@ -135,7 +136,7 @@ def mix_shares(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("first") / block_words), F.floor((end - 1) / block_words)))
     pieces = _laid_out(sized, targets, _lanes(sized)).withColumn("block", F.explode_outer(blocks))
     words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
-    return (pieces.join(uses, ["source_no", "block"], "left")
+    return (pieces.join(uses.hint("merge"), ["source_no", "block"], "left")  # it grows with the documents, which its estimate doesn't tell
             .groupBy("row", "id", "size", "source_size", "target").agg(F.sum(F.coalesce(words * F.col("uses"), F.lit(0))).alias("taken"))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken"))
 
@@ -165,5 +166,5 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     blocks = (cut.groupBy("source_no", F.col("piece.block").alias("block"))
               .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("first", "id", F.col("piece.text").alias("text")))).alias("parts"))
               .select("source_no", "block", "source", F.col("parts.id").alias("doc_ids"), F.array_join(F.col("parts.text"), "\n").alias("text")))
-    return (blocks.join(draw_slots(targets, block_words, max_repeats=max_repeats), ["source_no", "block"])
+    return (blocks.join(draw_slots(targets, block_words, max_repeats=max_repeats).hint("merge"), ["source_no", "block"])
             .select("shard", F.xxhash64(F.lit(SEED), "source_no", "draw").alias("slot"), "source", "doc_ids", "text"))
