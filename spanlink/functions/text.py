@@ -27,7 +27,8 @@ ALNUM_CLASS = r"\p{L}\p{N}"
 
 # Pieces that cover every character of a text: runs of letters, digits and
 # invisible characters; runs of white space; any other single character.
-PIECE_PATTERN = rf"(?sU)[{ALNUM_CLASS}{INVISIBLE_CLASS}]+|[{SPACE_CLASS}]+|."
+PIECE_PATTERN = (rf"(?sU)[{ALNUM_CLASS}][{ALNUM_CLASS}{INVISIBLE_CLASS}]*|[{SPACE_CLASS}][{SPACE_CLASS}{INVISIBLE_CLASS}]*"
+                 rf"|.[{INVISIBLE_CLASS}]*")
 
 # Raw tokens of the tokenizer: runs of letters, combining marks, decimal
 # digits, underscore and the invisible characters; white space runs; any
@@ -78,4 +79,4 @@ def trailing_invisible(c: Column) -> Column:
 
 def decimal_or_null(c: Column) -> Column:
     """``c`` read as a decimal integer (digits only), null otherwise."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

@@ -67,7 +67,7 @@ def frequent_values(df: DataFrame, col: str, k: int = 100, min_share: float = 1
 
 def _unit(c: str) -> F.Column:
     norm = F.sqrt(F.aggregate(F.col(c), F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    return F.transform(F.col(c), lambda x: x.cast("double") / norm)
+    return F.transform(F.col(c), lambda x: F.when(norm > 0, x.cast("double") / norm).otherwise(0.0))
 
 
 def _block_search(k: int):
@@ -216,7 +216,7 @@ def body_shingles(docs: DataFrame, size: int = 5) -> DataFrame:
 
     Bodies with fewer than ``size`` words give no row.
     """
-    words = F.regexp_extract_all(F.lower("body"), F.lit(r"(?U)[\p{L}\p{N}]+"), F.lit(0))
+    words = F.transform(F.regexp_extract_all("body", F.lit(r"(?U)[\p{L}\p{N}]+"), F.lit(0)), F.lower)
     d = docs.where(F.col("body").isNotNull()).select("docid", words.alias("w")).where(F.size("w") >= size)
     sh = F.transform(F.sequence(F.lit(1), F.size("w") - size + 1),
                      lambda i: F.xxhash64(F.array_join(F.slice("w", i, size), " ")))

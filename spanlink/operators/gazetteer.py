@@ -27,10 +27,6 @@ from spanlink.functions.text import (ALNUM_CLASS, PIECE_PATTERN, is_space, leadi
 from spanlink.operators.priors import top_entity_per_surface
 from spanlink.session import broadcast_if_small
 
-# Extra pieces allowed in a text n-gram beyond the longest surface, for
-# stretches of invisible characters that vanish from the cleaned text.
-PIECE_SLACK = 2
-
 _FIRST_PIECE = rf"(?sU)^(?:[{ALNUM_CLASS}]+|.)"
 
 
@@ -61,8 +57,8 @@ def field_pieces(fields: DataFrame, keys: list[str]) -> DataFrame:
     before = Window.partitionBy(*part).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("raw")).over(before), F.lit(0)).cast("bigint")
     clean = strip_invisible(F.col("raw"))
-    kind = (F.when(clean == "", "E").when(is_space(F.col("raw")), "S")
-            .when(F.col("raw").rlike(rf"(?U)^[{ALNUM_CLASS}\x{{200C}}\x{{FE0F}}\x{{FEFF}}]"), "W")
+    kind = (F.when(clean == "", "E").when(is_space(clean), "S")
+            .when(clean.rlike(rf"(?U)^[{ALNUM_CLASS}]"), "W")
             .otherwise("P"))
     return (exploded.withColumn("raw_start", start)
             .select(*part, "pos", clean.alias("clean"), kind.alias("kind"),
@@ -113,8 +109,8 @@ def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] |
     part = [*keys, "field"]
     if max_pieces is None:
         max_pieces = dictionary.agg(F.max("n_pieces")).first()[0] or 1
-    span = int(max_pieces) + PIECE_SLACK
-    pieces = field_pieces(fields, keys)
+    span = int(max_pieces)
+    pieces = field_pieces(fields, keys).where("kind <> 'E'")
     w = Window.partitionBy(*part).orderBy("pos")
     # Piece k after the start: its cleaned text, kind and raw end, as plain
     # columns so every n-gram below is a native concat inside generated code.

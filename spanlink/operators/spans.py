@@ -60,7 +60,7 @@ def attach_spans(docs: DataFrame, mentions: DataFrame, fields: dict[str, int] |
     text are left out; fully repeated rows count once.
     """
     from spanlink.sources.corpus import explode_fields
-    m = (mentions.select("identifier", "field", "start_pos", "end_pos", "tag", "score").distinct()
+    m = (mentions.select("identifier", "field", "text", "start_pos", "end_pos", "score", "tag").distinct()
          .select("identifier", "field",
                  F.struct("start_pos", (F.col("end_pos") - F.col("start_pos")).alias("length"), "tag", "score")
                  .alias("span")))

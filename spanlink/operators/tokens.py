@@ -74,8 +74,9 @@ def repair_token_offsets(fields: DataFrame, keys: list[str] | None = None) -> Da
 def segment_sentences(fields: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Sentences of every field, paragraphs flattened into one sequence.
 
-    A sentence ends after a token of ``.``, ``!`` or ``?`` unless the token
-    before is an abbreviation or a single capital (an initial), and at a
+    A sentence ends after a token of ``.``, ``!`` or ``?`` unless a word, a
+    number or another such mark follows directly, or the token before is an
+    abbreviation, dotted or not, or a single capital (an initial), and at a
     paragraph break (a white-space run holding two newlines).  Returns
     ``*keys, field, sentence_no, start_pos, end_pos, n_tokens, tokens`` with
     ``tokens`` an array of ``(token_no, text, start_pos, end_pos)``.
@@ -87,8 +88,11 @@ def segment_sentences(fields: DataFrame, keys: list[str] | None = None) -> DataF
     abbrev = F.lag("text", 2).over(w)
     prev_tok = F.lag("text", 1).over(w)
     prev_word = F.when(F.coalesce(prev_tok.rlike(r"^\s+$"), F.lit(False)), abbrev).otherwise(prev_tok)
-    terminal = (F.col("text").isin(".", "!", "?")
-                & ~((F.col("text") == ".") & (prev_word.isin(ABBREVIATIONS) | prev_word.rlike(r"^\p{Lu}$"))))
+    dotted = prev_tok.rlike(r"^\p{L}$") & (abbrev == ".")  # the last letter of e.g. or U.S.
+    short = prev_word.isin(ABBREVIATIONS) | prev_word.rlike(r"^\p{Lu}$") | dotted
+    follows = F.coalesce(F.lead("text", 1).over(w), F.lit(" "))
+    terminal = (F.col("text").isin(".", "!", "?") & ~follows.rlike(r"^[\p{L}\p{M}\p{N}_.!?]")
+                & ~((F.col("text") == ".") & F.coalesce(short, F.lit(False))))
     para = F.col("token_no").isNull() & F.col("text").rlike(r"\n[^\n]*\n")
     ends = t.withColumn("_end", F.when(terminal & F.col("token_no").isNotNull(), 1).otherwise(0)) \
             .withColumn("_para", F.when(para, 1).otherwise(0))

@@ -113,21 +113,16 @@ def tag_sentences(spark: SparkSession, d: str, factory=tagging.CapitalizedTagger
     return tagging.tag_sentences(sentences, factory, batch_size)
 
 
-def budget_tagger(max_tokens: int = 400):
-    """Factory of the rule tagger under a per-batch token budget."""
-    return lambda: tagging.TokenBudgetTagger(tagging.CapitalizedTagger(), max_tokens)
-
-
 def isolate_tagger_failures(spark: SparkSession, d: str, out_dir: str | None = None,
-                            factory=None, batch_size: int = 100) -> DataFrame:
+                            factory=tagging.CapitalizedTagger, batch_size: int = 100) -> DataFrame:
     """Tagging with retries: the status frame is written once, failures are returned.
 
-    By default the tagger refuses batches over 400 tokens, so long batches
-    are retried sentence by sentence and only overlong sentences fail.
+    A batch that the tagger fails on is retried once and then sentence by
+    sentence; only sentences that fail by themselves are returned.
     """
     out = inputs.output_dir(spark, "isolate_tagger_failures", out_dir)
     _, sentences = _sentences(spark, d)
-    tagged = write_table(tagging.tag_sentences(sentences, factory or budget_tagger(), batch_size), f"{out}/tagged")
+    tagged = write_table(tagging.tag_sentences(sentences, factory, batch_size), f"{out}/tagged")
     _, failed = tagging.split_tagged(tagged)
     return failed
 

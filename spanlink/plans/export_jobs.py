@@ -117,7 +117,7 @@ def sort_annotations(spark: SparkSession, d: str) -> DataFrame:
 def sort_by_id_suffix(spark: SparkSession, d: str) -> DataFrame:
     """Mentions ordered by the numeric suffix of their document id, numbered."""
     suffix = F.substring_index("identifier", "_", -1)
-    m = inputs.mentions(spark, d).select(F.when(suffix.rlike("^[0-9]+$"), suffix.try_cast("bigint")).alias("id_num"),
+    m = inputs.mentions(spark, d).select(F.when(suffix.rlike(r"^[0-9]+\z"), suffix.try_cast("bigint")).alias("id_num"),
                                          "identifier", "field", "start_pos", "end_pos")
     numbered = ordering.number_rows(m, [F.asc_nulls_last("id_num"), "identifier", "field", "start_pos", "end_pos"])
     return numbered.select("seq", "id_num", "identifier", "field", "start_pos", "end_pos")

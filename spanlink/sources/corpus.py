@@ -33,7 +33,11 @@ def parse_lines(lines: DataFrame, id_key: str = "docid", text_keys=TEXT_KEYS) ->
     ``ok``, ``not_json`` (not one JSON object) or ``no_docid`` (the id key
     is absent, null or not a string).  Columns of ``lines`` are kept.
     """
-    parsed = lines.withColumn("_v", F.expr("try_parse_json(line)"))
+    # The parser ignores what follows a value; a key behind the line is found only if the line is one whole value.
+    whole = F.expr("""try_parse_json(concat('{"line":', line, ',"end of line":1}'))""")
+    once = F.explode(F.array(whole))  # behind a generator, so that a filter doesn't parse again
+    parsed = lines.withColumn("_w", once).withColumn("_v", F.expr(
+        "CASE WHEN variant_get(_w, '$[\\'end of line\\']') IS NOT NULL THEN variant_get(_w, '$.line') END"))
     is_object = F.expr("startswith(schema_of_variant(_v), 'OBJECT')")
     parsed = parsed.withColumn("docid", _string_key("_v", id_key))
     for key in text_keys:
@@ -41,7 +45,7 @@ def parse_lines(lines: DataFrame, id_key: str = "docid", text_keys=TEXT_KEYS) ->
     status = (F.when(F.col("_v").isNull() | ~F.coalesce(is_object, F.lit(False)), "not_json")
               .when(F.col("docid").isNull(), "no_docid")
               .otherwise("ok"))
-    return parsed.withColumn("parse_status", status).drop("_v")
+    return parsed.withColumn("parse_status", status).drop("_v", "_w")
 
 
 def documents_from_parsed(parsed: DataFrame, text_keys=TEXT_KEYS) -> DataFrame:

@@ -47,16 +47,15 @@ def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, batches: int | None = None,
-         output_mode: str = "append") -> None:
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, output_mode: str = "append") -> None:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if batches is None:
-        query.awaitTermination()
-        return
-    while query.isActive and query.lastProgress is not None and query.lastProgress["batchId"] < batches - 1:
-        query.awaitTermination(0.5)
-    query.stop()
+    query.awaitTermination()
 
 
 def per_line_fields(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -76,12 +75,12 @@ def _line_fields(docs: DataFrame) -> DataFrame:
 
 
 def incremental(spark: SparkSession, d: str, mode: str, out: str, source: str | None = None,
-                max_files_per_trigger: int | None = None, batches: int | None = None) -> str:
+                max_files_per_trigger: int | None = None) -> str:
     """Run detection (``mode='detect'``) or linking (``mode='link'``) over new lines; returns the output folder."""
     dict_path = f"{out}/dictionary"
-    try:
+    if _exists(spark, dict_path):
         dictionary = spark.read.parquet(dict_path)
-    except Exception:
+    else:
         dictionary = write_table(inputs.dictionary(spark, d), dict_path)
     max_pieces = dictionary.agg(F.max("n_pieces")).first()[0] or 1
     keys = [*LINE_KEYS, "identifier"]
@@ -96,15 +95,14 @@ def incremental(spark: SparkSession, d: str, mode: str, out: str, source: str |
         rows.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
 
     src = source or f"{d.rstrip('/')}/corpus_lines.parquet"
-    _run(_source(spark, src, max_files_per_trigger), handle, f"{out}/checkpoint", batches=batches)
+    _run(_source(spark, src, max_files_per_trigger), handle, f"{out}/checkpoint")
     return f"{out}/rows"
 
 
 def _result(spark: SparkSession, rows_dir: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(rows_dir).drop("batch")
-    except Exception:
+    if not _exists(spark, rows_dir):  # no batch has come yet; a damaged folder raises its error
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(rows_dir).drop("batch")
 
 
 def detect_incremental(spark: SparkSession, d: str, out_dir: str | None = None, source: str | None = None,
@@ -126,7 +124,7 @@ def link_incremental(spark: SparkSession, d: str, out_dir: str | None = None, so
 
 
 def ingest_volume(spark: SparkSession, d: str, out: str, source: str | None = None,
-                  max_files_per_trigger: int | None = None, batches: int | None = None) -> str:
+                  max_files_per_trigger: int | None = None) -> str:
     """Running per-day line, document and malformed counts; returns the result folder.
 
     A streaming aggregation keyed by the UTC day of ``ingested_at`` keeps its
@@ -144,7 +142,7 @@ def ingest_volume(spark: SparkSession, d: str, out: str, source: str | None = No
         (batch.withColumn("malformed", F.col("lines") - F.col("documents"))
          .write.mode("overwrite").parquet(f"{out}/volume"))
 
-    _run(counts, handle, f"{out}/checkpoint", batches=batches, output_mode="complete")
+    _run(counts, handle, f"{out}/checkpoint", output_mode="complete")
     return f"{out}/volume"
 
 

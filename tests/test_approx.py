@@ -84,7 +84,7 @@ def test_similar_entities_approx_recall(spark, folder):
 
 
 def _shingles(body: str):
-    words = re.findall(r"[^\W_]+", body.lower())
+    words = [w.lower() for w in re.findall(r"[^\W_]+", body)]
     return {" ".join(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else None
 
 
