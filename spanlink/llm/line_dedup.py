@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlink.llm.words import BLANKS
-from spanlink.session import broadcast_if_small
+from spanlink.session import broadcast_if_small, ensure_checkpoint_dir
 
 #: A line goes if more than this share of its host's pages have it ...
 MAX_SHARE = 0.1
@@ -61,8 +61,9 @@ def drop_frequent_lines(docs: DataFrame, host_col: str, text_col: str = "text",
     lines, null and empty texts stay as they are.  ``count_col`` names a column
     to add with the number of lines cut.
     """
-    frequent = broadcast_if_small(frequent_lines(docs, host_col, text_col, max_share, min_pages)
-                                  .select(F.struct(F.col("host").alias("host")).alias("_site"), F.col("keys").alias("_keys")))
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = frequent_lines(docs, host_col, text_col, max_share, min_pages).checkpoint()  # small, and read twice
+    frequent = broadcast_if_small(found.select(F.struct(F.col("host").alias("host")).alias("_site"), F.col("keys").alias("_keys")))
     joined = docs.join(frequent, F.struct(F.col(host_col).alias("host")).eqNullSafe(F.col("_site")), "left")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_keys", _key(line)), F.lit(False)))
