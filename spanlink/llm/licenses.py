@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlink.llm.words import let
+
 #: Known sentences of licence notices and texts by id.
 SENTENCES = {
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.",
@@ -64,31 +66,40 @@ RULES = [
 ]
 
 
-def _plain_sentences(text: Column, ends: str) -> Column:
-    """Sentences in lower case with a single space for everything but letters and digits.
-
-    ``ends`` is a pattern of what parts sentences besides a stop, colon, semicolon, question or exclamation mark before white space.
-    """
-    marked = F.regexp_replace(F.lower(text), rf"(?<=[.!?:;])\s+|{ends}", "\x01")
-    return F.split(F.regexp_replace(marked, r"[^\p{L}\p{N}\x01]+", " "), "\x01")
+#: What parts sentences: white space after a stop, colon, semicolon, question or exclamation mark, and line ends or empty lines.
+LINE_ENDS = r"\s(?<=[.!?:;]\s)\s*|[\r\n]+"
+EMPTY_LINES = r"\s(?<=[.!?:;]\s)\s*|\n\s*\n"
+OTHER = r"[^\p{L}\p{N}]"
 
 
 def plain(sentence: str) -> str:
-    """The plain form of one known sentence."""
+    """The plain form of one known sentence: lower case, with a single space for everything but letters and digits."""
     return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
+def _openings(known: list[str]) -> str:
+    """A pattern of how known plain sentences begin: with their first two words, or the first alone where a line ends behind it."""
+    seconds: dict[str, set[str]] = {}
+    for first, *others in map(str.split, known):
+        seconds.setdefault(first, set()).update(others[:1] or [""])
+    return rf"(?iu)^{OTHER}*(?:" + "|".join(rf"{first}(?:{OTHER}*$|{OTHER}+(?:{'|'.join(sorted(then))}))" for first, then in sorted(seconds.items())) + ")"
+
+
 def sentence_ids(text: Column, sentences: dict[str, list[str]] | None = None) -> Column:
     """The ids of the known sentences of a text, in order.
 
     Lines may end sentences or only be wrapped, so both readings are tried, and
-    the one that finds more is taken.
+    the one that finds more is taken.  Only sentences that begin like a known
+    one are brought into the plain form, and texts without any are read once.
     """
     known = {plain(s): name for name, forms in (sentences or SENTENCES).items() for s in forms}
-    table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    look = lambda ends: F.filter(F.transform(_plain_sentences(text, ends), lambda s: F.try_element_at(table, F.btrim(s))), lambda i: i.isNotNull())
-    by_line, wrapped = look(r"[\r\n]+"), look(r"\n\s*\n")
-    return F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    table, openings = F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), _openings(list(known))
+    begun = lambda ends: F.filter(F.split(text, ends), lambda s: s.rlike(openings))
+    look = lambda found: F.filter(F.transform(found, lambda s: F.try_element_at(table, F.btrim(F.regexp_replace(F.lower(s), f"{OTHER}+", " ")))),
+                                  lambda i: i.isNotNull())
+    longer = lambda by_line, wrapped: F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    return let(begun(LINE_ENDS), lambda lines: F.when(F.size(lines) == 0, F.array().cast("array<string>")).otherwise(
+        let(look(lines), lambda by_line: let(look(begun(EMPTY_LINES)), lambda wrapped: longer(by_line, wrapped)))))
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", sentences: dict[str, list[str]] | None = None,
