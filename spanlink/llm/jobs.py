@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spanlink.llm import (decontamination, language_id, licenses, line_dedup, near_duplicates, quality_rules, secrets,
                           source_mix, token_counts, warc)
-from spanlink.session import run_dir, table
+from spanlink.session import run_dir, table, write_table
 
 #: Texts with more tokens than this don't fit into one training sequence.
 CONTEXT_TOKENS = 2048
@@ -61,9 +61,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text of each web page without the lines that its host repeats."""
+    """The text of each web page without the lines that its host repeats.
+
+    Lines are counted first and cut then, so the texts are taken out of the HTML once and stored.
+    """
     pages = table(spark, tables_dir, "pages").select("page_id", line_dedup.host_of(F.col("url")).alias("host"),
                                                      line_dedup.html_lines(F.col("html")).alias("text"))
+    pages = write_table(pages, f"{run_dir(spark, 'page-texts')}/pages")
     return line_dedup.drop_frequent_lines(pages, "host", count_col="n_cut_lines")
 
 
