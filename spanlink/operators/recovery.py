@@ -72,3 +72,17 @@ def detection_cut(docs: DataFrame, mentions: DataFrame, all_shards: DataFrame) -
     return (all_shards.join(cuts, "shard", "left").join(counts, "shard", "left")
             .select("shard", "cut", F.coalesce("done_docs", F.lit(0)).alias("done_docs"),
                     F.coalesce("todo_docs", F.lit(0)).alias("todo_docs")))
+
+
+def split_at_cuts(docs: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Old mentions of the documents before each shard's cut, and the documents still to do.
+
+    A shard's cut is its last document with old mentions, which may be
+    partial.  Shards without old mentions are to do as a whole.
+    """
+    with_output = docs.join(old.select(F.col("identifier").alias("docid")).distinct(), "docid", "left_semi")
+    cuts = with_output.groupBy("shard").agg(F.max("byte_offset").alias("cut"))
+    placed = docs.join(broadcast_if_small(cuts), "shard", "left")
+    done = placed.where(F.col("byte_offset") < F.col("cut")).select(F.col("docid").alias("identifier"))
+    todo = placed.where(F.col("cut").isNull() | (F.col("byte_offset") >= F.col("cut"))).drop("cut")
+    return old.join(done, "identifier", "left_semi"), todo

@@ -69,29 +69,30 @@ def attach_spans(docs: DataFrame, mentions: DataFrame, fields: dict[str, int] |
     return texts.join(spans, ["identifier", "field"]).select("identifier", "field", "field_text", "spans")
 
 
-def extract_mentions(docs: DataFrame, tokens: DataFrame, sentence_col: str | None = None) -> DataFrame:
+def extract_mentions(docs: DataFrame, tokens: DataFrame, sentence_col: str | None = None,
+                     field_columns: dict[int, str] | None = None) -> DataFrame:
     """Spans of consecutive tagged tokens with mean score, as mention rows.
 
     ``tokens`` carries ``identifier, field, token_no, start_pos, end_pos``
     and per-token ``tag`` and ``token_score`` (null tag: not tagged).  A span
     is a maximal run of tagged tokens with consecutive numbers in one field
     and one tag (and one sentence, when ``sentence_col`` names the
-    tokens' sentence number); its text is the raw slice without invisible
+    tokens' sentence number; tokens may then be numbered by sentence).
+    ``field_columns`` names the text column of each field code.  Its text is the raw slice without invisible
     characters.
     """
     tagged = tokens.where(F.col("tag").isNotNull())
-    w = Window.partitionBy("identifier", "field").orderBy("token_no")
+    part = ["identifier", "field", *([sentence_col] if sentence_col else [])]
+    w = Window.partitionBy(*part).orderBy("token_no")
     prev_no = F.lag("token_no").over(w)
     prev_tag = F.lag("tag").over(w)
     new = prev_no.isNull() | (prev_no != F.col("token_no") - 1) | (prev_tag != F.col("tag"))
-    if sentence_col:
-        new = new | (F.lag(sentence_col).over(w) != F.col(sentence_col))
     runs = tagged.withColumn("_new", F.when(new, 1).otherwise(0)) \
                  .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = (runs.groupBy("identifier", "field", "_run")
+    spans = (runs.groupBy(*part, "_run")
              .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"),
                   F.avg("token_score").alias("score"), F.first("tag").alias("tag")))
-    sliced = slice_spans(docs, spans, ["score", "tag"])
+    sliced = slice_spans(docs, spans, ["score", "tag"], field_columns=field_columns)
     return sliced.select("identifier", "field", F.col("surface").alias("text"), "start_pos", "end_pos",
                          "score", "tag")
 

@@ -19,7 +19,8 @@ ABBREVIATIONS = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Jr", "St", "Mt", "No",
                  "Sept", "Oct", "Nov", "Dec"]
 
 
-def _raw_pieces(fields: DataFrame, pattern: str, keys: list[str]) -> DataFrame:
+def raw_pieces(fields: DataFrame, pattern: str, keys: list[str]) -> DataFrame:
+    """``*keys, field, pos, raw, start_pos``: the pieces that ``pattern`` cuts each field into; it has to cover every character."""
     part = [*keys, "field"]
     exploded = fields.select(*part, F.posexplode(F.regexp_extract_all("field_text", F.lit(pattern), F.lit(0)))
                              .alias("pos", "raw"))
@@ -40,7 +41,7 @@ def tokenize(fields: DataFrame, keys: list[str] | None = None, keep_space: bool
     """
     keys = keys or ["identifier"]
     part = [*keys, "field"]
-    p = (_raw_pieces(fields, TOKEN_PATTERN, keys)
+    p = (raw_pieces(fields, TOKEN_PATTERN, keys)
          .withColumn("end_pos", F.col("start_pos") + F.length("raw"))
          .withColumn("space", is_space(F.col("raw")))
          .withColumn("text", strip_invisible(F.col("raw")))
@@ -62,7 +63,7 @@ def repair_token_offsets(fields: DataFrame, keys: list[str] | None = None) -> Da
     without moving later offsets.
     """
     keys = keys or ["identifier"]
-    p = _raw_pieces(fields, SPACE_TOKEN_PATTERN, keys).where(~is_space(F.col("raw")))
+    p = raw_pieces(fields, SPACE_TOKEN_PATTERN, keys).where(~is_space(F.col("raw")))
     text = strip_invisible(F.col("raw"))
     removed = (F.length("raw") - F.length(text)).cast("int")
     return (p.select(*keys, "field", "start_pos", text.alias("text"), removed.alias("removed"))

@@ -83,14 +83,9 @@ def detection_checkpoint(spark: SparkSession, d: str) -> DataFrame:
 
 def resume_rows(docs: DataFrame, old: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Old mentions before each shard's cut plus fresh detection from the cut on."""
-    with_output = docs.join(old.select(F.col("identifier").alias("docid")).distinct(), "docid", "left_semi")
-    cuts = with_output.groupBy("shard").agg(F.max("byte_offset").alias("cut"))
-    placed = docs.join(F.broadcast(cuts), "shard", "left")
-    done = placed.where(F.col("byte_offset") < F.col("cut")).select(F.col("docid").alias("identifier"))
-    todo = placed.where(F.col("cut").isNull() | (F.col("byte_offset") >= F.col("cut"))).drop("cut")
-    kept = old.join(done, "identifier", "left_semi").select(*MENTION_COLS)
+    kept, todo = recovery.split_at_cuts(docs, old)
     fresh = detect_dictionary_mentions(explode_fields(todo), dictionary).select(*MENTION_COLS)
-    return kept.unionByName(fresh)
+    return kept.select(*MENTION_COLS).unionByName(fresh)
 
 
 def resume_detection(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
