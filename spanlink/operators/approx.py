@@ -23,6 +23,9 @@ from spanlink.session import broadcast_if_small, ensure_checkpoint_dir
 # Entities per block in vector comparisons; a block pair is one numpy matmul.
 BLOCK_SIZE = 2048
 
+# Cosines are rounded to so many digits, so that equal vectors tie wherever they are compared.
+COSINE_DIGITS = 12
+
 # Share of all entities an inverted-file search may scan before the exact
 # blocked search is the cheaper plan.
 EXACT_SCAN_SHARE = 0.5
@@ -73,17 +76,20 @@ def _unit(c: str) -> F.Column:
 def _block_search(k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["role"] == "q"]
-        m = pdf[pdf["role"] == "m"]
+        m = pdf[pdf["role"] == "m"].sort_values("entity")
         if q.empty or m.empty:
             return pd.DataFrame({"entity": [], "neighbour": [], "cosine": []})
         qv = np.stack(q["vector"].to_numpy()).astype(np.float64)
         mv = np.stack(m["vector"].to_numpy()).astype(np.float64)
-        sims = qv @ mv.T
+        sims = np.round(qv @ mv.T, COSINE_DIGITS)
         qn, mn = q["entity"].to_numpy(), m["entity"].to_numpy()
         sims[qn[:, None] == mn[None, :]] = -np.inf
         take = min(k, mv.shape[0])
         idx = np.argpartition(-sims, take - 1, axis=1)[:, :take] if take < mv.shape[0] else \
             np.tile(np.arange(mv.shape[0]), (qv.shape[0], 1))
+        if take < mv.shape[0]:  # more members as near as the last one taken: the first by name count
+            tied = (sims >= np.take_along_axis(sims, idx, axis=1).min(axis=1)[:, None]).sum(axis=1) > take
+            idx[tied] = np.argsort(-sims[tied], axis=1, kind="stable")[:, :take]
         rows_q = np.repeat(np.arange(qv.shape[0]), idx.shape[1])
         cols = idx.ravel()
         vals = sims[rows_q, cols]

@@ -126,17 +126,15 @@ def export_passages(passages: DataFrame, links_with_ids: DataFrame) -> DataFrame
 def explode_export(records: DataFrame, layout: dict[str, int] | None = None, key: str = "docid") -> DataFrame:
     """Flat link rows from nested records: one row per array element with its position."""
     layout = layout or DOCUMENT_LAYOUT
-    parts = []
-    for name, code in layout.items():
-        parts.append(records.select(key, F.lit(code).cast("bigint").alias("field"),
-                                    F.posexplode(name).alias("position", "e")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    placed = [F.transform(F.coalesce(name, F.array().cast(records.schema[name].dataType)),
+                          lambda e, i: F.struct(F.lit(code).cast("bigint").alias("field"), i.alias("position"), e.alias("e")))
+              for name, code in layout.items()]
+    out = records.select(key, F.inline(F.concat(*placed)))
     return out.select(key, "field", F.col("position").cast("int"), "e.entity_id", "e.start_pos", "e.end_pos",
                       "e.entity", "e.details.tag", "e.details.md_score")
 
 
-def write_jsonl_gz(df: DataFrame, path: str) -> None:
-    """Write records as gzipped JSON lines; nulls are written, not dropped."""
+def write_jsonl_gz(df: DataFrame, path: str) -> DataFrame:
+    """Write records as gzipped JSON lines, with nulls, and return them as read back from ``path``."""
     df.write.option("compression", "gzip").option("ignoreNullFields", "false").json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)

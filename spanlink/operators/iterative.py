@@ -10,6 +10,8 @@ cut the lineage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,4 +68,6 @@ def iterate_coherence(scored: DataFrame, entity_vectors: DataFrame, neighbours:
         beliefs = nxt
         if moved is None or moved < tolerance:
             break
+    else:
+        warnings.warn(f"beliefs still moved by {moved:.2g} after {rounds} rounds; raise max_rounds to settle them", stacklevel=2)
     return beliefs.select(*KEY, "entity", "belief", "pairwise", F.lit(rounds).alias("rounds"))

@@ -39,8 +39,7 @@ def _export(spark: SparkSession, d: str, links: DataFrame, docs: DataFrame, layo
     unknown.write.parquet(f"{out}/unknown_titles")
     records, orphans = export.export_documents(docs, attached, layout)
     orphans.select("doc_id").distinct().write.parquet(f"{out}/orphan_links")
-    export.write_jsonl_gz(records, f"{out}/records")
-    return records
+    return export.write_jsonl_gz(records, f"{out}/records")
 
 
 def export_documents(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -59,8 +58,7 @@ def _export_passages(spark: SparkSession, d: str, links: DataFrame, passages: Da
     attached, unknown = export.attach_entity_ids(links, _resolved(spark, d))
     unknown.write.parquet(f"{out}/unknown_titles")
     records = export.export_passages(passages, attached)
-    export.write_jsonl_gz(records, f"{out}/records")
-    return records
+    return export.write_jsonl_gz(records, f"{out}/records")
 
 
 def export_passages(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:

@@ -102,7 +102,7 @@ def link_by_prior(spark: SparkSession, d: str, out_dir: str | None = None, field
     out = inputs.output_dir(spark, "link_by_prior", out_dir)
     st = _Stage(spark, d, fields=field_codes(spark, fields, fields_path))
     st.rejected.write.parquet(f"{out}/rejected_mentions")
-    return write_table(linking.link_by_prior(st.surfaces, st.candidates()), f"{out}/links")
+    return write_table(linking.link_by_prior(st.surfaces, linking.generate_candidates(st.surfaces, st.priors, limit=1)), f"{out}/links")
 
 
 def mention_context(spark: SparkSession, d: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from spanlink.operators.approx import similar_entities
 from spanlink.operators.gazetteer import match_dictionary
 from spanlink.operators.spans import attach_spans
 from spanlink.operators.tokens import segment_sentences
@@ -42,3 +43,14 @@ def test_spans_of_rows_that_differ_in_text_only(spark):
     rows = [("d", 2, "some", 0, 4, 0.9, "ORG"), ("d", 2, "Some", 0, 4, 0.9, "ORG"), ("d", 2, "some", 0, 4, 0.9, "ORG")]
     mentions = spark.createDataFrame(rows, "identifier string, field bigint, text string, start_pos bigint, end_pos bigint, score double, tag string")
     assert len(attach_spans(docs, mentions).first().spans) == 2
+
+
+def test_equally_near_entities_rank_by_name(spark):
+    rows = [(f"e{i:02}", [3.0, 4.0, 0.1]) for i in range(60)] + [("far", [-3.0, 1.0, 0.0])]
+    df = spark.createDataFrame(rows, "entity string, vector array<float>")
+    for block_size in (7, 2048):
+        got = {}
+        for r in similar_entities(df, k=10, block_size=block_size).orderBy("rank").collect():
+            got.setdefault(r.entity, []).append(r.neighbour)
+        names = [name for name, _ in rows[:60]]
+        assert all(got[e] == [n for n in names if n != e][:10] for e in [*names, "far"])
