@@ -103,40 +103,45 @@ def link_by_prior(surfaces: DataFrame, candidates: DataFrame) -> DataFrame:
                     "tag", F.col("score").alias("md_score")))
 
 
+def parts_of_names(surface: str) -> F.Column:
+    """The distinct shorter phrases of a name that begin and end at its ends or at spaces."""
+    words = f"split({surface}, ' ', -1)"
+    return F.expr(f"""array_distinct(filter(flatten(transform(sequence(1, size({words})), i ->
+                          transform(sequence(1, size({words}) - i + 1), n -> array_join(slice({words}, i, n), ' ')))),
+                      s -> length(s) < length({surface}) AND s != ''))""")
+
+
 def resolve_person_mentions(surfaces: DataFrame, candidates: DataFrame, kb_entities: DataFrame,
                             limit: int = CANDIDATES_BEFORE_RANK) -> DataFrame:
     """Short names take the averaged candidates of longer person mentions.
 
     For a mention m, L holds the other mentions of its field whose surface
     is longer, contains m's surface bounded by the surface ends or spaces,
-    and whose rank-1 candidate is a person.  The containment test is an
-    equi-join on the space-bounded sub-phrases of each person mention, so
-    pairs are only formed where a sub-phrase equals a surface.
+    and whose rank-1 candidate is a person.  All of this depends on surfaces
+    alone, so each field's distinct surfaces are compared, weighted by their
+    mentions, and a name repeated many times in a field costs one row.  The
+    containment test is an equi-join on the space-bounded parts of each
+    person's name, so pairs are only formed where a part equals a surface.
     """
     persons = broadcast_if_small(kb_entities.where("is_person").select("entity"))
-    person_mentions = (candidates.where(F.col("rank") == 1).join(persons, "entity", "left_semi")
-                       .select(*KEY).join(surfaces.select(*KEY, "surface"), KEY))
-    subs = F.expr("""filter(flatten(transform(sequence(1, size(split(surface, ' ', -1))), i ->
-                         transform(sequence(1, size(split(surface, ' ', -1)) - i + 1), n ->
-                           array_join(slice(split(surface, ' ', -1), i, n), ' ')))),
-                     s -> length(s) < length(surface) AND s != '')""")
-    contained = (person_mentions.select("identifier", "field", F.col("start_pos").alias("l_start"),
-                                        F.col("end_pos").alias("l_end"), F.explode(F.array_distinct(subs)).alias("surface")))
-    pairs = (surfaces.select(*KEY, "surface").join(contained, ["identifier", "field", "surface"])
-             .where((F.col("l_start") != F.col("start_pos")) | (F.col("l_end") != F.col("end_pos"))))
-    sizes = pairs.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_l"))
-    l_cands = candidates.select("identifier", "field", F.col("start_pos").alias("l_start"),
-                                F.col("end_pos").alias("l_end"), "entity", "prior")
-    borrowed = (pairs.join(l_cands, ["identifier", "field", "l_start", "l_end"])
-                .groupBy(*KEY, "entity").agg(F.sum("prior").alias("_sum"))
-                .join(sizes, KEY)
-                .select(*KEY, "entity", (F.col("_sum") / F.col("n_l")).alias("prior")))
-    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.desc("prior"), "entity"))
-    borrowed = (borrowed.withColumn("rank", rank.cast("int")).where(F.col("rank") <= limit)
-                .withColumn("resolved", F.lit(True)))
-    own = (candidates.join(sizes, KEY, "left_anti")
-           .select(*KEY, "entity", "prior", "rank", F.lit(False).alias("resolved")))
-    return own.unionByName(borrowed)
+    field = ["identifier", "field"]
+    names = surfaces.groupBy(*field, "surface").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("start_pos", "end_pos")).alias("_at"))
+    own = names.select(*field, "_at.*", "surface", "n").join(candidates, KEY)
+    long = (own.where(F.col("rank") == 1).join(persons, "entity", "left_semi")
+            .select(*field, F.col("surface").alias("long"), "n", F.explode(parts_of_names("surface")).alias("surface")))
+    pairs = long.join(names.select(*field, "surface"), [*field, "surface"])
+    sizes = pairs.groupBy(*field, "surface").agg(F.sum("n").alias("n_l"))
+    borrowed = (pairs.join(own.select(*field, F.col("surface").alias("long"), "entity", "prior"), [*field, "long"])
+                .groupBy(*field, "surface", "entity").agg(F.sum(F.col("prior") * F.col("n")).alias("_sum"))
+                .join(sizes, [*field, "surface"])
+                .select(*field, "surface", "entity", (F.col("_sum") / F.col("n_l")).alias("prior")))
+    rank = F.row_number().over(Window.partitionBy(*field, "surface").orderBy(F.desc("prior"), "entity"))
+    borrowed = borrowed.withColumn("rank", rank.cast("int")).where(F.col("rank") <= limit)
+    keys = surfaces.select(*KEY, "surface")
+    resolved = keys.join(borrowed, [*field, "surface"]).select(*KEY, "entity", "prior", "rank", F.lit(True).alias("resolved"))
+    kept = (candidates.join(keys.join(sizes, [*field, "surface"], "left_semi"), KEY, "left_anti")
+            .select(*KEY, "entity", "prior", "rank", F.lit(False).alias("resolved")))
+    return kept.unionByName(resolved)
 
 
 def mention_context(tokens: DataFrame, surfaces: DataFrame, window: int = CONTEXT_WINDOW) -> DataFrame:

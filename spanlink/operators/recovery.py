@@ -39,10 +39,13 @@ def recover_documents(failed_ids: DataFrame, lines: DataFrame) -> tuple[DataFram
     wanted = broadcast_if_small(parsed.where(F.col("shard").isNotNull()))
     found = lines.select("shard", "byte_offset", "line").join(wanted, ["shard", "byte_offset"])
     recovered = found.select("seq", "identifier", "line", "shard", "byte_offset")
-    unparsable = parsed.where(F.col("shard").isNull()).select("seq", "identifier", F.lit("unparsable").alias("reason"))
-    no_line = (parsed.where(F.col("shard").isNotNull()).join(recovered.select("seq"), "seq", "left_anti")
-               .select("seq", "identifier", F.lit("no_line").alias("reason")))
-    return recovered, unparsable.unionByName(no_line)
+    return recovered, not_recovered(failed_ids, recovered)
+
+
+def not_recovered(failed_ids: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The log rows without a line in ``recovered``, and why."""
+    reason = F.when(F.col("shard").isNull(), "unparsable").otherwise("no_line")
+    return parse_failed_ids(failed_ids).join(recovered.select("seq"), "seq", "left_anti").select("seq", "identifier", reason.alias("reason"))
 
 
 def retry_documents(recovered: DataFrame) -> DataFrame:

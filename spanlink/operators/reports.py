@@ -105,17 +105,18 @@ def tag_distribution(mentions: DataFrame) -> DataFrame:
         F.avg("score").alias("mean_score"), F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 
-def linker_agreement(links: DataFrame, prior_links: DataFrame) -> DataFrame:
+def external_choice(links: DataFrame) -> DataFrame:
+    """The linker's entity ``ext`` for each mention key and its tag: highest ed_score, then smallest entity and tag."""
+    best = F.struct(-F.col("ed_score"), F.col("entity"), F.col("tag").isNull(), F.col("tag"))
+    return (links.groupBy(*LINK_KEY[:4]).agg(F.min_by(F.struct("entity", "tag"), best).alias("_e"))
+            .select(*LINK_KEY[:4], F.col("_e.entity").alias("ext"), F.col("_e.tag").alias("tag")))
+
+
+def linker_agreement(links: DataFrame, own_links: DataFrame) -> DataFrame:
     """Per external tag: keys linked by both, and how often the entities agree."""
-    key = ["doc_id", "field", "start_pos", "end_pos"]
-    ext = (links.groupBy(*key)
-           .agg(F.min_by(F.struct("entity", "tag"),
-                         F.struct(-F.col("ed_score"), F.col("entity"), F.col("tag").isNull(), F.col("tag"))).alias("_e"))
-           .select(*key, F.col("_e.entity").alias("ext"), F.col("_e.tag").alias("tag")))
-    ref = prior_links.select(*key, F.col("entity").alias("ref"))
-    j = ext.join(ref, key)
-    return (j.groupBy("tag").agg(F.count(F.lit(1)).alias("compared"),
-                                 F.sum(F.when(F.col("ext") == F.col("ref"), 1).otherwise(0)).cast("bigint").alias("agree"))
+    own = own_links.select(*LINK_KEY[:4], F.col("entity").alias("own"))
+    return (external_choice(links).join(own, LINK_KEY[:4]).groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("compared"), F.count_if(F.col("ext") == F.col("own")).alias("agree"))
             .withColumn("rate", F.col("agree") / F.col("compared")))
 
 

@@ -6,13 +6,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlink.operators import linking, priors, reports, tokens
+from spanlink.operators.clusters import nil_clusters
 from spanlink.operators.iterative import iterate_coherence
 from spanlink.operators.linking import KEY
 from spanlink.operators.spans import attach_spans as spans_of
+from spanlink.operators.weights import fit_weights
 from spanlink.plans import inputs
 from spanlink.plans.detection_jobs import read_field_mapping
 from spanlink.session import run_dir, write_table
@@ -45,8 +47,9 @@ class _Stage:
     """
 
     def __init__(self, spark: SparkSession, d: str, work: str | None = None,
-                 fields: dict[str, int] | None = None):
+                 fields: dict[str, int] | None = None, person_names: bool = False):
         work = work or f"{run_dir(spark, 'linking')}/work"
+        self.person_names = person_names  # short names take the candidates of longer ones
         self.spark, self.d, self.work, self.fields = spark, d, work, fields
         self._memo: dict[str, DataFrame] = {}
         self.docs = self._keep("documents", lambda: inputs.documents(spark, d))
@@ -62,7 +65,10 @@ class _Stage:
         return self._memo[name]
 
     def candidates(self) -> DataFrame:
-        return self._keep("candidates", lambda: linking.generate_candidates(self.surfaces, self.priors))
+        found = self._keep("candidates", lambda: linking.generate_candidates(self.surfaces, self.priors))
+        if not self.person_names:
+            return found
+        return self._keep("resolved", lambda: linking.resolve_person_mentions(self.surfaces, found, inputs.kb_entities(self.spark, self.d)))
 
     def context(self) -> DataFrame:
         def make():
@@ -121,10 +127,15 @@ def nil_surfaces(spark: SparkSession, d: str) -> DataFrame:
     return reports.nil_surfaces(st.surfaces, st.candidates())
 
 
+def nil_entity_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Surfaces that no alias covers, grouped into proposed new entities."""
+    st = _Stage(spark, d)
+    return nil_clusters(st.surfaces.join(st.candidates().select(*KEY).distinct(), KEY, "left_anti").select("identifier", "surface"))
+
+
 def resolve_person_mentions(spark: SparkSession, d: str) -> DataFrame:
     """Candidates after short names borrow those of longer person mentions."""
-    st = _Stage(spark, d)
-    return linking.resolve_person_mentions(st.surfaces, st.candidates(), inputs.kb_entities(spark, d))
+    return _Stage(spark, d, person_names=True).candidates()
 
 
 def prune_candidates(spark: SparkSession, d: str) -> DataFrame:
@@ -179,6 +190,28 @@ def link_entities(spark: SparkSession, d: str, out_dir: str | None = None, field
     return write_table(linking.select_links(scored, st.surfaces), f"{out}/links")
 
 
+def link_entities_accuracy(spark: SparkSession, d: str, weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
+    """How often linking by weighted prior, context and coherence agrees with the external linker, per tag.
+
+    Short names take the candidates of longer person names.  Scores within
+    1e-9 of the best tie, and the smallest entity wins.
+    """
+    scored, _ = _full_scores(_Stage(spark, d, person_names=True))
+    score = sum(F.lit(w) * x for w, x in zip(weights, (F.log("prior"), F.col("local_score"), F.col("coherence")), strict=True))
+    scored = scored.withColumn("score", score).withColumn("top", F.max("score").over(Window.partitionBy(*KEY)))
+    own = scored.where("score >= top - 1e-9").groupBy(*KEY).agg(F.min("entity").alias("entity")).withColumnRenamed("identifier", "doc_id")
+    return reports.linker_agreement(inputs.links(spark, d), own)
+
+
+def fit_link_weights(spark: SparkSession, d: str) -> DataFrame:
+    """The weights of prior, context and coherence under which the external linker's choices are likeliest."""
+    scored, _ = _full_scores(_Stage(spark, d, person_names=True))
+    external = reports.external_choice(inputs.links(spark, d)).withColumnRenamed("doc_id", "identifier")
+    features = {"prior": F.log("prior"), "context": F.col("local_score"), "coherence": F.col("coherence")}
+    rows = scored.join(external, KEY).select(*KEY, (F.col("entity") == F.col("ext")).alias("chosen"), *(x.alias(f) for f, x in features.items()))
+    return fit_weights(rows, list(features), "chosen")
+
+
 def score_coherence_iterative(spark: SparkSession, d: str) -> DataFrame:
     """Beliefs per candidate after message passing over each field's mentions settles."""
     st = _Stage(spark, d, work=f"{inputs.output_dir(spark, 'score_coherence_iterative', None)}/work")

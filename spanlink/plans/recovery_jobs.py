@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanlink.operators import recovery
 from spanlink.operators.gazetteer import detect_dictionary_mentions, link_dictionary_matches
+from spanlink.operators.tagging import CapitalizedTagger
 from spanlink.plans import inputs
+from spanlink.plans.tagging_jobs import tag_documents
 from spanlink.schemas import MENTIONS
 from spanlink.session import table, write_table
-from spanlink.sources.corpus import explode_fields, read_jsonl_files
+from spanlink.sources.corpus import explode_fields, files_of_shards, read_jsonl_files
 
 
 def _recovered(spark: SparkSession, d: str):
@@ -52,18 +55,32 @@ def upsert_recovered_links(spark: SparkSession, d: str, out_dir: str | None = No
     return write_table(merged.select(*old.columns), f"{out}/links")
 
 
+def _recover_from_files(spark: SparkSession, failed_ids: DataFrame, shard_paths: list[str] | str, out: str) -> DataFrame:
+    files = files_of_shards(spark, shard_paths, recovery.parse_failed_ids(failed_ids))
+    lines = read_jsonl_files(spark, files) if files else spark.createDataFrame([], "shard int, byte_offset bigint, line string")
+    recovered = write_table(recovery.recover_documents(failed_ids, lines)[0], f"{out}/recovered")
+    recovery.not_recovered(failed_ids, recovered).write.parquet(f"{out}/missing")
+    recovered.orderBy("seq").select("line").write.text(f"{out}/lines")
+    return recovered
+
+
 def recover_from_shard_files(spark: SparkSession, failed_ids: DataFrame, shard_paths: list[str] | str,
                              out_dir: str | None = None) -> DataFrame:
     """Source lines of failed ids read straight from JSONL shard files (plain or ``.gz``).
 
-    Lines are numbered by byte offset per input split (see
-    ``read_jsonl_files``), then fetched by the same (shard, byte_offset)
-    equi-join as from a line table.  Writes the recovered lines as text in
-    request order and the ids not found; returns ``seq, identifier, line``.
+    Only files of shards that the ids name are opened.  Their lines are
+    numbered by byte offset per input split (see ``read_jsonl_files``), then
+    fetched by the same (shard, byte_offset) equi-join as from a line table.
+    Writes the recovered lines as text in request order and the ids not
+    found; returns ``seq, identifier, line``.
     """
     out = inputs.output_dir(spark, "recover_from_shard_files", out_dir)
-    recovered, missing = recovery.recover_documents(failed_ids, read_jsonl_files(spark, shard_paths))
-    missing.write.parquet(f"{out}/missing")
-    result = write_table(recovered.select("seq", "identifier", "line"), f"{out}/recovered")
-    result.orderBy("seq").select("line").write.text(f"{out}/lines")
-    return result
+    return _recover_from_files(spark, failed_ids, shard_paths, out).select("seq", "identifier", "line")
+
+
+def retag_failed_documents(spark: SparkSession, failed_ids: DataFrame, shard_paths: list[str] | str, out_dir: str | None = None,
+                           factory: Callable[[], Callable] = CapitalizedTagger) -> DataFrame:
+    """The mentions that a tagger finds in the failed documents, fetched as by ``recover_from_shard_files``."""
+    out = inputs.output_dir(spark, "retag_failed_documents", out_dir)
+    docs = recovery.retry_documents(_recover_from_files(spark, failed_ids, shard_paths, out))
+    return tag_documents(docs, f"{out}/tags", factory=factory)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlink.schemas import FIELD_CODES
+from spanlink.session import broadcast_if_small
 
 TEXT_KEYS = ("title", "headings", "body")
 
@@ -128,7 +129,8 @@ def explode_fields(docs: DataFrame, fields: dict[str, int] | None = None,
 def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Raw lines of JSONL shard files as ``(shard, byte_offset, line)``.
 
-    The shard number is the last run of digits in the file name.  Byte
+    The shard number is that of a folder ``shard=<number>``, else the last
+    run of digits in the file name.  Lines end in a newline only.  Byte
     offsets are the UTF-8 positions of line starts (lines plus one newline
     each), so they can be matched with ids that encode a byte offset.
     They are computed in two phases so that a large file is never one
@@ -137,7 +139,7 @@ def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     small table of per-split totals.  Gzipped files must end in ``.gz``
     (they are one split each).
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.text(paths, lineSep="\n")
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
@@ -147,8 +149,19 @@ def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_path", "_block", F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_base"))
     inside = Window.partitionBy("_path", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    shard = F.regexp_extract(F.regexp_extract("_path", r"([^/]*)$", 1), r"(\d+)(?!.*\d)", 1).try_cast("int")
-    return (raw.join(F.broadcast(starts), ["_path", "_block"])
+    return (raw.join(broadcast_if_small(starts), ["_path", "_block"])
             .withColumn("byte_offset", (F.col("_base") + F.coalesce(F.sum("_size").over(inside), F.lit(0)))
                         .cast("bigint"))
-            .select(shard.alias("shard"), "byte_offset", "line"))
+            .select(shard_of(F.col("_path")).alias("shard"), "byte_offset", "line"))
+
+
+def shard_of(path: F.Column) -> F.Column:
+    """The shard number in a file's path, null if it has none."""
+    return F.coalesce(F.regexp_extract(path, r"/shard=(\d+)/[^/]*$", 1).try_cast("int"),
+                      F.regexp_extract(F.regexp_extract(path, r"([^/]*)$", 1), r"(\d+)(?!.*\d)", 1).try_cast("int"))
+
+
+def files_of_shards(spark: SparkSession, paths: list[str] | str, shards: DataFrame) -> list[str]:
+    """The files under ``paths`` that hold one of ``shards.shard``; files are listed, not opened."""
+    files = spark.read.option("recursiveFileLookup", True).format("binaryFile").load(paths).select("path")
+    return [r.path for r in files.withColumn("shard", shard_of(F.col("path"))).join(shards.select("shard"), "shard", "left_semi").collect()]
