@@ -12,8 +12,9 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
-from spanlink.llm import (components, decontamination, language_id, licenses, line_dedup, near_duplicates, quality_rules,
+from spanlink.llm import (decontamination, language_id, licenses, line_dedup, near_duplicates, quality_rules,
                           secrets, source_mix, token_counts, warc)
+from spanlink.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -156,7 +157,7 @@ def test_linked_fingerprints(spark, block):
         want.setdefault(top(p), set()).add(p)
     df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "print bigint")
     got = {}
-    for r in components.connected_components(near_duplicates.fingerprint_links(df, 4, block)).collect():
+    for r in connected_components(near_duplicates.fingerprint_links(df, 4, block)).collect():
         got.setdefault(r.root, set()).add(r.node % (1 << 64))
     assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
 
