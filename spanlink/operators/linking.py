@@ -15,20 +15,22 @@ Stages, each a DataFrame function:
 
 Knowledge-base tables (priors, entity and word vectors) are broadcast only
 after their size is checked; per-mention work runs inside one row per
-mention or per field with higher-order array functions, so no step emits
-all pairs of a field.
+mention or per field, with vector algebra in numpy over Arrow batches, so no
+step emits all pairs of a field.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlink.operators.spans import slice_spans
-from spanlink.session import broadcast_if_small
+from spanlink.session import broadcast_if_small, is_small
 
 KEY = ["identifier", "field", "start_pos", "end_pos"]
 
@@ -41,12 +43,6 @@ TOP_CONTEXT_WORDS = 25
 NEIGHBOURS = 5
 
 
-def _dot(a: str, b: str) -> str:
-    """SQL for the dot product of two numeric arrays; null arrays count as zeros."""
-    return (f"coalesce(aggregate(zip_with({a}, {b}, (p, q) -> CAST(p AS DOUBLE) * CAST(q AS DOUBLE)), "
-            f"CAST(0 AS DOUBLE), (s, v) -> s + coalesce(v, CAST(0 AS DOUBLE))), CAST(0 AS DOUBLE))")
-
-
 def best_mention_rows(mentions: DataFrame) -> DataFrame:
     """One row per mention key, from the row with the largest score, then smallest tag (null last), then text.
 
@@ -185,58 +181,88 @@ def mention_context(tokens: DataFrame, surfaces: DataFrame, window: int = CONTEX
     return ctx.join(surfaces.select(*KEY, "surface"), KEY).select(*KEY, "surface", "left", "right")
 
 
-def context_items(context: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """Context tokens, lower-cased, one row per occurrence with its vector.
+class WordVectors:
+    """Word vectors as one matrix, small enough to be sent to every executor."""
 
-    ``side`` is 0 for left and 1 for right; ``distance`` counts tokens from
-    the span (1 = adjacent).  Unknown words and null vectors are skipped.
-    """
-    left = context.select(*KEY, F.posexplode(F.reverse("left")).alias("d", "word"), F.lit(0).alias("side"))
-    right = context.select(*KEY, F.posexplode("right").alias("d", "word"), F.lit(1).alias("side"))
-    items = left.unionByName(right).select(*KEY, F.lower("word").alias("word"), "side",
-                                           (F.col("d") + 1).alias("distance"))
-    vectors = broadcast_if_small(word_vectors.where(F.col("vector").isNotNull()).select("word", "vector"))
-    return items.join(vectors, "word")
+    def __init__(self, table: pa.Table):
+        self.words = table["word"].combine_chunks()
+        self.matrix = _matrix(table["vector"].combine_chunks())
 
+    @classmethod
+    def send(cls, word_vectors: DataFrame) -> Broadcast | None:
+        """The vectors as a broadcast variable, or None if they are too large for one."""
+        known = word_vectors.where(F.col("vector").isNotNull()).select("word", "vector")
+        return known.sparkSession.sparkContext.broadcast(cls(known.toArrow())) if is_small(known) else None
 
-def group_items(items: DataFrame) -> DataFrame:
-    """Context items gathered per mention key as ``its``: (word, distance, side, vector), sorted.
 
-    Both pruning and local scoring read this one row per mention, so the
-    item rows are shuffled once.  A mention's items are bounded by the
-    context window.
-    """
-    return items.groupBy(*KEY).agg(
-        F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its"))
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One row per vector; null vectors and elements are zeros."""
+    known = vectors.is_valid().to_numpy(zero_copy_only=False)
+    values = np.nan_to_num(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
+    out = np.zeros((len(vectors), len(values) // known.sum() if known.any() else 0))
+    out[known] = values.reshape(known.sum(), -1)
+    return out
 
 
-def _item_arrays(items: DataFrame) -> DataFrame:
-    return items if "its" in items.columns else group_items(items)
+def _begins(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins among all elements, and where the last one ends."""
+    return np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64))]
 
 
-def context_vectors(items: DataFrame) -> DataFrame:
-    """Per mention key, the element-wise sum of its context word vectors.
+def context_items(context: DataFrame, word_vectors: DataFrame, sent: Broadcast | None = None) -> DataFrame:
+    """Context words per mention key as ``its``: (word, distance, side), lower-cased and sorted, one per occurrence.
 
-    ``items`` holds flat context items or their ``group_items`` arrays.
+    ``side`` is 0 for left and 1 for right; ``distance`` counts tokens from
+    the span (1 = adjacent).  If the vectors were ``sent`` to the executors,
+    tasks look them up there, and nothing is shuffled.  Else each item
+    carries its ``vector``, joined by word.
     """
-    fold = """aggregate(vs, transform(vs[0], x -> CAST(0 AS DOUBLE)),
-                        (acc, v) -> zip_with(acc, v, (a, b) -> a + CAST(b AS DOUBLE)))"""
-    return (_item_arrays(items).select(*KEY, F.transform("its", lambda i: i["vector"]).alias("vs"))
-            .select(*KEY, F.expr(fold).alias("ctx")))
+    item = lambda side: lambda word, i: F.struct(F.lower(word).alias("word"), (i + 1).alias("distance"), F.lit(side).alias("side"))
+    items = F.concat(F.transform(F.reverse("left"), item(0)), F.transform("right", item(1)))
+    if sent is not None:
+        return context.select(*KEY, F.sort_array(items).alias("its"))
+    vectors = word_vectors.where(F.col("vector").isNotNull()).select("word", "vector")
+    return (context.select(*KEY, F.inline(items)).join(vectors, "word")
+            .groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its")))
+
+
+def _item_vectors(its: pa.ListArray, sent: Broadcast | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix, the rows in it of all items with a vector, and where each mention's begin among those."""
+    begins, items = _begins(its), its.flatten()
+    if sent is None:
+        return _matrix(items.field("vector")), np.arange(len(items)), begins
+    rows = pc.fill_null(pc.index_in(items.field("word"), value_set=sent.value.words), -1).to_numpy(zero_copy_only=False)
+    return sent.value.matrix, rows[rows >= 0], np.r_[0, np.cumsum(rows >= 0)][begins]
+
+
+def context_vectors(items: DataFrame, sent: Broadcast | None = None) -> DataFrame:
+    """Per mention key, the element-wise sum ``ctx`` of its context word vectors."""
+    @F.arrow_udf("array<double>")
+    def summed(its: pa.Array) -> pa.Array:
+        matrix, rows, begins = _item_vectors(its, sent)
+        return pa.array([matrix[rows[a:b]].sum(axis=0) for a, b in zip(begins[:-1], begins[1:], strict=True)], pa.list_(pa.float64()))
 
+    return items.select(*KEY, summed("its").alias("ctx"))
 
-def prune_candidates(candidates: DataFrame, items: DataFrame, entity_vectors: DataFrame,
-                     keep_prior: int = KEEP_BY_PRIOR, keep_context: int = KEEP_BY_CONTEXT) -> DataFrame:
+
+@F.arrow_udf(T.DoubleType())
+def _dots(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Dot products of two columns of vectors; null ones count as zeros."""
+    x, y = _matrix(a), _matrix(b)
+    return pa.array(np.einsum("ij,ij->i", x, y) if x.shape == y.shape else np.zeros(len(a)))
+
+
+def prune_candidates(candidates: DataFrame, items: DataFrame, entity_vectors: DataFrame, keep_prior: int = KEEP_BY_PRIOR,
+                     keep_context: int = KEEP_BY_CONTEXT, sent: Broadcast | None = None) -> DataFrame:
     """At most ``keep_prior + keep_context`` candidates per mention.
 
     Ranks 1 to ``keep_prior`` are kept by prior; from the rest the
     ``keep_context`` with the highest ``ctx_sim`` (dot product of the
     entity vector and the summed context vector; 0 without a vector).
     """
-    ctx = context_vectors(items)
+    ctx = context_vectors(items, sent)
     ev = broadcast_if_small(entity_vectors.select("entity", F.col("vector").alias("ev")))
-    scored = (candidates.join(ctx, KEY, "left").join(ev, "entity", "left")
-              .withColumn("ctx_sim", F.expr(_dot("ev", "ctx"))))
+    scored = candidates.join(ctx, KEY, "left").join(ev, "entity", "left").withColumn("ctx_sim", _dots("ev", "ctx"))
     rest = Window.partitionBy(*KEY).orderBy(F.when(F.col("rank") <= keep_prior, 0).otherwise(1),
                                             F.desc("ctx_sim"), "entity")
     ranked = scored.withColumn("_r", F.row_number().over(rest))
@@ -245,40 +271,8 @@ def prune_candidates(candidates: DataFrame, items: DataFrame, entity_vectors: Da
                        F.when(F.col("rank") <= keep_prior, "prior").otherwise("context").alias("kept_by"))
 
 
-def _candidate_arrays(pruned: DataFrame, entity_vectors: DataFrame) -> DataFrame:
-    ev = broadcast_if_small(entity_vectors.select("entity", F.col("vector").alias("ev")))
-    return (pruned.join(ev, "entity", "left").groupBy(*KEY)
-            .agg(F.collect_list(F.struct("entity", "ev")).alias("cands")))
-
-
-def _local_scores_udf(top_n: int):
-    """Vectorised attention over one mention's context items, per Arrow batch of mentions."""
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def local_scores(cand_vecs: pd.Series, item_vecs: pd.Series) -> pd.Series:
-        out = []
-        for cvs, ivs in zip(cand_vecs, item_vecs):
-            k = len(cvs)
-            if ivs is None or len(ivs) == 0:
-                out.append(np.zeros(k))
-                continue
-            items = np.stack(ivs).astype(np.float64)
-            cands = np.zeros((k, items.shape[1]))
-            for n, v in enumerate(cvs):
-                if v is not None:
-                    cands[n] = v
-            dots = cands @ items.T
-            relevance = np.round(dots.max(axis=0), 12)
-            kept = np.argsort(-relevance, kind="stable")[:top_n]
-            w = np.exp(relevance[kept] - relevance[kept].max())
-            out.append(dots[:, kept] @ (w / w.sum()))
-        return pd.Series(out)
-
-    return local_scores
-
-
 def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: DataFrame,
-                        top_n: int = TOP_CONTEXT_WORDS) -> DataFrame:
+                        top_n: int = TOP_CONTEXT_WORDS, sent: Broadcast | None = None) -> DataFrame:
     """Local context score of each pruned candidate.
 
     Relevance of a context item is its best dot product with any candidate;
@@ -289,42 +283,80 @@ def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: Dat
     candidates and the context window's items), and the dense vector
     algebra of each Arrow batch of mentions runs in numpy.
     """
-    cands = _candidate_arrays(pruned, entity_vectors)
-    joined = cands.join(_item_arrays(items), KEY, "left")
-    scores = _local_scores_udf(top_n)(F.transform("cands", lambda c: c["ev"]),
-                                      F.transform("its", lambda i: i["vector"]))
-    zipped = F.arrays_zip(F.transform("cands", lambda c: c["entity"]).alias("entity"), scores.alias("local_score"))
-    return (joined.select(*KEY, F.explode(zipped).alias("c"))
-            .select(*KEY, "c.entity", "c.local_score"))
+    @F.arrow_udf("array<double>")
+    def local_scores(cands: pa.Array, its: pa.Array) -> pa.Array:
+        entities, ends = _matrix(cands.flatten().field("ev")), _begins(cands)
+        matrix, rows, begins = _item_vectors(its, sent)
+        out = []
+        for n in range(len(cands)):
+            own, near = entities[ends[n]:ends[n + 1]], matrix[rows[begins[n]:begins[n + 1]]]
+            if not len(near) or not own.shape[1]:
+                out.append(np.zeros(len(own)))
+                continue
+            dots = own @ near.T
+            relevance = np.round(dots.max(axis=0), 12)
+            kept = np.argsort(-relevance, kind="stable")[:top_n]
+            w = np.exp(relevance[kept] - relevance[kept].max())
+            out.append(dots[:, kept] @ (w / w.sum()))
+        return pa.array(out, pa.list_(pa.float64()))
 
+    ev = broadcast_if_small(entity_vectors.select("entity", F.col("vector").alias("ev")))
+    cands = pruned.join(ev, "entity", "left").groupBy(*KEY).agg(F.collect_list(F.struct("entity", "ev")).alias("cands"))
+    scored = cands.join(items, KEY, "left").select(*KEY, "cands.entity", local_scores("cands", "its").alias("local_score"))
+    return scored.select(*KEY, F.inline(F.arrays_zip("entity", "local_score")))
 
-def mention_ordinals(pruned: DataFrame) -> DataFrame:
-    """0-based order of mentions with candidates within their field, by start then end."""
-    keys = pruned.select(*KEY).distinct()
-    w = Window.partitionBy("identifier", "field").orderBy("start_pos", "end_pos")
-    return keys.withColumn("ordinal", (F.row_number().over(w) - 1).cast("int"))
+
+def _coherence(vectors: np.ndarray, mention: np.ndarray, field: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """Summed best dot products with neighbouring mentions, and their number, for each candidate.
+
+    ``mention`` numbers the candidates' mentions in order, ``field`` gives the field of each mention.
+    """
+    begins = np.flatnonzero(np.r_[True, mention[1:] != mention[:-1]])
+    slot = np.arange(len(mention)) - begins[mention]
+    width, n = int(slot.max()) + 1, len(field)
+    total, count = np.zeros((n, width)), np.zeros(n, dtype=np.int32)
+    for first in range(0, n, 4096):  # so many mentions at a time, and the neighbours behind them
+        last = min(n, first + 4096 + neighbours)
+        own = slice(begins[first], begins[last] if last < n else len(mention))
+        padded, absent = np.zeros((last - first, width, vectors.shape[1])), np.full((last - first, width), -np.inf)
+        padded[mention[own] - first, slot[own]] = vectors[own]
+        absent[mention[own] - first, slot[own]] = 0
+        for apart in range(1, neighbours + 1):
+            a = np.arange(min(4096, last - first - apart))
+            a = a[field[first + a] == field[first + a + apart]]
+            dots = padded[a] @ padded[a + apart].transpose(0, 2, 1)
+            total[first + a] += (dots + absent[a + apart][:, None, :]).max(axis=2)
+            total[first + a + apart] += (dots + absent[a][:, :, None]).max(axis=1)
+            count[first + a] += 1
+            count[first + a + apart] += 1
+    return total[mention, slot], count[mention]
 
 
 def score_coherence(pruned: DataFrame, entity_vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Coherence of each candidate with up to ``neighbours`` mentions on each side.
 
     coherence(e) = mean over neighbours n of the largest dot product of e's
-    vector with a candidate vector of n; 0 without neighbours.  Neighbours
-    are found by an equi-join on ordinal offsets, never by pairing a field's
-    mentions all against all.
+    vector with a candidate vector of n; 0 without neighbours.  A field's
+    candidates are gathered once, in text order, and each mention is compared
+    with the few behind it, never all against all.
     """
-    cands = _candidate_arrays(pruned, entity_vectors).join(mention_ordinals(pruned), KEY)
-    offsets = F.expr(f"filter(sequence(ordinal - {neighbours}, ordinal + {neighbours}), o -> o != ordinal AND o >= 0)")
-    wanted = cands.select(*KEY, "ordinal", "cands", F.explode(offsets).alias("n_ordinal"))
-    other = cands.select("identifier", "field", F.col("ordinal").alias("n_ordinal"), F.col("cands").alias("n_cands"))
-    pairs = wanted.join(other, ["identifier", "field", "n_ordinal"])
-    best = f"transform(cands, c -> named_struct('entity', c.entity, 'best', array_max(transform(n_cands, d -> {_dot('c.ev', 'd.ev')}))))"
-    per = (pairs.select(*KEY, F.explode(F.expr(best)).alias("b"))
-           .groupBy(*KEY, "b.entity").agg(F.avg("b.best").alias("coherence"), F.count(F.lit(1)).alias("n_neighbours")))
-    base = pruned.select(*KEY, "entity")
-    return (base.join(per, [*KEY, "entity"], "left")
-            .select(*KEY, "entity", F.coalesce("coherence", F.lit(0.0)).alias("coherence"),
-                    F.coalesce("n_neighbours", F.lit(0)).cast("int").alias("n_neighbours")))
+    @F.arrow_udf("array<struct<coherence:double,n_neighbours:int>>")
+    def scores(cands: pa.Array) -> pa.Array:
+        begins, flat = _begins(cands), cands.flatten()
+        place = np.stack([np.repeat(np.arange(len(cands)), np.diff(begins)), flat.field("start_pos").to_numpy(), flat.field("end_pos").to_numpy()])
+        new = np.r_[True, (place[:, 1:] != place[:, :-1]).any(axis=0)][:len(flat)]
+        vectors = _matrix(flat.field("ev"))
+        total, count = _coherence(vectors, np.cumsum(new) - 1, place[0][new], neighbours) if len(flat) else (np.zeros(0), np.zeros(0, np.int32))
+        both = pa.StructArray.from_arrays([pa.array(total / np.maximum(count, 1)), pa.array(count)], ["coherence", "n_neighbours"])
+        return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), both)
+
+    ev = broadcast_if_small(entity_vectors.select("entity", F.col("vector").alias("ev")))
+    fields = (pruned.join(ev, "entity", "left").groupBy("identifier", "field")
+              .agg(F.sort_array(F.collect_list(F.struct("start_pos", "end_pos", "entity", "ev"))).alias("cands")))
+    zipped = F.inline(F.zip_with("cands", "scores", lambda c, s: F.struct(
+        c["start_pos"].alias("start_pos"), c["end_pos"].alias("end_pos"), c["entity"].alias("entity"),
+        s["coherence"].alias("coherence"), s["n_neighbours"].alias("n_neighbours"))))
+    return fields.withColumn("scores", scores("cands")).select("identifier", "field", zipped)
 
 
 def select_links(scored: DataFrame, surfaces: DataFrame, score_col: str = "score") -> DataFrame:

@@ -77,13 +77,21 @@ class _Stage:
         return self._keep("context", make)
 
     def items(self) -> DataFrame:
-        """Context items with vectors, gathered per mention once for pruning and local scoring."""
-        return self._keep("items", lambda: linking.group_items(
-            linking.context_items(self.context(), inputs.word_vectors(self.spark, self.d))))
+        """Context words per mention; where their vectors are too many to send to the tasks, they are joined once and stored."""
+        words = inputs.word_vectors(self.spark, self.d)
+        if "sent" not in self.__dict__:
+            self.sent = linking.WordVectors.send(words)
+        make = lambda: linking.context_items(self.context(), words, self.sent)
+        return self._keep("items", make) if self.sent is None else make()
 
     def pruned(self) -> DataFrame:
+        items = self.items()
         return self._keep("pruned", lambda: linking.prune_candidates(
-            self.candidates(), self.items(), inputs.entity_vectors(self.spark, self.d)))
+            self.candidates(), items, inputs.entity_vectors(self.spark, self.d), sent=self.sent))
+
+    def local_scores(self) -> DataFrame:
+        pruned, items = self.pruned(), self.items()
+        return linking.score_local_context(pruned, items, inputs.entity_vectors(self.spark, self.d), sent=self.sent)
 
 
 def field_codes(spark: SparkSession, fields: list[str] | None = None,
@@ -145,8 +153,7 @@ def prune_candidates(spark: SparkSession, d: str) -> DataFrame:
 
 def score_local_context(spark: SparkSession, d: str) -> DataFrame:
     """Attention-weighted local context score of every pruned candidate."""
-    st = _Stage(spark, d)
-    return linking.score_local_context(st.pruned(), st.items(), inputs.entity_vectors(spark, d))
+    return _Stage(spark, d).local_scores()
 
 
 def score_coherence(spark: SparkSession, d: str) -> DataFrame:
@@ -165,7 +172,7 @@ def select_links(spark: SparkSession, d: str) -> DataFrame:
 def _full_scores(st: _Stage) -> tuple[DataFrame, DataFrame]:
     ev = inputs.entity_vectors(st.spark, st.d)
     pruned = st.pruned()
-    local = linking.score_local_context(pruned, st.items(), ev)
+    local = st.local_scores()
     coh = linking.score_coherence(pruned, ev)
     scored = st._keep("scored", lambda: (
         pruned.join(local, [*KEY, "entity"], "left").join(coh, [*KEY, "entity"], "left")

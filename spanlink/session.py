@@ -66,6 +66,12 @@ def _row_bytes(df: DataFrame) -> F.Column:
     return total
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True if ``df`` has few enough rows and approximate bytes to be sent to every executor."""
+    n, size = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return n <= max_rows and (size or 0) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is proven small.
@@ -76,8 +82,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     limit the join is left to the planner (shuffle join with adaptive skew
     handling).
     """
-    n, size = df.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
-    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

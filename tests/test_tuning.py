@@ -9,6 +9,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from spanlink.operators import linking
 from spanlink.operators.clusters import nil_clusters
 from spanlink.operators.linking import resolve_person_mentions
 from spanlink.operators.weights import fit_weights
@@ -72,3 +73,23 @@ def test_only_named_shards_are_opened(spark, tmp_path):
     assert "".join(p.read_text() for p in sorted((tmp_path / "out/lines").glob("*.txt"))) == "\n".join(map(line, "bcc")) + "\n"
     none = spark.createDataFrame([(0, "x_9_0")], "seq bigint, identifier string")
     assert retag_failed_documents(spark, none, str(src), out_dir=str(tmp_path / "none")).isEmpty()
+
+
+def test_scores_are_the_same_with_and_without_sent_vectors(spark):
+    key = "identifier string, field bigint, start_pos bigint, end_pos bigint"
+    context = spark.createDataFrame([("d", 0, 5, 9, ["One", "odd", "two"], ["two", "none"]), ("d", 0, 12, 15, [], []), ("e", 0, 0, 1, None, ["new"])],
+                                    f"{key}, left array<string>, right array<string>")
+    words = spark.createDataFrame([("one", [1.0, 0.0]), ("two", [0.5, 2.0]), ("none", None)], "word string, vector array<float>")
+    entities = spark.createDataFrame([("A", [1.0, 1.0]), ("B", [0.0, -1.0])], "entity string, vector array<float>")
+    cands = spark.createDataFrame([("d", 0, 5, 9, e, 0.2, i) for i, e in enumerate("ABC", 1)] + [("d", 0, 12, 15, "A", 1.0, 1), ("e", 0, 0, 1, "A", 1.0, 1)],
+                                  f"{key}, entity string, prior double, rank int")
+    results = []
+    for sent in (None, linking.WordVectors.send(words)):
+        items = linking.context_items(context, words, sent)
+        pruned = linking.prune_candidates(cands, items, entities, sent=sent)
+        results.append([sorted(map(str, df.collect())) for df in (pruned, linking.score_local_context(pruned, items, entities, sent=sent))])
+    assert results[0] == results[1]
+    sims = {(r.start_pos, r.entity): r.ctx_sim for r in pruned.collect()}
+    assert sims == {(5, "A"): 6.0, (5, "B"): -4.0, (5, "C"): 0.0, (12, "A"): 0.0, (0, "A"): 0.0}
+    near = {(r.identifier, r.start_pos, r.entity): (r.coherence, r.n_neighbours) for r in linking.score_coherence(pruned, entities).collect()}
+    assert near == {("d", 5, "A"): (2.0, 1), ("d", 5, "B"): (-1.0, 1), ("d", 5, "C"): (0.0, 1), ("d", 12, "A"): (2.0, 1), ("e", 0, "A"): (0.0, 0)}
