@@ -2,7 +2,8 @@
 
 A line's share is the number of pages of a host that contain it, divided by
 all pages of that host.  Menus, banners and footers have a high share on their
-own site, however rare they are elsewhere.
+own site, however rare they are elsewhere.  Pages with the same lines count as
+one, so that copies of a text don't make its lines look like a menu.
 """
 
 from __future__ import annotations
@@ -41,13 +42,17 @@ def _key(line: Column) -> Column:
 def frequent_lines(docs: DataFrame, host_col: str, text_col: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host, keys``: the keys of the lines that each host repeats too often.
 
-    Pages are counted by host and line before the shuffle.  A host has no more
-    such lines than its pages have lines on average, divided by ``max_share``.
+    Pages of a host with the same lines count once, both for their lines and in
+    the host's total.  Pages are counted by host and line before the shuffle.  A
+    host has no more such lines than its pages have lines on average, divided by
+    ``max_share``.
     """
-    keys = F.array_distinct(F.transform(F.split(text_col, "\n"), _key))
-    pages = docs.select(F.col(host_col).alias("host"), F.explode(keys).alias("key")).where("key is not null")
+    ensure_checkpoint_dir(docs.sparkSession)
+    keys = F.array_distinct(F.array_compact(F.transform(F.split(text_col, "\n"), _key)))
+    docs = docs.select(F.col(host_col).alias("host"), keys.alias("keys")).distinct().checkpoint()  # read twice
+    pages = docs.select("host", F.explode("keys").alias("key"))
     frequent = pages.groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    totals = docs.groupBy(F.col(host_col).alias("host")).agg(F.count("*").alias("pages"))
+    totals = docs.groupBy("host").agg(F.count("*").alias("pages"))
     return (frequent.alias("f").join(broadcast_if_small(totals).alias("t"), F.col("f.host").eqNullSafe(F.col("t.host")))
             .where(F.col("n") > max_share * F.col("pages")).groupBy("f.host").agg(F.collect_list("key").alias("keys")))
 

@@ -87,6 +87,12 @@ def test_frequent_lines_of_each_host(spark):
     assert sum(r.cut for r in got) == 40 and [r.text for r in got if r.host == "b"] == ["menu\nx"]
 
 
+def test_copies_do_not_make_their_own_lines_frequent(spark):
+    rows = [("s", "a long\ntext")] * 20 + [("s", f"menu\nown {i}") for i in range(20)]
+    got = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "source string, text string"), "source").collect()
+    assert sorted(r.text for r in got) == sorted(["a long\ntext"] * 20 + [f"own {i}" for i in range(20)])
+
+
 def test_licences_by_ordered_sentences(spark):
     mit = "\n".join(licenses.SENTENCES[i][0] for i in ("mit-grant", "mit-condition", "as-is"))
     wrapped = re.sub(r"(.{40,60}) ", r"\1\n", mit)
