@@ -16,8 +16,8 @@ from spanlink.session import broadcast_if_small, ensure_checkpoint_dir
 
 #: A line goes if more than this share of its host's pages have it ...
 MAX_SHARE = 0.1
-#: ... and at least so many.
-MIN_PAGES = 10
+#: ... and at least so many, counting pages with the same lines once: fewer may only quote each other.
+MIN_PAGES = 3
 
 
 def host_of(url: Column) -> Column:

@@ -87,6 +87,13 @@ def test_frequent_lines_of_each_host(spark):
     assert sum(r.cut for r in got) == 40 and [r.text for r in got if r.host == "b"] == ["menu\nx"]
 
 
+def test_frequent_lines_of_small_hosts(spark):
+    rows = [("few", f"menu\nown {i}") for i in range(3)] + [("two", f"menu\nown {i}") for i in range(2)]
+    rows += [("more", f"menu\nown {i}" if i < 9 else f"own {i}") for i in range(20)] + [("many", f"menu\nown {i}" if i < 4 else f"own {i}") for i in range(40)]
+    got = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "host string, text string"), "host", count_col="cut")
+    assert {r.host: r.n for r in got.groupBy("host").agg(F.sum("cut").alias("n")).collect()} == {"few": 3, "two": 0, "more": 9, "many": 0}
+
+
 def test_copies_do_not_make_their_own_lines_frequent(spark):
     rows = [("s", "a long\ntext")] * 20 + [("s", f"menu\nown {i}") for i in range(20)]
     got = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "source string, text string"), "source").collect()
