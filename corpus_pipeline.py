@@ -16,6 +16,9 @@ from spanlink.session import run_dir, table, write_table
 
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_BITS = 4
+#: A line goes if more than this share of its source's documents have it.  A source holds many sites and authors, so the
+#: boilerplate of one of them has a far smaller share than a menu has on its own site.
+SOURCE_MAX_SHARE = 0.01
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -30,8 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the lines that a source repeats in many of its documents."""
-    return _recounted(line_dedup.drop_frequent_lines(docs, "source"))
+    """Cut the lines that a source repeats in many of its documents.
+
+    Near-duplicates count as one document, so that their common text stays in the one that is kept.
+    """
+    counted = keep_one_of_each(spark, docs, tables_dir)
+    return _recounted(line_dedup.drop_frequent_lines(docs, "source", max_share=SOURCE_MAX_SHARE, counted=counted))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

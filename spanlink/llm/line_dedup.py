@@ -58,16 +58,17 @@ def frequent_lines(docs: DataFrame, host_col: str, text_col: str, max_share: flo
 
 
 def drop_frequent_lines(docs: DataFrame, host_col: str, text_col: str = "text", max_share: float = MAX_SHARE,
-                        min_pages: int = MIN_PAGES, count_col: str | None = None) -> DataFrame:
+                        min_pages: int = MIN_PAGES, count_col: str | None = None, counted: DataFrame | None = None) -> DataFrame:
     """``docs`` with the lines cut from ``text_col`` that their host repeats on too many pages.
 
     All rows stay, also where no line is left.  Rows without a host form a
     host of their own; a line that a page repeats counts once for it.  Blank
     lines, null and empty texts stay as they are.  ``count_col`` names a column
-    to add with the number of lines cut.
+    to add with the number of lines cut.  ``counted`` has the rows in which
+    lines are counted, if not in ``docs`` itself.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = frequent_lines(docs, host_col, text_col, max_share, min_pages).checkpoint()  # small, and read twice
+    found = frequent_lines(docs if counted is None else counted, host_col, text_col, max_share, min_pages).checkpoint()  # small, and read twice
     frequent = broadcast_if_small(found.select(F.struct(F.col("host").alias("host")).alias("_site"), F.col("keys").alias("_keys")))
     joined = docs.join(frequent, F.struct(F.col(host_col).alias("host")).eqNullSafe(F.col("_site")), "left")
     lines = F.split(text_col, "\n")

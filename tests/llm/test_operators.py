@@ -12,6 +12,7 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spanlink.llm import (decontamination, language_id, licenses, line_dedup, near_duplicates, quality_rules,
                           secrets, source_mix, token_counts, warc)
 from spanlink.operators.components import connected_components
@@ -100,6 +101,17 @@ def test_copies_do_not_make_their_own_lines_frequent(spark):
     assert sorted(r.text for r in got) == sorted(["a long\ntext"] * 20 + [f"own {i}" for i in range(20)])
 
 
+def test_boilerplate_of_large_sources(spark):
+    pick = random.Random(3)
+    prose = lambda n: " ".join(pick.choice("abcdefghijklmnop") * 3 + str(pick.randrange(1000)) for _ in range(n))
+    story = prose(400)
+    rows = [(i, f"{prose(30)}\nsubscribe now" if i < 20 else prose(30), "s") for i in range(500)]
+    rows += [(i, f"{story}\nseen {i}", "s") for i in range(500, 540)]  # near-duplicates
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert got == {i: text.removesuffix("\nsubscribe now") for i, text, _ in rows}
+
+
 def test_licences_by_ordered_sentences(spark):
     mit = "\n".join(licenses.SENTENCES[i][0] for i in ("mit-grant", "mit-condition", "as-is"))
     wrapped = re.sub(r"(.{40,60}) ", r"\1\n", mit)
