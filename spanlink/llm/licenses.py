@@ -66,9 +66,8 @@ RULES = [
 ]
 
 
-#: What parts sentences: white space after a stop, colon, semicolon, question or exclamation mark, and line ends or empty lines.
-LINE_ENDS = r"\s(?<=[.!?:;]\s)\s*|[\r\n]+"
-EMPTY_LINES = r"\s(?<=[.!?:;]\s)\s*|\n\s*\n"
+#: A line end, or a stop, colon, semicolon, question or exclamation mark before white space: a sentence may begin or end here.
+END = r"[\r\n]|[.!?:;](?=\s|$)"
 OTHER = r"[^\p{L}\p{N}]"
 
 
@@ -78,28 +77,37 @@ def plain(sentence: str) -> str:
 
 
 def _openings(known: list[str]) -> str:
-    """A pattern of how known plain sentences begin: with their first two words, or the first alone where a line ends behind it."""
+    """A pattern of the first two words of known plain sentences, or of the only one."""
     seconds: dict[str, set[str]] = {}
     for first, *others in map(str.split, known):
         seconds.setdefault(first, set()).update(others[:1] or [""])
-    return rf"(?iu)^{OTHER}*(?:" + "|".join(rf"{first}(?:{OTHER}*$|{OTHER}+(?:{'|'.join(sorted(then))}))" for first, then in sorted(seconds.items())) + ")"
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(first if "" in then else rf"{first}{OTHER}++(?:{'|'.join(sorted(then))})"
+                                             for first, then in sorted(seconds.items())) + ")"
+
+
+def _whole(known: list[str]) -> str:
+    """A pattern of known plain sentences between ends, which may also stand within them."""
+    return r"(?<![^\n])(?:" + "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True)) + r")(?![^\n])"
 
 
 def sentence_ids(text: Column, sentences: dict[str, list[str]] | None = None) -> Column:
     """The ids of the known sentences of a text, in order.
 
-    Lines may end sentences or only be wrapped, so both readings are tried, and
-    the one that finds more is taken.  Only sentences that begin like a known
-    one are brought into the plain form, and texts without any are read once.
+    Lines may end sentences or only be wrapped, and stops may belong to
+    abbreviations.  So a known sentence must begin and end where a sentence can,
+    and may run across such places.  Texts without the first words of any are
+    only searched for those.
     """
     known = {plain(s): name for name, forms in (sentences or SENTENCES).items() for s in forms}
-    table, openings = F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), _openings(list(known))
-    begun = lambda ends: F.filter(F.split(text, ends), lambda s: s.rlike(openings))
-    look = lambda found: F.filter(F.transform(found, lambda s: F.try_element_at(table, F.btrim(F.regexp_replace(F.lower(s), f"{OTHER}+", " ")))),
-                                  lambda i: i.isNotNull())
-    longer = lambda by_line, wrapped: F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
-    return let(begun(LINE_ENDS), lambda lines: F.when(F.size(lines) == 0, F.array().cast("array<string>")).otherwise(
-        let(look(lines), lambda by_line: let(look(begun(EMPTY_LINES)), lambda wrapped: longer(by_line, wrapped)))))
+    table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+
+    def look(low: Column) -> Column:
+        words = F.regexp_replace(F.regexp_replace(low, END, "\n"), r"[^\p{L}\p{N}\n]+", " ")
+        words = F.btrim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+        found = F.regexp_extract_all(words, F.lit(_whole(list(known))), F.lit(0))
+        return F.transform(found, lambda s: F.try_element_at(table, F.translate(s, "\n", " ")))
+
+    return let(F.lower(text), lambda low: F.when(low.rlike(_openings(list(known))), look(low)).otherwise(F.array().cast("array<string>")))
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", sentences: dict[str, list[str]] | None = None,

@@ -120,6 +120,14 @@ def test_licences_by_ordered_sentences(spark):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: [], 5: [], 6: ["CC-BY-NC-4.0"]}
 
 
+def test_every_known_licence_sentence_is_found(spark):
+    forms = [(name, form) for name, known in licenses.SENTENCES.items() for form in known]
+    rows = [(i, f"/* Some code\n * {form}\n */\nint x;") for i, (_, form) in enumerate(forms)]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(texts(spark, rows)).collect()}
+    assert [(i, got[i].sentences) for i in got if got[i].sentences != [forms[i][0]]] == []
+    assert {got[i].licenses[0] for i, (name, _) in enumerate(forms) if name == "mpl2-notice"} == {"MPL-2.0"}
+
+
 def measured(text):
     words, windows, seen, repeated = WORD.findall(text or ""), {}, set(), 0
     for i in range(len(words) - 2):
