@@ -13,7 +13,19 @@ from pyspark.sql import functions as F
 
 from spanlink.llm.words import let
 
-#: Known sentences of licence notices and texts by id.
+
+def _gnu(license: str, version: str, date: str) -> list[str]:
+    """The title of a GNU licence, and what file headers say behind "This program is free software"."""
+    terms, fsf = "you can redistribute it and/or modify it under the terms", "as published by the Free Software Foundation"
+    return [f"GNU {license} Version {version}, {date}",
+            *(f"{terms} of the GNU {license} {fsf}, {which}" for which in (
+                f"either version {version} of the License, or (at your option) any later version.",
+                f"either version {version} of the License, or any later version.", f"either version {version} of the License.",
+                f"version {version} of the License.", f"version {version}.", f"version {version} only.")),
+            f"{terms} of the GNU {license} version {version} {fsf}.", f"{terms} and conditions of the GNU {license}, version {version}, {fsf}."]
+
+
+#: Known sentences of licence notices and texts by id; "*" stands for a name of 1 to 12 words, not among the first two.
 SENTENCES = {
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.",
                    "Distributed under the MIT License.", "SPDX-License-Identifier: MIT"],
@@ -25,20 +37,35 @@ SENTENCES = {
     "as-is": ["THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES "
               "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
-                  "that the above copyright notice and this permission notice appear in all copies."],
+                  "that the above copyright notice and this permission notice appear in all copies.",
+                  "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+                  "that the above copyright notice and this permission notice appear in all copies.", "SPDX-License-Identifier: ISC"],
     "apache-notice": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0.",
                       "Licensed under the Apache License, Version 2.0 (the \"License\");", "SPDX-License-Identifier: Apache-2.0"],
     "apache-compliance": ["you may not use this file except in compliance with the License."],
     "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.",
-                    "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "gpl2-notice": ["Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
-    "lgpl3-notice": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only"],
-    "agpl3-notice": ["Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only"],
+                    "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later",
+                    "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+                    *_gnu("General Public License", "3", "29 June 2007")],
+    "gpl2-notice": ["Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only",
+                    "SPDX-License-Identifier: GPL-2.0-or-later", *_gnu("General Public License", "2", "June 1991")],
+    "lgpl3-notice": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only",
+                     "SPDX-License-Identifier: LGPL-3.0-or-later", *_gnu("Lesser General Public License", "3", "29 June 2007")],
+    "lgpl21-notice": ["Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only",
+                      "SPDX-License-Identifier: LGPL-2.1-or-later", *_gnu("Lesser General Public License", "2.1", "February 1999")],
+    "lgpl2-notice": ["SPDX-License-Identifier: LGPL-2.0-only", "SPDX-License-Identifier: LGPL-2.0-or-later",
+                     *_gnu("Library General Public License", "2", "June 1991"), *_gnu("Lesser General Public License", "2", "June 1991")],
+    "agpl3-notice": ["Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+                     "SPDX-License-Identifier: AGPL-3.0-or-later", *_gnu("Affero General Public License", "3", "19 November 2007")],
     "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
                   "conditions are met:"],
-    "bsd-endorsement": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-                        "derived from this software without specific prior written permission."],
+    "bsd-endorsement": [f"{who} be used to endorse or promote products derived from this software without specific prior written permission."
+                        for who in ("Neither the name of * nor the names of * may", "Neither the names of * nor the names of * may",
+                                    "Neither the name of * may", "The name of * may not", "The names of * may not")],
+    "bsd3-notice": ["Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
+    "bsd2-notice": ["Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"],
+    "unlicense-notice": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
     "cc0-notice": ["Dedicated to the public domain under CC0 1.0.", "Licensed under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
     "cc-by-notice": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -46,9 +73,11 @@ SENTENCES = {
     "cc-by-nd-notice": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
 }
 #: Licences with the sentences that must follow each other, first the longer rules; a licence may have several.
+#: One with "!" must not follow, up to where the sentence before it comes again.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition", "as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorsement"]),
+    ("BSD-2-Clause", ["bsd-grant", "!bsd-endorsement"]),
     ("Apache-2.0", ["apache-notice", "apache-compliance"]),
     ("MIT", ["mit-notice"]),
     ("ISC", ["isc-grant"]),
@@ -56,8 +85,13 @@ RULES = [
     ("GPL-3.0", ["gpl3-notice"]),
     ("GPL-2.0", ["gpl2-notice"]),
     ("LGPL-3.0", ["lgpl3-notice"]),
+    ("LGPL-2.1", ["lgpl21-notice"]),
+    ("LGPL-2.0", ["lgpl2-notice"]),
     ("AGPL-3.0", ["agpl3-notice"]),
     ("MPL-2.0", ["mpl2-notice"]),
+    ("BSD-3-Clause", ["bsd3-notice"]),
+    ("BSD-2-Clause", ["bsd2-notice"]),
+    ("Unlicense", ["unlicense-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
@@ -72,8 +106,8 @@ OTHER = r"[^\p{L}\p{N}]"
 
 
 def plain(sentence: str) -> str:
-    """The plain form of one known sentence: lower case, with a single space for everything but letters and digits."""
-    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
+    """The plain form of one known sentence: lower case, with a single space for everything but letters, digits and "*"."""
+    return " ".join("".join(c if c.isalnum() or c == "*" else " " for c in sentence.lower()).split())
 
 
 def _openings(known: list[str]) -> str:
@@ -87,7 +121,8 @@ def _openings(known: list[str]) -> str:
 
 def _whole(known: list[str]) -> str:
     """A pattern of known plain sentences between ends, which may also stand within them."""
-    return r"(?<![^\n])(?:" + "|".join(s.replace(" ", r"[ \n]") for s in sorted(known, key=len, reverse=True)) + r")(?![^\n])"
+    name = r"[^ \n]+(?:[ \n][^ \n]+){0,11}?"
+    return r"(?<![^\n])(?:" + "|".join(s.replace(" ", r"[ \n]").replace("*", name) for s in sorted(known, key=len, reverse=True)) + r")(?![^\n])"
 
 
 def sentence_ids(text: Column, sentences: dict[str, list[str]] | None = None) -> Column:
@@ -100,16 +135,28 @@ def sentence_ids(text: Column, sentences: dict[str, list[str]] | None = None) ->
     """
     known = {plain(s): name for name, forms in (sentences or SENTENCES).items() for s in forms}
     table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    named = [(_whole([s]), name) for s, name in known.items() if "*" in s]
+    name_of = lambda s: F.coalesce(F.try_element_at(table, s), *(F.when(s.rlike(f"^{form}$"), name) for form, name in named))
 
     def look(low: Column) -> Column:
         words = F.regexp_replace(F.regexp_replace(low, END, "\n"), r"[^\p{L}\p{N}\n]+", " ")
         words = F.btrim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
         found = F.regexp_extract_all(words, F.lit(_whole(list(known))), F.lit(0))
-        return F.transform(found, lambda s: F.try_element_at(table, F.translate(s, "\n", " ")))
+        return F.transform(found, lambda s: name_of(F.translate(s, "\n", " ")))
 
     return let(F.lower(text), lambda low: F.when(low.rlike(_openings(list(known))), look(low)).otherwise(F.array().cast("array<string>")))
 
 
+def _follow(sequence: Column, needed: list[str]) -> Column:
+    """Whether the sentences of a rule follow each other in a sequence like ``<a><b>``."""
+    wanted = [f"<{i}>" for i in needed if i[0] != "!"]
+    found = sequence.like("%" + "%".join(wanted) + "%")
+    if needed[-1][0] == "!":
+        parts = F.split(sequence, wanted[-1])
+        found &= F.exists(F.slice(parts, 2, F.size(parts)), lambda part: ~part.contains(f"<{needed[-1][1:]}>"))
+    return found
+
+
 def find_licenses(docs: DataFrame, text_col: str = "text", sentences: dict[str, list[str]] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None, name: str = "licenses") -> DataFrame:
     """Add a struct ``name``: ``sentences``, the ids found in order, and ``licenses``, those whose rules match.
@@ -120,5 +167,5 @@ def find_licenses(docs: DataFrame, text_col: str = "text", sentences: dict[str,
     """
     found = docs.withColumn(name, sentence_ids(F.coalesce(F.col(text_col), F.lit("")), sentences))
     sequence = F.concat(F.lit("<"), F.array_join(name, "><"), F.lit(">"))
-    matched = [F.when(sequence.like("%" + "%".join(f"<{i}>" for i in needed) + "%"), F.lit(license)) for license, needed in rules or RULES]
+    matched = [F.when(_follow(sequence, needed), F.lit(license)) for license, needed in rules or RULES]
     return found.withColumn(name, F.struct(F.col(name).alias("sentences"), F.array_distinct(F.array_compact(F.array(*matched))).alias("licenses")))

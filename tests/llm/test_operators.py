@@ -121,13 +121,28 @@ def test_licences_by_ordered_sentences(spark):
 
 
 def test_every_known_licence_sentence_is_found(spark):
-    forms = [(name, form) for name, known in licenses.SENTENCES.items() for form in known]
+    forms = [(name, form.replace("*", "Some Company, Inc.")) for name, known in licenses.SENTENCES.items() for form in known]
     rows = [(i, f"/* Some code\n * {form}\n */\nint x;") for i, (_, form) in enumerate(forms)]
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(texts(spark, rows)).collect()}
     assert [(i, got[i].sentences) for i in got if got[i].sentences != [forms[i][0]]] == []
     assert {got[i].licenses[0] for i, (name, _) in enumerate(forms) if name == "mpl2-notice"} == {"MPL-2.0"}
 
 
+def test_licences_of_common_headers(spark):
+    header = ("# Some program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# It comes without warranty.")
+    grant = licenses.SENTENCES["bsd-grant"][0]
+    clause = ("3. Neither the name of Some Company nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+              "   this software without specific prior written permission.")
+    cases = [(header.format("General Public License", 3), ["GPL-3.0"]), (header.format("General Public License", 2), ["GPL-2.0"]),
+             (header.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]), (header.format("Affero General Public License", 3), ["AGPL-3.0"]),
+             ("        GNU GENERAL PUBLIC LICENSE\n          Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]), (f"Copyright (c) X\n\n{grant}", ["BSD-2-Clause"]),
+             (f"{grant}\n{clause}", ["BSD-3-Clause"]), (f"{grant}\n{clause}\n{grant}", ["BSD-3-Clause", "BSD-2-Clause"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"])]
+    got = {r.doc_id: r.licenses.licenses for r in licenses.find_licenses(texts(spark, [(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
 def measured(text):
     words, windows, seen, repeated = WORD.findall(text or ""), {}, set(), 0
     for i in range(len(words) - 2):
