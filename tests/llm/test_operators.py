@@ -128,6 +128,13 @@ def test_every_known_licence_sentence_is_found(spark):
     assert {got[i].licenses[0] for i, (name, _) in enumerate(forms) if name == "mpl2-notice"} == {"MPL-2.0"}
 
 
+def test_licences_on_own_lines_beside_wrapped_ones(spark):
+    bsd = re.sub(r"(.{40,60}) ", r"\1\n", "\n".join(licenses.SENTENCES[i][0] for i in ("bsd-grant", "bsd-endorsement")).replace("*", "X"))
+    rows = [(1, f"Licensed under CC BY 4.0\nby its authors\n\n{bsd}")]
+    found = licenses.find_licenses(texts(spark, rows)).first().licenses
+    assert found.sentences == ["cc-by-notice", "bsd-grant", "bsd-endorsement"] and found.licenses == ["BSD-3-Clause", "CC-BY-4.0"]
+
+
 def test_licences_of_common_headers(spark):
     header = ("# Some program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
               "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# It comes without warranty.")
