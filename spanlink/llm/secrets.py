@@ -12,11 +12,10 @@ that encodes it.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Callable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,9 +34,17 @@ MIN_VALUE_CHARS = 6
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}"
                       r"|\\u\{[0-9A-Fa-f]{1,6}\}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Most bytes that one compressed layer may unfold to; a longer one is scanned this far and flagged.
-MAX_UNFOLDED_BYTES = 64 * 1024 * 1024
+#: A base64 string, with the lines of nothing else that follow it.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}[ \t]*(?:\r?\n|\Z)))*={0,2}")
+_SYMBOLS = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Base64 symbols that also join words, once "-" and "_" are written as "+" and "/".
+_JOINT = re.compile(r"[+/]")
+#: ASCII characters of two bytes each, and the least readable bytes that can hold a secret.
+_WIDE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){4,}")
+_READABLE = re.compile(r"[\t\n\r\x20-\x7e]{12}")
+#: Compressed layers are unfolded and scanned in pieces of so many bytes, which overlap.
+PIECE_BYTES = 16 * 1024 * 1024
+OVERLAP_BYTES = 1024 * 1024
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())])
 RESULT = pa.struct([("spans", pa.list_(SPAN)), ("layers", pa.int32()), ("cut", pa.bool_())])
@@ -57,8 +64,8 @@ class _Everywhere:
 class Layer:
     """A decoded text; character ``i`` comes from ``starts[i]:ends[i]`` of the original."""
 
-    def __init__(self, text: str, starts: Sequence[int], ends: Sequence[int], depth: int):
-        self.text, self.starts, self.ends, self.depth = text, starts, ends, depth
+    def __init__(self, text: str, starts: Sequence[int], ends: Sequence[int], depth: int, cut: bool = False):
+        self.text, self.starts, self.ends, self.depth, self.cut = text, starts, ends, depth, cut
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return self.starts[start], self.ends[end - 1]
@@ -124,70 +131,128 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
 
 
-def _unfold(data: bytes) -> tuple[bytes, bool]:
-    """Decompress gzip or zlib data, nested ones too; true if it was longer than the limit."""
-    cut, seen = False, set()
-    while _is_compressed(data) and data not in seen:
-        seen.add(data)
-        stream = zlib.decompressobj(wbits=47)
-        try:
-            unfolded = stream.decompress(data, MAX_UNFOLDED_BYTES)
-        except zlib.error:
+def _inflate(chunks: Iterator[bytes | None]) -> Iterator[bytes | None]:
+    """The data of gzip or zlib streams that follow each other, in chunks; None at the end if one is broken or unfinished."""
+    stream = zlib.decompressobj(wbits=47)
+    for chunk in chunks:
+        if chunk is None:
             break
-        cut |= bool(stream.unconsumed_tail)
-        data = unfolded
-    return data, cut
+        more = True
+        while chunk or more:
+            try:
+                out = stream.decompress(chunk, OVERLAP_BYTES)
+            except zlib.error:
+                yield None
+                return
+            if out:
+                yield out
+            chunk, more = stream.unconsumed_tail, len(out) == OVERLAP_BYTES
+            if stream.eof:
+                chunk, more = stream.unused_data, False
+                if not _is_compressed(chunk):
+                    return
+                stream = zlib.decompressobj(wbits=47)
+    yield None
+
+
+def _unfold(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Decompress gzip or zlib data, nested ones too, in overlapping pieces; true with the last if the data is broken or unfinished."""
+    head, chunks, seen = data, iter(()), set()
+    while _is_compressed(head) and head not in seen:
+        seen.add(head)
+        inner = _inflate(chain([head], chunks))
+        if (first := next(inner, None)) is None:
+            break
+        head, chunks = first, inner
+    if head is data:
+        return
+    piece = bytearray(head)
+    for chunk in chunks:
+        if chunk is None:
+            yield bytes(piece), True
+            return
+        if len(piece) >= PIECE_BYTES:
+            yield bytes(piece), False
+            del piece[:-OVERLAP_BYTES]
+        piece += chunk
+    yield bytes(piece), False
+
+
+def _is_clean(text: str) -> bool:
+    return text.isprintable() or all(c.isprintable() or c.isspace() for c in text)
 
 
-def _as_text(data: bytes) -> str | None:
-    """The bytes as text, or None if they are no readable text."""
+def _as_text(data: bytes) -> tuple[str, Sequence[int]] | None:
+    """The bytes as text, with the number of bytes up to the end of each character; None if nothing in them is readable.
+
+    What is no UTF-8 is read byte by byte, and ASCII characters of two bytes as one.
+    """
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
-
-
-def _from_base64(layer: Layer) -> tuple[list[Layer], bool]:
-    """A new layer for every base64 string that holds text or compressed text."""
-    out, any_cut = [], False
+        text = None
+    if text and "\0" not in text:
+        if not (_READABLE.search(text) or _is_clean(text)):
+            return None
+        return text, range(1, len(data) + 1) if text.isascii() else list(accumulate(len(c.encode()) for c in text))
+    chars, ends, done = [], [], 0
+    for m in _WIDE.finditer(data):
+        chars += data[done:m.start()].decode("latin-1"), m[0][::2].decode("latin-1")
+        ends += [*range(done + 1, m.start() + 1), *range(m.start() + 2, m.end() + 1, 2)]
+        done = m.end()
+    text = "".join([*chars, data[done:].decode("latin-1")])
+    return (text, [*ends, *range(done + 1, len(data) + 1)]) if _READABLE.search(text) else None
+
+
+def _decode(symbols: str) -> bytes:
+    """The bytes of base64 symbols of either alphabet; a last symbol that is too few for a byte is left out."""
+    symbols = symbols[:len(symbols) - (len(symbols) % 4 == 1)]
+    return base64.b64decode(symbols + "=" * (-len(symbols) % 4))
+
+
+def _from_base64(layer: Layer) -> Iterator[Layer]:
+    """New layers for every base64 string that holds text or compressed text.
+
+    Other text may be joined to its front.  Wherever the string begins behind
+    that, it is read right at one of four offsets.
+    """
     for m in _BASE64.finditer(layer.text):
-        symbols = m[0].rstrip("=")
-        if len(symbols) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(symbols + "=" * (-len(symbols) % 4), altchars=b"-_" if set(symbols) & {"-", "_"} else None)
-        except binascii.Error:
-            continue
-        unfolded, cut = _unfold(data) if _is_compressed(data) else (data, False)
-        if cut:
-            unfolded = unfolded.decode(errors="ignore").encode()
-        if not (text := _as_text(unfolded)):
-            continue
-        any_cut |= cut
-        if unfolded is data:  # byte k comes from the symbols that hold bits 8k to 8k+8
-            ends = list(accumulate(len(c.encode()) for c in text))
-            at = m.start()
-            out.append(Layer(text, [layer.starts[at + 8 * k // 6] for k in [0, *ends[:-1]]],
-                             [layer.ends[at + (8 * k + 5) // 6 - 1] for k in ends], layer.depth + 1))
-        else:
-            start, end = layer.origin(*m.span())
-            out.append(Layer(text, _Everywhere(start), _Everywhere(end), layer.depth + 1))
-    return out, any_cut
+        lines = [range(*line.span()) for line in _SYMBOLS.finditer(layer.text, *m.span())]
+        places = lines[0] if len(lines) == 1 else [*chain(*lines)]
+        symbols = "".join(layer.text[line.start:line.stop] for line in lines).replace("-", "+").replace("_", "/")
+        joints = (place.end() for place in _JOINT.finditer(symbols))
+        for begin in sorted({*accumulate(map(len, lines[:-1]), initial=0), *joints}):
+            if _is_compressed(_decode(symbols[begin:begin + 4])):
+                start, end = layer.starts[places[begin]], layer.ends[m.end() - 1]
+                for piece, cut in _unfold(_decode(symbols[begin:])):
+                    if read := _as_text(piece):
+                        yield Layer(read[0], _Everywhere(start), _Everywhere(end), layer.depth + 1, cut)
+        for offset in range(4):
+            data = _decode(symbols[offset:])
+            if not (read := _as_text(data)):
+                continue
+            text, ends = read  # byte k comes from the symbols that hold bits 8k to 8k+8
+            yield Layer(text, [layer.starts[places[offset + 8 * k // 6]] for k in chain([0], ends[:-1])],
+                        [layer.ends[places[offset + (8 * k + 5) // 6 - 1]] for k in ends], layer.depth + 1)
+            if _is_clean(text):
+                break
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int, int]], int, bool]:
-    """All secrets of one text as ``(kind, start, end, depth)``, the number of decoded layers, and whether one was cut.
+    """All secrets of one text as ``(kind, start, end, depth)``, the number of decoded layers, and whether one was broken off.
 
     Depth 0 is the text itself.  A place found at several depths counts once, at the least.
     """
     text = text or ""
     found: dict[tuple[str, int, int], int] = {}
-    work, seen, cut = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)], set(), False
+    work, seen, cut = [iter([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])], set(), False
     layers = -1
     while work:
-        layer = work.pop()
-        key = (layer.text, layer.starts[0], layer.ends[len(layer.text) - 1]) if layer.text else None
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        cut |= layer.cut
+        key = (hash(layer.text), layer.starts[0], layer.ends[len(layer.text) - 1]) if layer.text else None
         if key is None or key in seen:  # nothing to scan, or a layer that unfolds to itself
             layers += layer.depth == 0
             continue
@@ -196,13 +261,12 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int, int]], int
         for kind, start, end in scan(layer.text):
             place = (kind, *layer.origin(start, end))
             found[place] = min(layer.depth, found.get(place, layer.depth))
+        inside = [_from_base64(layer)]
         if "%" in layer.text:
-            work += _unescape(layer, _PERCENT, _percent)
+            inside.append(_unescape(layer, _PERCENT, _percent))
         if "\\" in layer.text:
-            work += _unescape(layer, _UNICODE, _unicode)
-        decoded, was_cut = _from_base64(layer)
-        work += decoded
-        cut |= was_cut
+            inside.append(_unescape(layer, _UNICODE, _unicode))
+        work.append(chain(*inside))
     spans = sorted(((*place, depth) for place, depth in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return spans, layers, cut
 
@@ -211,8 +275,8 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets")
     """Add a column ``name`` with the secrets of every text; an input column of that name is replaced.
 
     The column is a struct: ``spans`` (kind, start, end in code points with the
-    end exclusive, depth of the layer), ``layers`` (decoded layers) and ``cut``
-    (true if a compressed layer was longer than ``MAX_UNFOLDED_BYTES``).  Null
+    end exclusive, depth of the layer), ``layers`` (decoded layers, large
+    ones by piece) and ``cut`` (true if a compressed layer was broken or unfinished).  Null
     and empty texts have no spans.  Rows are independent of each other, so no
     data is shuffled and repeated rows give repeated results.
     """

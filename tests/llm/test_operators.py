@@ -40,6 +40,25 @@ def test_secrets_under_layers_of_encoding():
     assert secrets.find_secrets(None) == ([], 0, False)
 
 
+def test_secrets_in_common_forms_of_base64():
+    plain = 'x' * 50 + ' token = "abcdef1234567890abcdef"'  # made up, as are all secrets here
+    noise = "".join(random.Random(1).choices("abcdefghijklmnop \n", k=3000))
+    one = lambda data: base64.b64encode(data).decode()
+    forms = {"wrapped": base64.encodebytes(plain.encode()).decode(), "wrapped gzip": base64.encodebytes(gzip.compress((noise + plain).encode())).decode(),
+             "in a path": "https://x.org/download/" + one(plain.encode()), "behind a name": "auth_" + one(plain.encode()),
+             "gzip in a path": "https://x.org/download/" + one(gzip.compress(plain.encode())), "gzip behind a dash": "file-" + one(gzip.compress(plain.encode())), "two bytes": one(plain.encode("utf-16")),
+             "odd bytes": one(b"\x00\x1b\xff" + plain.encode() + b"\xfe"), "mark": one(("\ufeff" + plain).encode())}
+    for form, hidden in forms.items():
+        text = f"before\n{hidden}\nafter it"
+        spans, _, cut = secrets.find_secrets(text)
+        assigned = [(start, end) for kind, start, end, depth in spans if kind == "assign" and depth]
+        assert len(assigned) == 1 and not cut, (form, spans, cut)
+        if "gzip" not in form:
+            assert assigned[0][1] - assigned[0][0] >= 4 * len('token = "abcdef1234567890abcdef') // 3, form
+    half = gzip.compress((noise + plain).encode())[:900]
+    assert secrets.find_secrets(one(half))[2]
+
+
 def test_secrets_of_odd_rows(spark):
     assert all(r.secrets.spans == [] for r in secrets.scan_secrets(texts(spark, ODD)).collect())
 
