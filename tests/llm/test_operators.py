@@ -59,6 +59,11 @@ def test_secrets_in_common_forms_of_base64():
     assert secrets.find_secrets(one(half))[2]
 
 
+def test_secrets_behind_large_compressed_layers():
+    data = gzip.compress(b"\n" * (70 * 1024 * 1024) + b"token = abcdef123", 1)  # made up
+    assert [s[0] for s in secrets.find_secrets(base64.b64encode(data).decode())[0]] == ["assign"]
+
+
 def test_secrets_of_odd_rows(spark):
     assert all(r.secrets.spans == [] for r in secrets.scan_secrets(texts(spark, ODD)).collect())
 
