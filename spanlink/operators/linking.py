@@ -21,16 +21,17 @@ step emits all pairs of a field.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlink.operators.spans import slice_spans
-from spanlink.session import broadcast_if_small, is_small
+from spanlink.session import broadcast_if_small, is_small, share
 
 KEY = ["identifier", "field", "start_pos", "end_pos"]
 
@@ -189,10 +190,10 @@ class WordVectors:
         self.matrix = _matrix(table["vector"].combine_chunks())
 
     @classmethod
-    def send(cls, word_vectors: DataFrame) -> Broadcast | None:
-        """The vectors as a broadcast variable, or None if they are too large for one."""
+    def send(cls, word_vectors: DataFrame) -> Callable[[], WordVectors] | None:
+        """Shares the vectors with all tasks, or returns None if they are too large for that."""
         known = word_vectors.where(F.col("vector").isNotNull()).select("word", "vector")
-        return known.sparkSession.sparkContext.broadcast(cls(known.toArrow())) if is_small(known) else None
+        return share(known.sparkSession, cls(known.toArrow())) if is_small(known) else None
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -209,7 +210,7 @@ def _begins(lists: pa.ListArray) -> np.ndarray:
     return np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64))]
 
 
-def context_items(context: DataFrame, word_vectors: DataFrame, sent: Broadcast | None = None) -> DataFrame:
+def context_items(context: DataFrame, word_vectors: DataFrame, sent: Callable[[], WordVectors] | None = None) -> DataFrame:
     """Context words per mention key as ``its``: (word, distance, side), lower-cased and sorted, one per occurrence.
 
     ``side`` is 0 for left and 1 for right; ``distance`` counts tokens from
@@ -226,16 +227,16 @@ def context_items(context: DataFrame, word_vectors: DataFrame, sent: Broadcast |
             .groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("word", "distance", "side", "vector"))).alias("its")))
 
 
-def _item_vectors(its: pa.ListArray, sent: Broadcast | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _item_vectors(its: pa.ListArray, sent: Callable[[], WordVectors] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A matrix, the rows in it of all items with a vector, and where each mention's begin among those."""
     begins, items = _begins(its), its.flatten()
     if sent is None:
         return _matrix(items.field("vector")), np.arange(len(items)), begins
-    rows = pc.fill_null(pc.index_in(items.field("word"), value_set=sent.value.words), -1).to_numpy(zero_copy_only=False)
-    return sent.value.matrix, rows[rows >= 0], np.r_[0, np.cumsum(rows >= 0)][begins]
+    rows = pc.fill_null(pc.index_in(items.field("word"), value_set=sent().words), -1).to_numpy(zero_copy_only=False)
+    return sent().matrix, rows[rows >= 0], np.r_[0, np.cumsum(rows >= 0)][begins]
 
 
-def context_vectors(items: DataFrame, sent: Broadcast | None = None) -> DataFrame:
+def context_vectors(items: DataFrame, sent: Callable[[], WordVectors] | None = None) -> DataFrame:
     """Per mention key, the element-wise sum ``ctx`` of its context word vectors."""
     @F.arrow_udf("array<double>")
     def summed(its: pa.Array) -> pa.Array:
@@ -253,7 +254,7 @@ def _dots(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def prune_candidates(candidates: DataFrame, items: DataFrame, entity_vectors: DataFrame, keep_prior: int = KEEP_BY_PRIOR,
-                     keep_context: int = KEEP_BY_CONTEXT, sent: Broadcast | None = None) -> DataFrame:
+                     keep_context: int = KEEP_BY_CONTEXT, sent: Callable[[], WordVectors] | None = None) -> DataFrame:
     """At most ``keep_prior + keep_context`` candidates per mention.
 
     Ranks 1 to ``keep_prior`` are kept by prior; from the rest the
@@ -272,7 +273,7 @@ def prune_candidates(candidates: DataFrame, items: DataFrame, entity_vectors: Da
 
 
 def score_local_context(pruned: DataFrame, items: DataFrame, entity_vectors: DataFrame,
-                        top_n: int = TOP_CONTEXT_WORDS, sent: Broadcast | None = None) -> DataFrame:
+                        top_n: int = TOP_CONTEXT_WORDS, sent: Callable[[], WordVectors] | None = None) -> DataFrame:
     """Local context score of each pruned candidate.
 
     Relevance of a context item is its best dot product with any candidate;

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,3 +96,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send ``value`` to every executor; the function returned gives it back inside tasks.
+
+    Objects of this package travel with their code, so workers need no copy of
+    the package.  Each Python worker unpacks the value once and keeps it for
+    later tasks, with whatever the object remembers by then.  The caller
+    answers for its size.
+    """
+    sent = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def shared() -> Any:
+        held = sent.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("packed"))
+        return held["value"]
+
+    return shared
