@@ -11,13 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlink.llm import (decontamination, language_id, licenses, line_dedup, near_duplicates, quality_rules, secrets,
-                          source_mix, token_counts, warc)
+from spanlink.llm import (bpe_stream, decontamination, language_id, lexical_search, licenses, line_dedup, near_duplicates, quality_rules,
+                          secrets, source_mix, token_alignment, token_counts, warc)
 from spanlink.session import run_dir, table, write_table
 
 #: Texts with more tokens than this don't fit into one training sequence.
 CONTEXT_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+
+
+def _in_tokenizer_dir(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Bytes and tokens of each document; the tokenizer file is by default the one in the folder TOKENIZER_DIR."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(docs, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    counted = token_counts.count_tokens(docs, tokenizer_path or _in_tokenizer_dir(TOKENIZER_FILE))
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
@@ -109,3 +115,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = F.col("contamination")
     return found.select("doc_id", c["n_words"].alias("n_words"), c["n_hit"].alias("n_hit"), F.size(c["items"]).cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(c["items"], ","), 256).alias("items_sha256"), (c["n_hit"] > 0).alias("contaminated"), c["spans"].alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
+    """How two tokenizers cut each document, and how common its pairs of overlapping tokens are; groups as a digest."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = token_alignment.align_tokenizers(table(spark, tables_dir, "documents"), a_path or _in_tokenizer_dir(BYTE_TOKENIZER_FILE),
+                                               b_path or _in_tokenizer_dir(PIECE_TOKENIZER_FILE), groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by their words."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document as tokens and decoded again, as digests."""
+    path = tokenizer_path or _in_tokenizer_dir(BYTE_TOKENIZER_FILE)
+    encoded = bpe_stream.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    return (bpe_stream.decode_tokens(encoded, path)
+            .select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), F.sha2(bpe_stream.packed_tokens("tokens"), 256).alias("ids_sha256"),
+                    F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")))
