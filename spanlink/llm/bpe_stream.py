@@ -227,7 +227,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", n
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int64)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
 
-    return docs.withColumn(name, encoded(F.col(text_col)))
+    # Called nondeterministic, it isn't run again for every use of the new column.
+    return docs.withColumn(name, encoded.asNondeterministic()(F.col(text_col)))
 
 
 def _token_lists(tokens: pa.ListArray) -> Iterator[np.ndarray]:
