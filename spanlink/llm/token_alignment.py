@@ -14,8 +14,10 @@ back to the blocks and are added up for each document.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from heapq import merge
 from itertools import groupby
@@ -40,13 +42,16 @@ BLOCK_LINKS = 2_000_000
 DEALS = 16
 #: Runs that are merged, and blocks that get their counts back, in one task.
 FAN_IN = 64
+#: A link is one number: A's token, B's token and the document's place in its block, with so many bits for the last two.
+TOKEN_BITS, DOC_BITS = 22, 20
 #: Stretches of up to 64 characters whose alignment each Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 _DOCS = "block bigint, doc int, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 _RUNS = "deal int, pairs binary, records binary"
 _COLUMNS = {"block": pa.int64(), "doc": pa.int32(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
             "groups": pa.string(), "deal": pa.int32(), "pairs": pa.binary(), "records": pa.binary()}
 _NO_TOKENS = ("", b"", 0, 0, 0)
+_NONE = ((),) * 5
 
 
 class Aligner:
@@ -79,26 +84,31 @@ class Aligner:
         self.remembered = {}
 
     def _align(self, stretch: str, a: list[int], b: list[int]) -> tuple:
-        """``groups, links, n_a, n_b, n_groups`` of a space and ``stretch``; links are packed numbers, A's token in the upper half."""
+        """``groups, links, n_a, n_b, n_groups`` of a space and ``stretch``; links are packed numbers with room for the document."""
         a_parts, b_parts, raw = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b], b" " + stretch.encode()
         if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
             return _NO_TOKENS
-        i, j, a_end, b_end = 0, 0, len(a_parts[0]), len(b_parts[0])
-        groups, links, begin = [], [a[0] << 32 | b[0]], (0, 0)
+        i, j, a_end, b_end, end = 0, 0, len(a_parts[0]), len(b_parts[0]), len(raw)
+        groups, links, a_begin, b_begin = [], [a[0] << TOKEN_BITS + DOC_BITS | b[0] << DOC_BITS], 0, 0
         while True:
             if a_end == b_end:
-                groups.append(",".join(map(str, a[begin[0]:i + 1])) + "|" + ",".join(map(str, b[begin[1]:j + 1])))
-                if a_end == len(raw):
-                    return ";".join(groups), np.array(links, dtype="<u8").tobytes(), len(a), len(b), len(groups)
-                begin = i + 1, j + 1
-            behind = a_end - b_end
-            if behind <= 0:
+                i, j = i + 1, j + 1
+                if i - a_begin == j - b_begin == 1:
+                    groups.append(f"{a[a_begin]}|{b[b_begin]}")
+                else:
+                    groups.append(",".join(map(str, a[a_begin:i])) + "|" + ",".join(map(str, b[b_begin:j])))
+                if a_end == end:
+                    return ";".join(groups), array("Q", links).tobytes(), len(a), len(b), len(groups)
+                a_begin, b_begin = i, j
+                a_end += len(a_parts[i])
+                b_end += len(b_parts[j])
+            elif a_end < b_end:
                 i += 1
                 a_end += len(a_parts[i])
-            if behind >= 0:
+            else:
                 j += 1
                 b_end += len(b_parts[j])
-            links.append(a[i] << 32 | b[j])
+            links.append(a[i] << TOKEN_BITS + DOC_BITS | b[j] << DOC_BITS)
 
     def align(self, texts: list[str | None]) -> Iterator[tuple]:
         """``groups, links, n_a, n_b, n_groups`` of each whole text."""
@@ -108,20 +118,17 @@ class Aligner:
         for text in texts:
             first, others = stretches(" " + text) if text else ("", [])
             cut.append([first[1:], *others] if first else others)
-        new = list({s for own in cut for s in own if s not in self.remembered})
+        known = self.remembered
+        new = list(set().union(*cut).difference(known))
         a = self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)
         b = self.b.encode(new, num_threads=1)
-        fresh = {s: self._align(s, x.ids, y if s else self.space) for s, x, y in zip(new, a, b, strict=True)}
-        known = self.remembered.get
+        known.update((s, self._align(s, x.ids, y if s else self.space)) for s, x, y in zip(new, a, b, strict=True))
         for own in cut:
-            found = [known(s) or fresh[s] for s in own]
-            if not found or _NO_TOKENS in found:
-                yield _NO_TOKENS
-            else:
-                groups, links, n_a, n_b, n_groups = zip(*found, strict=True)
-                yield ";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)
-        if len(self.remembered) < REMEMBERED:
-            self.remembered |= {s: v for s, v in fresh.items() if len(s) <= 64}
+            groups, links, n_a, n_b, n_groups = zip(*map(known.__getitem__, own), strict=True) if own else _NONE
+            yield (";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)) if own and 0 not in n_a else _NO_TOKENS
+        for s in new:
+            if len(s) > 64 or len(known) > REMEMBERED:
+                del known[s]
 
 
 def pack(*rows: np.ndarray) -> bytes:
@@ -139,16 +146,22 @@ def block_runs(links: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
     ``pairs`` has each distinct pair and how many documents link it, in order; ``records`` has those documents, and how
     often each links the pair, in the same order.
     """
-    codes = np.frombuffer(b"".join(links), dtype="<u8")
-    docs = np.repeat(np.arange(len(links)), [len(own) // 8 for own in links])
-    pairs, place = np.unique(codes, return_inverse=True)
-    records, times = np.unique(place * len(links) + docs, return_counts=True)
-    place, docs = np.divmod(records, max(len(links), 1))
-    deals = (pairs >> 32) % DEALS
+    rows = np.repeat(np.arange(len(links), dtype="<u8"), [len(own) // 8 for own in links])
+    rows |= np.frombuffer(b"".join(links), dtype="<u8")
+    rows.sort()
+    records, times = _runs_of(rows)
+    pairs, held_by = _runs_of(records >> DOC_BITS)
+    deals, docs = (pairs >> TOKEN_BITS) % DEALS, (records & (1 << DOC_BITS) - 1).astype("<u4")
     for deal in np.unique(deals).tolist():
         own = deals == deal
-        held = own[place]
-        yield deal, pack(pairs[own], np.bincount(place, minlength=len(pairs))[own].astype("<u8")), pack(docs[held].astype("<u4"), times[held].astype("<u4"))
+        held = np.repeat(own, held_by)
+        yield deal, pack(pairs[own], held_by[own].astype("<u8")), pack(docs[held], times[held].astype("<u4"))
+
+
+def _runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and how often each occurs."""
+    begins = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+    return values[begins], np.diff(np.r_[begins, len(values)])
 
 
 def _align_blocks(batches: Iterator[pa.RecordBatch], shared: Callable[[], Aligner]) -> Iterator[pa.RecordBatch]:
@@ -168,18 +181,22 @@ def _align_blocks(batches: Iterator[pa.RecordBatch], shared: Callable[[], Aligne
             yield pa.RecordBatch.from_arrays(arrays, ["id", *_COLUMNS])
 
     aligner = shared()
-    for batch in batches:
-        texts, begin, found, size = batch.column("text").to_pylist(), 0, [], 0
-        for at in range(0, len(texts), 500):
-            for own in aligner.align(texts[at:at + 500]):
-                found.append(own)
-                size += len(own[1]) // 8
-                if size >= BLOCK_LINKS:
-                    yield from rows(batch.column("id").slice(begin, len(found)), found)
-                    number, begin, found, size = number + 1, begin + len(found), [], 0
-        if found:
-            yield from rows(batch.column("id").slice(begin), found)
-            number += 1
+    gc.disable()  # it would look through all that is remembered again and again, and nothing here has cycles
+    try:
+        for batch in batches:
+            texts, begin, found, size = batch.column("text"), 0, [], 0
+            for at in range(0, len(texts), 200):
+                for own in aligner.align(texts.slice(at, 200).to_pylist()):
+                    found.append(own)
+                    size += len(own[1]) // 8
+                    if size >= BLOCK_LINKS or len(found) == 1 << DOC_BITS:
+                        yield from rows(batch.column("id").slice(begin, len(found)), found)
+                        number, begin, found, size = number + 1, begin + len(found), [], 0
+            if found:
+                yield from rows(batch.column("id").slice(begin), found)
+                number += 1
+    finally:
+        gc.enable()
 
 
 def _run(packed: pa.Scalar) -> Iterator[tuple[int, int]]:
@@ -194,7 +211,7 @@ def merge_runs(runs: pa.Table) -> pa.Table:
     counted = ((pair, sum(map(itemgetter(1), same))) for pair, same in groupby(merge(*map(_run, runs["pairs"])), itemgetter(0)))
     flat = np.fromiter((x for both in counted for x in both), dtype="<u8")
     pairs, counts = flat[::2], flat[1::2]
-    begins = np.flatnonzero(np.r_[True, np.diff(pairs >> 32) > 0][:len(pairs)])
+    begins = np.flatnonzero(np.r_[True, np.diff(pairs >> TOKEN_BITS) > 0][:len(pairs)])
     highest = np.repeat(np.maximum.reduceat(counts, begins) if len(begins) else counts, np.diff(np.r_[begins, len(pairs)]))
     return pa.table({"deal": runs["deal"][:1], "lot": runs["lot"][:1], "pairs": pa.array([pack(pairs, counts)], pa.binary()),
                      "highest": pa.array([pack(highest)], pa.binary())})
