@@ -136,6 +136,27 @@ def test_boilerplate_of_large_sources(spark):
     assert got == {i: text.removesuffix("\nsubscribe now") for i, text, _ in rows}
 
 
+def test_common_lines_of_code_tables_and_dialogue_stay(spark):
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choice("abcdefghijklmnop") for _ in range(7))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    usual = {"code": "#include <stdio.h>\nint main(void) {{\n  {}({});\n  return 0;\n}}", "table": "| name | size |\n|------|------|\n| {} | {} |",
+             "talk": "Are you {}?\nYes.\nI see.\nWhy {}?\nThank you."}
+    rows = [(100 * k + i, f"{form.format(word(), word())}\n{prose(40)}\nHome About Contact Imprint", name) for k, (name, form) in enumerate(usual.items()) for i in range(60)]
+    rows += [(900 + i, f"See also other pages\n{prose(40)}", name) for i, name in enumerate([*usual, "more"] * 40)]  # common in all sources
+    menu = lambda name: f"\nHome About {name} Imprint"
+    rows = [(doc, text.replace("\nHome About Contact Imprint", menu(source)), source) for doc, text, source in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert got == {doc: text.removesuffix(menu(source)) for doc, text, source in rows}
+
+
+def test_text_of_web_pages(spark):
+    html = "<p class='a'>1 < 2 and 3 > 2</p><!-- no --><div>a &amp; b&nbsp;c<br/>&lt;d&gt;</div>"
+    text = spark.range(1).select(line_dedup.html_lines(F.lit(html))).first()[0]
+    assert text.split("\n") == ["", "1 < 2 and 3 > 2", "a & b c", "<d>", ""]
+
+
 def test_licences_by_ordered_sentences(spark):
     mit = "\n".join(licenses.SENTENCES[i][0] for i in ("mit-grant", "mit-condition", "as-is"))
     wrapped = re.sub(r"(.{40,60}) ", r"\1\n", mit)
