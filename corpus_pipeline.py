@@ -19,6 +19,8 @@ SIMHASH_MAX_BITS = 4
 #: A line goes if more than this share of its source's documents have it.  A source holds many sites and authors, so the
 #: boilerplate of one of them has a far smaller share than a menu has on its own site.
 SOURCE_MAX_SHARE = 0.01
+#: And if it is so many times as frequent there as in other sources: what all of them repeat is common language.
+TIMES_ELSEWHERE = 5
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -35,10 +37,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut the lines that a source repeats in many of its documents.
 
-    Near-duplicates count as one document, so that their common text stays in the one that is kept.
+    Near-duplicates count as one document, so that their common text stays in the one that is kept.  Lines of code and
+    tables, short answers and one-word headings stay however common they are.
     """
     counted = keep_one_of_each(spark, docs, tables_dir)
-    return _recounted(line_dedup.drop_frequent_lines(docs, "source", max_share=SOURCE_MAX_SHARE, counted=counted))
+    return _recounted(line_dedup.drop_frequent_lines(docs, "source", max_share=SOURCE_MAX_SHARE, counted=counted,
+                                                     spare=line_dedup.hardly_any_words, times_elsewhere=TIMES_ELSEWHERE))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
