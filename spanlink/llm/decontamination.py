@@ -8,19 +8,19 @@ Words inside any match are hit; neighbouring hits merge into spans to remove.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlink.llm.fm_index import FMIndex
+from spanlink.session import share
 
 WINDOW_WORDS = 10
 #: Text bytes that one index covers, besides the rest of its last document.
@@ -114,7 +114,7 @@ def search_shard(texts: list[bytes | None], phrases: Phrases, before: list[dict]
     return out
 
 
-def _search(batches: Iterator[pa.RecordBatch], phrases: Broadcast, text_col: str, name: str, again: bool, keep: list[str]) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], phrases: Callable[[], Phrases], text_col: str, name: str, again: bool, keep: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(text_col)
         until = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // SHARD_BYTES
@@ -124,7 +124,7 @@ def _search(batches: Iterator[pa.RecordBatch], phrases: Broadcast, text_col: str
                 continue
             part = batch.slice(a, b - a)
             raw = part.column(text_col).cast(pa.binary()).to_pylist()
-            found = search_shard(raw, phrases.value, part.column(name).to_pylist() if again else None)
+            found = search_shard(raw, phrases(), part.column(name).to_pylist() if again else None)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(found, _FOUND)], [*keep, name])
 
 
@@ -153,7 +153,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     Documents are searched where they lie.  The benchmark goes to the tasks in
     blocks of about ``block_bytes``, each searched in a pass of its own.
     """
-    context = docs.sparkSession.sparkContext
     own = [c for c in docs.columns if c != name and (keep is None or c in keep)]
     df = docs.select(*{c: None for c in [*own, text_col]})
     blocks, again = _phrase_blocks(benchmark, item_col, item_text_col, window_words, block_bytes), False
@@ -162,7 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
         following = next(blocks, None)
         out = own if following is None else [c for c in df.columns if c != name]
         schema = T.StructType([*(df.schema[c] for c in out), T.StructField(name, T.StructType.fromDDL(_FOUND_DDL))])
-        shared = context.broadcast(phrases)
+        shared = share(docs.sparkSession, phrases)
         df = df.mapInArrow(lambda batches, shared=shared, again=again, out=out: _search(batches, shared, text_col, name, again, out), schema)
         phrases, again = following, True
     return df

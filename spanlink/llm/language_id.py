@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlink.session import share
+
 #: Language codes by family; a code that is not listed forms a family of its own.
 FAMILIES = {
     "germanic": ["af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"],
@@ -154,11 +156,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     replaced.  The model is broadcast; its size depends on the number of
     languages alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t.as_py()) for t in texts]
+        found = [shared().predict(t.as_py()) for t in texts]
         return pa.array([{"lang": lang, "score": score} for lang, score in found], RESULT)
 
     return docs.withColumn(name, predict(F.col(text_col)))

@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlink.session import share
+
 #: Stretches without spaces whose count each Python worker remembers. The frequent ones come early; later ones are counted anew.
 REMEMBERED = 1_000_000
 
@@ -133,13 +135,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", n
     counted where they lie, so no data is shuffled, and an input column called
     ``name`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
-    counters: list[TokenCounter] = []  # one in each Python worker
+    counter = share(docs.sparkSession, TokenCounter(Vocabulary(tokenizer_path)))  # one in each Python worker
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:
-        if not counters:
-            counters.append(TokenCounter(shared.value))
-        return pa.array([counters[0].count(t.as_py() or "") for t in texts], pa.int64())
+        count = counter().count
+        return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
 
     return docs.withColumn(name, tokens(F.col(text_col)))
