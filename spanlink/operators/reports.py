@@ -16,9 +16,10 @@ NULL_TAG = "\u0000"
 
 
 def dedupe_links(links: DataFrame) -> DataFrame:
-    """One row per (doc_id, field, start_pos, end_pos, entity); the largest ed_score and its row's tag."""
+    """One row per (doc_id, field, start_pos, end_pos, entity): that with the largest ed_score, then the smallest tag, null last."""
+    order = F.struct((-F.col("ed_score")).alias("a"), F.col("tag").isNull().alias("b"), F.col("tag").alias("c"), (-F.col("md_score")).alias("d"))
     return (links.groupBy(*LINK_KEY)
-            .agg(F.max_by(F.struct("ed_score", "tag", "md_score"), F.col("ed_score")).alias("_b"))
+            .agg(F.min_by(F.struct("ed_score", "tag", "md_score"), order).alias("_b"))
             .select(*LINK_KEY, "_b.ed_score", "_b.tag", "_b.md_score"))
 
 

@@ -18,6 +18,9 @@ ABBREVIATIONS = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Jr", "St", "Mt", "No",
                  "Inc", "Ltd", "Co", "Corp", "Jan", "Feb", "Mar", "Apr", "Jun", "Jul", "Aug", "Sep",
                  "Sept", "Oct", "Nov", "Dec"]
 
+# A quote or bracket that can close a sentence behind its mark.
+CLOSING = r"""^["'”’»)\]}]$"""
+
 
 def raw_pieces(fields: DataFrame, pattern: str, keys: list[str]) -> DataFrame:
     """``*keys, field, pos, raw, start_pos``: the pieces that ``pattern`` cuts each field into; it has to cover every character."""
@@ -95,8 +98,12 @@ def segment_sentences(fields: DataFrame, keys: list[str] | None = None) -> DataF
     terminal = (F.col("text").isin(".", "!", "?") & ~follows.rlike(r"^[\p{L}\p{M}\p{N}_.!?]")
                 & ~((F.col("text") == ".") & F.coalesce(short, F.lit(False))))
     para = F.col("token_no").isNull() & F.col("text").rlike(r"\n[^\n]*\n")
-    ends = t.withColumn("_end", F.when(terminal & F.col("token_no").isNotNull(), 1).otherwise(0)) \
-            .withColumn("_para", F.when(para, 1).otherwise(0))
+    # Quotes and brackets directly behind the mark still belong to the sentence.
+    closing = F.col("text").rlike(CLOSING)
+    marked = t.withColumn("_ends", terminal).withColumn("_open", F.lead(closing, 1, False).over(w))
+    ended = F.last(F.when(~closing, F.col("_ends")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ends = marked.withColumn("_end", F.when(ended & ~F.col("_open") & F.col("token_no").isNotNull(), 1).otherwise(0)) \
+                 .withColumn("_para", F.when(para, 1).otherwise(0))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.withColumn("sentence_no", (F.coalesce(F.sum(F.col("_end") + F.col("_para")).over(before), F.lit(0)))
                            .cast("int"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spanlink.operators import approx, quality, reports
 from spanlink.operators.linking import link_by_prior, generate_candidates, mention_surfaces
+from spanlink.operators.related import related_documents as related
 from spanlink.plans import inputs
 from spanlink.schemas import LINKS, MENTIONS
 from spanlink.session import table, write_table
@@ -39,6 +40,11 @@ def entity_document_index(spark: SparkSession, d: str) -> DataFrame:
     return reports.entity_document_index(inputs.links(spark, d))
 
 
+def related_documents(spark: SparkSession, d: str) -> DataFrame:
+    """For each linked document, the ten others that share most of its telling entities."""
+    return related(inputs.links(spark, d))
+
+
 def link_mention_diff(spark: SparkSession, d: str) -> DataFrame:
     """Mention keys without links and link keys without mentions."""
     return reports.link_mention_diff(inputs.mentions(spark, d), inputs.links(spark, d))

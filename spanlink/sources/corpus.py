@@ -32,13 +32,16 @@ def parse_lines(lines: DataFrame, id_key: str = "docid", text_keys=TEXT_KEYS) ->
 
     Adds ``docid``, one column per text key, and ``parse_status``:
     ``ok``, ``not_json`` (not one JSON object) or ``no_docid`` (the id key
-    is absent, null or not a string).  Columns of ``lines`` are kept.
+    is absent, null or not a string).  Columns of ``lines`` are kept.  Of a
+    key that an object repeats, the last value counts; the session is set to
+    parse such objects.
     """
-    # The parser ignores what follows a value; a key behind the line is found only if the line is one whole value.
-    whole = F.expr("""try_parse_json(concat('{"line":', line, ',"end of line":1}'))""")
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a value. In a list, the mark behind the line comes second only if the line is one whole value.
+    whole = F.expr("""try_parse_json(concat('[', line, ',"end of line"]'))""")
     once = F.explode(F.array(whole))  # behind a generator, so that a filter doesn't parse again
     parsed = lines.withColumn("_w", once).withColumn("_v", F.expr(
-        "CASE WHEN variant_get(_w, '$[\\'end of line\\']') IS NOT NULL THEN variant_get(_w, '$.line') END"))
+        "CASE WHEN variant_get(_w, '$[1]') IS NOT NULL AND variant_get(_w, '$[2]') IS NULL THEN variant_get(_w, '$[0]') END"))
     is_object = F.expr("startswith(schema_of_variant(_v), 'OBJECT')")
     parsed = parsed.withColumn("docid", _string_key("_v", id_key))
     for key in text_keys:
