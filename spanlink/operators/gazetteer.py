@@ -1,4 +1,4 @@
-"""Dictionary (gazetteer) mention detection as an n-gram equi-join.
+"""Dictionary (gazetteer) mention detection.
 
 Each field is cut into pieces that cover every character: runs of letters,
 digits and invisible characters, runs of white space, and single other
@@ -7,25 +7,36 @@ pieces, with U+200C, U+FE0F and U+FEFF removed, equals it exactly and the
 characters on both sides are not letters or digits.  Offsets are code points
 of the raw field text, so they still cover removed invisible characters.
 
-Plan shape: pieces come from ``posexplode`` of one regex extraction; their
-offsets are running sums in a window partitioned by the document key, which
-the corpus reader already hash-partitions, so no shuffle is added.  Only
-pieces that start some surface survive a semi-join against the set of first
-pieces; their n-grams are joined on the exact string with the dictionary.
-Both lookups are broadcast when the dictionary's size is checked small, and
-otherwise shuffle-joined with adaptive skew handling.  Overlaps resolve
-leftmost, then longest.
+A dictionary that is small enough becomes an automaton: a trie of pieces whose
+failure links lead to the longest other beginning of a surface.  It is sent to
+all tasks, and each text is read once, however long the surfaces are.
+
+A larger one is joined: pieces come from ``posexplode`` of one regex extraction,
+their offsets are running sums in a window partitioned by the document key, and
+the n-grams of pieces that start some surface are joined on the exact string with
+the dictionary.  Overlaps resolve leftmost, then longest, in both cases.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spanlink.functions.text import (ALNUM_CLASS, PIECE_PATTERN, is_space, leading_invisible,
+from spanlink.functions.text import (ALNUM_CLASS, INVISIBLE, PIECE_PATTERN, is_space, leading_invisible,
                                      strip_invisible, trailing_invisible)
 from spanlink.operators.priors import top_entity_per_surface
-from spanlink.session import broadcast_if_small
+from spanlink.session import broadcast_if_small, is_small, share
+
+#: The largest dictionary that tasks get as an automaton: surfaces, and their approximate bytes.  It takes some 200 MB in a worker.
+AUTOMATON_SURFACES = 400_000
+AUTOMATON_BYTES = 64 * 1024 * 1024
 
 _FIRST_PIECE = rf"(?sU)^(?:[{ALNUM_CLASS}]+|.)"
 
@@ -97,6 +108,84 @@ def _resolve_overlaps(matches: DataFrame, keys: list[str]) -> DataFrame:
             .select(*part, "m.start_pos", "m.end_pos", "m.text", "m.extra"))
 
 
+class Automaton:
+    """Finds the surfaces of a dictionary in texts, piece by piece."""
+
+    def __init__(self, dictionary: pa.Table):
+        self.rows = dictionary.combine_chunks()
+        self.piece = regex.compile(r"(?s)[\p{L}\p{N}][\p{L}\p{N}%s]*|[\p{White_Space}\x1c-\x1f][\p{White_Space}\x1c-\x1f%s]*|.[%s]*" % ((INVISIBLE,) * 3))
+        self.word = regex.compile(r"[\p{L}\p{N}]")
+        self.drop = dict.fromkeys(map(ord, INVISIBLE))
+        self.next: list[dict[str, int]] = [{}]
+        self.fail, self.depth = [0], [0]
+        #: For each state, the surface that ends there, and the nearest state on its way of failures where another one does.
+        self.surface, self.shorter = [-1], [0]
+        for number, surface in enumerate(dictionary["surface"].to_pylist()):
+            state = 0
+            for piece in self.piece.findall(surface):
+                if piece not in self.next[state]:
+                    self.next[state][piece] = len(self.next)
+                    self.next.append({})
+                    self.fail.append(0)
+                    self.depth.append(self.depth[state] + 1)
+                    self.surface.append(-1)
+                    self.shorter.append(0)
+                state = self.next[state][piece]
+            self.surface[state] = number
+        waiting = deque(self.next[0].values())
+        while waiting:
+            state = waiting.popleft()
+            for piece, after in self.next[state].items():
+                self.fail[after] = fail = self._step(self.fail[state], piece)
+                self.shorter[after] = fail if self.surface[fail] >= 0 else self.shorter[fail]
+                waiting.append(after)
+
+    def _step(self, state: int, piece: str) -> int:
+        while (after := self.next[state].get(piece)) is None:
+            if not state:
+                return 0
+            state = self.fail[state]
+        return after
+
+    def matches(self, text: str) -> list[tuple[int, int, int]]:
+        """``start, end, row`` of the matches that are leftmost and then longest, in order."""
+        raw = self.piece.findall(text)
+        pieces = raw if text.isascii() or not any(c in text for c in INVISIBLE) else [p.translate(self.drop) for p in raw]
+        if pieces and not pieces[0]:  # only a text's first piece can be invisible as a whole
+            before, raw, pieces = len(raw[0]), raw[1:], pieces[1:]
+        else:
+            before = 0
+        word, longest, state, first = self.word.match, {}, 0, self.next[0].get
+        for i, piece in enumerate(pieces):
+            state = self._step(state, piece) if state else first(piece, 0)
+            ended = state if self.surface[state] >= 0 else self.shorter[state]
+            while ended:
+                start = i + 1 - self.depth[ended]
+                inside_word = (start and not word(pieces[start]) and word(pieces[start - 1])) or (
+                    i + 1 < len(pieces) and not word(piece) and word(pieces[i + 1]))
+                if not inside_word:
+                    longest[start] = (i, self.surface[ended])  # later ones are longer
+                ended = self.shorter[ended]
+        out, free, places = [], 0, list(accumulate(map(len, raw), initial=before)) if longest else []
+        for start in sorted(longest):
+            last, number = longest[start]
+            if start >= free:
+                out.append((places[start], places[last] + len(raw[last].rstrip(INVISIBLE)), number))
+                free = last + 1
+        return out
+
+
+def _match_batches(batches: Iterator[pa.RecordBatch], automaton: Callable[[], Automaton], part: list[str]) -> Iterator[pa.RecordBatch]:
+    found = automaton()
+    for batch in batches:
+        hits = [(i, *hit) for i, text in enumerate(batch.column("field_text")) if text.is_valid for hit in found.matches(text.as_py())]
+        texts, starts, ends, rows = (pa.array([h[k] for h in hits], pa.int64()) for k in range(4))
+        own = found.rows.take(rows).combine_chunks()
+        columns = {c: batch.column(c).take(texts) for c in part} | {"text": own["surface"], "start_pos": starts, "end_pos": ends} | {
+            c: own[c] for c in ("entity", "prior", "tag")}
+        yield from pa.table(columns).to_batches()
+
+
 def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] | None = None,
                      max_pieces: int | None = None) -> DataFrame:
     """All leftmost-longest dictionary matches of the given fields.
@@ -105,6 +194,18 @@ def match_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] |
     ``*keys, field, text, start_pos, end_pos, entity, prior, tag`` with the
     matched surface as ``text``.
     """
+    known = dictionary.select("surface", "entity", "prior", "tag")
+    if not is_small(known, AUTOMATON_SURFACES, AUTOMATON_BYTES):
+        return join_dictionary(fields, dictionary, keys, max_pieces)
+    part = [*(keys or ["identifier"]), "field"]
+    automaton = share(fields.sparkSession, Automaton(known.toArrow()))
+    text = T.StructType.fromDDL("text string, start_pos bigint, end_pos bigint")
+    schema = T.StructType([*(fields.schema[c] for c in part), *text, *(known.schema[c] for c in ("entity", "prior", "tag"))])
+    return fields.select(*part, "field_text").mapInArrow(lambda batches: _match_batches(batches, automaton, part), schema)
+
+
+def join_dictionary(fields: DataFrame, dictionary: DataFrame, keys: list[str] | None = None, max_pieces: int | None = None) -> DataFrame:
+    """``match_dictionary`` for dictionaries of any size, as a join of n-grams with the surfaces."""
     keys = keys or ["identifier"]
     part = [*keys, "field"]
     if max_pieces is None:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce
 from conftest import data_dirs
+from spanlink.operators import gazetteer
 from spanlink.plans import detection_jobs
 from spanlink.sources.passages import read_tsv_corpus
 
@@ -87,3 +90,16 @@ def test_odd_text_cases(spark, tables_dir):
     assert by_text[("d2", 1)][3:5] == (1, 12)
     assert by_text[("d4", 0)][2:5] == ("Abc", 0, 6)
     assert not any(r[0] == "d1" and r[2] == "Abc" and r[3] in (33, 42) for r in got)
+
+
+def test_automaton_and_join_find_the_same(spark):
+    names = ["a", "a b", "b c d", "(a)", "c.", "a b c e", "d", "A-B", "é f"]  # made up; names that begin, end and hold each other
+    dictionary = (spark.createDataFrame([(n, f"E{i}", 0.5, "ORG") for i, n in enumerate(names)], "surface string, entity string, prior double, tag string")
+                  .withColumn("first_piece", F.regexp_extract("surface", gazetteer._FIRST_PIECE, 0))
+                  .withColumn("n_pieces", F.size(F.regexp_extract_all("surface", F.lit(gazetteer.PIECE_PATTERN), F.lit(0)))))
+    pick = random.Random(7)
+    texts = ["".join(pick.choice(["a", "b", "c", "d", "e", " ", " ", "(", ")", ".", "-", "A", "B", "é f", "‌", "﻿", "\n", "😀"]) for _ in range(40)) for _ in range(300)]
+    fields = spark.createDataFrame([(str(i), 2, t) for i, t in enumerate([*texts, "", None])], "identifier string, field bigint, field_text string")
+    rows = lambda df: sorted(map(tuple, df.select("identifier", "start_pos", "end_pos", "text", "entity").collect()))
+    found = rows(gazetteer.match_dictionary(fields, dictionary))
+    assert len(found) > 500 and found == rows(gazetteer.join_dictionary(fields, dictionary))
