@@ -36,7 +36,7 @@ _WORDS = (r"'(?:[smdt]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 #: Stretches and words of up to 64 characters that each Python worker remembers; later ones are encoded anew.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 _DECODED_AT_ONCE = 65536
 _SHORT = 64
 _NONE = 1 << 62
@@ -225,7 +225,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", n
     def encoded(texts: pa.Array) -> pa.Array:
         packed = [codec().encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+        flat = b"".join(packed)
+        del packed  # of a whole batch, as long as the result
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, dtype="<i4")))
 
     # Called nondeterministic, it isn't run again for every use of the new column.
     return docs.withColumn(name, encoded.asNondeterministic()(F.col(text_col)))
