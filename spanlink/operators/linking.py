@@ -92,12 +92,17 @@ def generate_candidates(surfaces: DataFrame, priors: DataFrame, limit: int = CAN
     return keyed.join(top, "lookup").select(*KEY, "entity", "prior", F.col("rank").cast("int"), "matched_lower")
 
 
+def with_detector_columns(chosen: DataFrame, surfaces: DataFrame) -> DataFrame:
+    """Eight-column links from each mention's ``entity`` and ``ed_score``; tag and score of the mention are the detector's."""
+    return (chosen.join(surfaces.select(*KEY, "tag", "score"), KEY)
+            .select(F.col("identifier").alias("doc_id"), "field", "start_pos", "end_pos", "entity", "ed_score",
+                    "tag", F.col("score").alias("md_score")))
+
+
 def link_by_prior(surfaces: DataFrame, candidates: DataFrame) -> DataFrame:
     """Eight-column links: every mention with candidates takes its rank-1 entity."""
     top = candidates.where(F.col("rank") == 1).select(*KEY, "entity", F.col("prior").alias("ed_score"))
-    return (top.join(surfaces.select(*KEY, "tag", "score"), KEY)
-            .select(F.col("identifier").alias("doc_id"), "field", "start_pos", "end_pos", "entity", "ed_score",
-                    "tag", F.col("score").alias("md_score")))
+    return with_detector_columns(top, surfaces)
 
 
 def parts_of_names(surface: str) -> F.Column:
@@ -374,6 +379,4 @@ def select_links(scored: DataFrame, surfaces: DataFrame, score_col: str = "score
     win = (ranked.groupBy(*KEY)
            .agg(F.min_by(F.struct("entity", "_s", "_mx", "_z"), F.struct(-F.col("_s"), F.col("entity"))).alias("w"))
            .select(*KEY, "w.entity", (F.exp(F.col("w._s") - F.col("w._mx")) / F.col("w._z")).alias("ed_score")))
-    return (win.join(surfaces.select(*KEY, "tag", "score"), KEY)
-            .select(F.col("identifier").alias("doc_id"), "field", "start_pos", "end_pos", "entity", "ed_score",
-                    "tag", F.col("score").alias("md_score")))
+    return with_detector_columns(win, surfaces)

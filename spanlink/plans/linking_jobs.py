@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlink.operators import linking, priors, reports, tokens
+from spanlink.operators.calibration import apply_curve, fit_curve
 from spanlink.operators.clusters import nil_clusters
 from spanlink.operators.iterative import iterate_coherence
 from spanlink.operators.linking import KEY
+from spanlink.operators.misspelt import MIN_CHARS, compared_form, match_misspelt
 from spanlink.operators.spans import attach_spans as spans_of
 from spanlink.operators.weights import fit_weights
 from spanlink.plans import inputs
@@ -197,17 +199,67 @@ def link_entities(spark: SparkSession, d: str, out_dir: str | None = None, field
     return write_table(linking.select_links(scored, st.surfaces), f"{out}/links")
 
 
+def _weighted_choice(scored: DataFrame, weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
+    """Each mention's best entity by weighted prior, context and coherence, with its softmax share as ``ed_score``.
+
+    Scores within 1e-9 of the best tie, and the smallest entity wins.
+    """
+    score = sum(F.lit(w) * x for w, x in zip(weights, (F.log("prior"), F.col("local_score"), F.col("coherence")), strict=True))
+    mention = Window.partitionBy(*KEY)
+    scored = scored.withColumn("score", score).withColumn("top", F.max("score").over(mention))
+    part = F.exp(F.col("score") - F.col("top"))
+    shares = scored.withColumn("ed_score", part / F.sum(part).over(mention))
+    return (shares.where("score >= top - 1e-9").groupBy(*KEY).agg(F.min(F.struct("entity", "ed_score")).alias("best"))
+            .select(*KEY, "best.entity", "best.ed_score"))
+
+
 def link_entities_accuracy(spark: SparkSession, d: str, weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> DataFrame:
     """How often linking by weighted prior, context and coherence agrees with the external linker, per tag.
 
-    Short names take the candidates of longer person names.  Scores within
-    1e-9 of the best tie, and the smallest entity wins.
+    Short names take the candidates of longer person names.
     """
     scored, _ = _full_scores(_Stage(spark, d, person_names=True))
-    score = sum(F.lit(w) * x for w, x in zip(weights, (F.log("prior"), F.col("local_score"), F.col("coherence")), strict=True))
-    scored = scored.withColumn("score", score).withColumn("top", F.max("score").over(Window.partitionBy(*KEY)))
-    own = scored.where("score >= top - 1e-9").groupBy(*KEY).agg(F.min("entity").alias("entity")).withColumnRenamed("identifier", "doc_id")
-    return reports.linker_agreement(inputs.links(spark, d), own)
+    return reports.linker_agreement(inputs.links(spark, d), _weighted_choice(scored, weights).withColumnRenamed("identifier", "doc_id"))
+
+
+def calibrate_link_scores(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Links whose ``calibrated`` score is the share of links like them that the external linker confirms.
+
+    Writes the links, and the fitted curve as ``curve``, with which
+    ``operators.calibration.apply_curve`` scores later links.
+    """
+    out = inputs.output_dir(spark, "calibrate_link_scores", out_dir)
+    st = _Stage(spark, d, work=f"{out}/work", person_names=True)
+    scored, _ = _full_scores(st)
+    links = write_table(linking.with_detector_columns(_weighted_choice(scored), st.surfaces), f"{out}/links")
+    external = reports.external_choice(inputs.links(spark, d)).drop("tag")
+    examples = links.join(external, ["doc_id", *KEY[1:]]).select("ed_score", (F.col("entity") == F.col("ext")).alias("right"))
+    return apply_curve(links, write_table(fit_curve(examples, "ed_score", "right"), f"{out}/curve"), "ed_score")
+
+
+def link_misspelt_mentions(spark: SparkSession, d: str, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Mentions that no alias covers, linked by the alias that is at most one edit away."""
+    st = _Stage(spark, d)
+    covered = linking.generate_candidates(st.surfaces, st.priors, limit=1).select(*KEY)
+    nil = st.surfaces.join(covered, KEY, "left_anti").withColumn("form", compared_form(F.col("surface")))
+    matches = match_misspelt(nil, st.priors, min_chars)
+    return nil.join(matches, "form").select(F.col("identifier").alias("doc_id"), *KEY[1:], "entity", F.col("prior").alias("ed_score"), "tag",
+                                            F.col("score").alias("md_score"), "alias_surface", "edits")
+
+
+def adapt_aliases_and_relink(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Mentions linked by alias counts that include the external linker's choices, next to their links before.
+
+    Writes the new counts as ``aliases``; the table they come from stays as it is.
+    """
+    out = inputs.output_dir(spark, "adapt_aliases_and_relink", out_dir)
+    st = _Stage(spark, d, work=f"{out}/work")
+    external = reports.external_choice(inputs.links(spark, d)).withColumnRenamed("doc_id", "identifier").drop("tag")
+    chosen = st.surfaces.join(external, KEY).groupBy("surface", F.col("ext").alias("entity")).agg(F.count("*").alias("link_count"))
+    adapted = write_table(priors.alias_totals(inputs.aliases(spark, d).select("surface", "entity", "link_count").unionByName(chosen)), f"{out}/aliases")
+    by = lambda known: linking.link_by_prior(st.surfaces, linking.generate_candidates(st.surfaces, known, limit=1))
+    old = by(st.priors).select("doc_id", *KEY[1:], F.col("entity").alias("old_entity"))
+    return by(priors.alias_priors(adapted)).join(old, ["doc_id", *KEY[1:]], "left")
 
 
 def fit_link_weights(spark: SparkSession, d: str) -> DataFrame:
