@@ -58,11 +58,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     query.awaitTermination()
 
 
+def quarantine(parsed: DataFrame, out: str, batch_id: int) -> None:
+    """Write the keys of a batch's malformed lines, with the reason."""
+    (parsed.where(F.col("parse_status") != "ok").select(*LINE_KEYS, F.col("parse_status").alias("reason"))
+     .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+
+
 def per_line_fields(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Fields of every line of a batch that parses as a document; malformed lines are quarantined."""
     parsed = parse_lines(batch.select(*LINE_KEYS, "line"))
-    (parsed.where(F.col("parse_status") != "ok").select(*LINE_KEYS, F.col("parse_status").alias("reason"))
-     .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+    quarantine(parsed, out, batch_id)
     docs = parsed.where(F.col("parse_status") == "ok").select(*LINE_KEYS, "docid", "title", "headings", "body")
     return _line_fields(docs)
 
@@ -74,15 +79,17 @@ def _line_fields(docs: DataFrame) -> DataFrame:
             .where(F.col("field_text").isNotNull()))
 
 
+def stored_dictionary(spark: SparkSession, d: str, out: str) -> tuple[DataFrame, int]:
+    """The dictionary of the first run into ``out``, which later runs keep, and its longest surface in pieces."""
+    path = f"{out}/dictionary"
+    dictionary = spark.read.parquet(path) if _exists(spark, path) else write_table(inputs.dictionary(spark, d), path)
+    return dictionary, dictionary.agg(F.max("n_pieces")).first()[0] or 1
+
+
 def incremental(spark: SparkSession, d: str, mode: str, out: str, source: str | None = None,
                 max_files_per_trigger: int | None = None) -> str:
     """Run detection (``mode='detect'``) or linking (``mode='link'``) over new lines; returns the output folder."""
-    dict_path = f"{out}/dictionary"
-    if _exists(spark, dict_path):
-        dictionary = spark.read.parquet(dict_path)
-    else:
-        dictionary = write_table(inputs.dictionary(spark, d), dict_path)
-    max_pieces = dictionary.agg(F.max("n_pieces")).first()[0] or 1
+    dictionary, max_pieces = stored_dictionary(spark, d, out)
     keys = [*LINE_KEYS, "identifier"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
