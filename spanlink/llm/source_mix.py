@@ -2,7 +2,7 @@
 
 Each source's documents are laid end to end in a fixed random order and cut
 into blocks.  The output is a number of shards with a fixed number of slots.
-Every shard draws how many of its slots each source fills; a source's draws
+Chance decides how many slots of a shard each source fills; a source's draws
 then walk through its blocks in pseudorandom order, and start over in another
 order once all are used.
 """
@@ -60,36 +60,27 @@ def _shuffled(index: Column, size: Column, *key: Column) -> Column:
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
                max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``source_no, shard, draw, block``: the block that each drawn slot takes.
+    """``source_no, shard, slot, draw, block``: the block that each slot of the output takes.
 
-    A shard's counts are a systematic multinomial draw: each of its slots goes
-    to a source with the probability of the source's share, and the counts stay
-    within one of their expected values.  The offsets of the shards are spread
-    evenly, so errors don't add up over shards.
+    Every source first gets its share of all slots.  A pseudorandom permutation
+    of the slots then says where they lie.  So each shard's counts vary as those
+    of a multinomial draw do, while the totals stay within a slot of the targets.
     """
-    everywhere, until = Window.partitionBy(), Window.orderBy("source_no")
-    total = F.sum("target").over(everywhere)
-    slots = F.ceil(total / block_words)
+    until, total = Window.orderBy("source_no"), F.sum("target").over(Window.partitionBy())
+    reached = F.when(F.col("sum") >= F.col("total") * (1 - 1e-12), F.col("slots")).otherwise(F.round(F.col("sum") / F.col("total") * F.col("slots")).cast("bigint"))
     sources = (targets.where("source_size > 0")
-               .select("source_no", F.ceil(F.col("source_size") / block_words).alias("blocks"), slots.alias("slots"),
-                       F.ceil(slots / shard_slots).alias("shards"), F.sum("target").over(until).alias("sum"), "target", total.alias("total"))
-               .withColumn("upper", F.when(F.col("sum") >= F.col("total") * (1 - 1e-12), F.lit(1.0)).otherwise(F.col("sum") / F.col("total")))
-               .withColumn("lower", F.coalesce(F.lag("upper").over(until), F.lit(0.0))))
-    thousand = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("shards") - 1) / 1000)))
-    spread = sources.withColumn("part", thousand).repartition("source_no", "part")
-    shard = F.explode(F.sequence(F.col("part") * 1000, F.least(F.col("part") * 1000 + 999, F.col("shards") - 1)))
-    own = F.least(F.lit(shard_slots), F.col("slots") - F.col("shard") * shard_slots)
-    offset = F.lit(0.5) + F.col("shard") * 0.6180339887498949
-    offset = offset - F.floor(offset)
-    count = F.ceil(F.col("upper") * own - offset) - F.ceil(F.col("lower") * own - offset)
-    counted = spread.withColumn("shard", shard).withColumn("count", count).where("count > 0")
-    before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few counts make many draws
-    draws = (counted.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0))).repartition(tasks, "source_no", "shard")
-             .withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
-             .where(F.col("draw") < max_repeats * F.col("blocks")))
-    turn = F.floor(F.col("draw") / F.col("blocks"))
-    return draws.select("source_no", "shard", "draw", _shuffled(F.col("draw") % F.col("blocks"), F.col("blocks"), F.col("source_no"), turn).alias("block"))
+               .select("source_no", F.ceil(F.col("source_size") / block_words).alias("blocks"), F.ceil(total / block_words).alias("slots"),
+                       F.sum("target").over(until).alias("sum"), total.alias("total"))
+               .withColumn("upper", reached).withColumn("lower", F.coalesce(F.lag("upper").over(until), F.lit(0)))
+               .withColumn("n", F.least(F.col("upper") - F.col("lower"), max_repeats * F.col("blocks"))).where("n > 0")
+               .withColumn("step", F.ceil(F.sqrt("n"))))  # as many parts as each has draws, for many tasks
+    parts = sources.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n") - 1) / F.col("step")))))
+    tasks, first = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("part") * F.col("step")
+    draws = parts.repartition(tasks, "source_no", "part").withColumn("draw", F.explode(F.sequence(first, F.least(first + F.col("step"), "n") - 1)))
+    turn, place = F.floor(F.col("draw") / F.col("blocks")), _shuffled(F.col("lower") + F.col("draw"), F.col("slots"))
+    return (draws.withColumn("place", place)
+            .select("source_no", F.floor(F.col("place") / shard_slots).alias("shard"), (F.col("place") % shard_slots).alias("slot"), "draw",
+                    _shuffled(F.col("draw") % F.col("blocks"), F.col("blocks"), F.col("source_no"), turn).alias("block")))
 
 
 def _laid_out(docs: DataFrame, targets: DataFrame, lanes: int) -> DataFrame:
@@ -120,25 +111,28 @@ def _lanes(docs: DataFrame) -> int:
 
 def mix_shares(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How much of each document the mix takes: ``id_col, size, source_size, target, taken``, one row for each row.
+    """How much of each document the mix takes: ``id_col, size, source_size, target, taken, first_shard``, one row for each row.
 
     Sizes are in words; ``taken`` counts repeated words as often as they are
-    used, at most ``max_repeats`` times.  Texts without words, null ones
-    included, have size 0 and are not taken.  A null source is a source of its
+    used, at most ``max_repeats`` times, and ``first_shard`` is
+    the first output shard that holds some of them.  Texts without words, null
+    ones included, have size 0 and are not taken.  A null source is a source of its
     own.  Equal input gives equal results in every run; where ids repeat,
     it may vary which of their rows is taken.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = _sized(docs, id_col, source_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
-    uses = draw_slots(targets, block_words, max_repeats=max_repeats).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    uses = draw_slots(targets, block_words, max_repeats=max_repeats).groupBy("source_no", "block").agg(
+        F.count("*").alias("uses"), F.min("shard").alias("first_shard"))
     end = F.col("first") + F.col("size")
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("first") / block_words), F.floor((end - 1) / block_words)))
     pieces = _laid_out(sized, targets, _lanes(sized)).withColumn("block", F.explode_outer(blocks))
     words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
     return (pieces.join(uses.hint("merge"), ["source_no", "block"], "left")  # it grows with the documents, which its estimate doesn't tell
-            .groupBy("row", "id", "size", "source_size", "target").agg(F.sum(F.coalesce(words * F.col("uses"), F.lit(0))).alias("taken"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken"))
+            .groupBy("row", "id", "size", "source_size", "target").agg(
+                F.sum(F.coalesce(words * F.col("uses"), F.lit(0))).alias("taken"), F.min("first_shard").alias("first_shard"))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", "taken", "first_shard"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
@@ -167,4 +161,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
               .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("first", "id", F.col("piece.text").alias("text")))).alias("parts"))
               .select("source_no", "block", "source", F.col("parts.id").alias("doc_ids"), F.array_join(F.col("parts.text"), "\n").alias("text")))
     return (blocks.join(draw_slots(targets, block_words, max_repeats=max_repeats).hint("merge"), ["source_no", "block"])
-            .select("shard", F.xxhash64(F.lit(SEED), "source_no", "draw").alias("slot"), "source", "doc_ids", "text"))
+            .select("shard", "slot", "source", "doc_ids", "text"))
