@@ -33,18 +33,22 @@ MIN_VALUE_CHARS = 6
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u[dD][89abAB][0-9A-Fa-f]{2}\\u[dD][c-fC-F][0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}"
-                      r"|\\u\{[0-9A-Fa-f]{1,6}\}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}")
+                      r"|\\u\{[0-9A-Fa-f]{1,6}\}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\"\\/nrt]")
+#: What the short escapes of JSON stand for; the other ones stand for themselves.
+_SHORT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 #: A base64 string, with the lines of nothing else that follow it.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=={0,2}[ \t]*(?:\r?\n|\Z)))*={0,2}")
 _SYMBOLS = re.compile(r"[A-Za-z0-9+/_-]+")
 #: Base64 symbols that also join words, once "-" and "_" are written as "+" and "/".
 _JOINT = re.compile(r"[+/]")
-#: ASCII characters of two bytes each, and the least readable bytes that can hold a secret.
-_WIDE = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){4,}")
+#: The fewest readable characters that can hold a secret, in text and in other data, where each may take two bytes.
 _READABLE = re.compile(r"[\t\n\r\x20-\x7e]{12}")
+_READABLE_BYTES = re.compile(rb"(?:[\t\n\r\x20-\x7e]\0){12,}|[\t\n\r\x20-\x7e]{12,}")
 #: Compressed layers are unfolded and scanned in pieces of so many bytes, which overlap.
 PIECE_BYTES = 16 * 1024 * 1024
 OVERLAP_BYTES = 1024 * 1024
+#: Base64 symbols that are tried before the rest of a string is unfolded.
+PROBE_SYMBOLS = 65536
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())])
 RESULT = pa.struct([("spans", pa.list_(SPAN)), ("layers", pa.int32()), ("cut", pa.bool_())])
@@ -93,6 +97,8 @@ def _percent(escapes: str) -> list[tuple[str, int]]:
 
 def _unicode(escape: str) -> list[tuple[str, int]]:
     """The character of one escape, or of a surrogate pair of two."""
+    if len(escape) == 2:
+        return [(_SHORT_ESCAPES.get(escape[1], escape[1]), 2)]
     if len(escape) == 12:
         high, low = int(escape[2:6], 16), int(escape[8:], 16)
         code = 0x10000 + ((high - 0xD800) << 10) + (low - 0xDC00)
@@ -131,6 +137,14 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
 
 
+def _begins_stream(data: bytes) -> bool:
+    """Whether the first bytes of ``data`` unfold; few of the data that only look compressed do."""
+    try:
+        return bool(zlib.decompressobj(wbits=47).decompress(data, 4096))
+    except zlib.error:
+        return False
+
+
 def _inflate(chunks: Iterator[bytes | None]) -> Iterator[bytes | None]:
     """The data of gzip or zlib streams that follow each other, in chunks; None at the end if one is broken or unfinished."""
     stream = zlib.decompressobj(wbits=47)
@@ -185,7 +199,7 @@ def _is_clean(text: str) -> bool:
 def _as_text(data: bytes) -> tuple[str, Sequence[int]] | None:
     """The bytes as text, with the number of bytes up to the end of each character; None if nothing in them is readable.
 
-    What is no UTF-8 is read byte by byte, and ASCII characters of two bytes as one.
+    Of what is no UTF-8, only the readable stretches are kept; their characters may take two bytes each.
     """
     try:
         text = data.decode()
@@ -195,13 +209,12 @@ def _as_text(data: bytes) -> tuple[str, Sequence[int]] | None:
         if not (_READABLE.search(text) or _is_clean(text)):
             return None
         return text, range(1, len(data) + 1) if text.isascii() else list(accumulate(len(c.encode()) for c in text))
-    chars, ends, done = [], [], 0
-    for m in _WIDE.finditer(data):
-        chars += data[done:m.start()].decode("latin-1"), m[0][::2].decode("latin-1")
-        ends += [*range(done + 1, m.start() + 1), *range(m.start() + 2, m.end() + 1, 2)]
-        done = m.end()
-    text = "".join([*chars, data[done:].decode("latin-1")])
-    return (text, [*ends, *range(done + 1, len(data) + 1)]) if _READABLE.search(text) else None
+    parts, ends = [], []
+    for m in _READABLE_BYTES.finditer(data):
+        width = 2 if m[0][1] == 0 else 1
+        parts += "\0", m[0][::width].decode()  # the mark parts it from what was before, and ends where it begins
+        ends += range(m.start(), m.end() + 1, width)
+    return ("".join(parts), ends) if parts else None
 
 
 def _decode(symbols: str) -> bytes:
@@ -222,7 +235,7 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         symbols = "".join(layer.text[line.start:line.stop] for line in lines).replace("-", "+").replace("_", "/")
         joints = (place.end() for place in _JOINT.finditer(symbols))
         for begin in sorted({*accumulate(map(len, lines[:-1]), initial=0), *joints}):
-            if _is_compressed(_decode(symbols[begin:begin + 4])):
+            if _is_compressed(_decode(symbols[begin:begin + 4])) and _begins_stream(_decode(symbols[begin:begin + PROBE_SYMBOLS])):
                 start, end = layer.starts[places[begin]], layer.ends[m.end() - 1]
                 for piece, cut in _unfold(_decode(symbols[begin:])):
                     if read := _as_text(piece):
