@@ -13,8 +13,10 @@ from __future__ import annotations
 import codecs
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -36,10 +38,14 @@ _WORDS = (r"'(?:[smdt]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 #: Stretches and words of up to 64 characters that each Python worker remembers; later ones are encoded anew.
-REMEMBERED = 350_000
+REMEMBERED = 500_000
 _DECODED_AT_ONCE = 65536
 _SHORT = 64
-_NONE = 1 << 62
+_NONE = 1 << 29  # above every rank
+
+
+def _packed(tokens: list[int]) -> bytes:
+    return struct.pack(f"<{len(tokens)}I", *tokens)
 
 
 def stretches(text: str) -> tuple[str, list[str]]:
@@ -93,7 +99,8 @@ class BytePairCodec:
             if left not in known or right not in known or left + right in known:
                 raise ValueError(f"{path}: the merge of {left!r} and {right!r} is out of order")
             known.add(left + right)
-        self.merges = {number[a] << 32 | number[b]: rank << 32 | number[a + b] for rank, (a, b) in enumerate(pairs)}
+        self.merges = {(number[a], number[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [number[a + b] for a, b in pairs]
         self.first = [number[c] for c in byte_symbols()]
         byte_of = {c: b for b, c in enumerate(byte_symbols())}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -106,44 +113,40 @@ class BytePairCodec:
         self.window = max(window or 4 * self.lookahead, self.lookahead + max(map(len, self.bytes_of)))
         self.words = regex.compile(_WORDS)
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.remembered: dict[str, bytes] = {}
-        self.remembered_words: dict[str, bytes] = {}
+        self.remembered: dict[str, bytes] = {}  # by what follows the space that a stretch or word begins with
+        self.remembered_words: dict[str, bytes] = {}  # words that begin without one
 
     def merge(self, raw: bytes) -> list[int]:
         """The tokens of a short byte string: the pair of lowest rank is merged, the leftmost first, until none is left."""
-        symbols, merges = [self.first[b] for b in raw], self.merges
+        symbols, rank_of, all_made = [self.first[b] for b in raw], self.merges.get, self.made
         n = len(symbols)
         if n <= _SHORT:  # looking through all pairs is faster than a heap here
-            found = [merges.get(a << 32 | b, _NONE) for a, b in zip(symbols, symbols[1:])]
+            found = list(map(rank_of, zip(symbols, symbols[1:]), repeat(_NONE)))
             while found and (lowest := min(found)) != _NONE:
                 i = found.index(lowest)
-                symbols[i:i + 2] = [made] = [lowest & 0xFFFFFFFF]
-                del found[i]
+                symbols[i] = made = all_made[lowest]
+                del found[i], symbols[i + 1]
                 if i < len(found):
-                    found[i] = merges.get(made << 32 | symbols[i + 1], _NONE)
+                    found[i] = rank_of((made, symbols[i + 1]), _NONE)
                 if i:
-                    found[i - 1] = merges.get(symbols[i - 1] << 32 | made, _NONE)
+                    found[i - 1] = rank_of((symbols[i - 1], made), _NONE)
             return symbols
-        heap = [found >> 32 << 32 | i for i in range(n - 1) if (found := merges.get(symbols[i] << 32 | symbols[i + 1], -1)) >= 0]
+        heap = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
         heapify(heap)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while heap:
-            entry = heappop(heap)
-            i = entry & 0xFFFFFFFF
+            rank, i = heappop(heap)
             j = after[i]
-            if j >= n or symbols[i] < 0:
-                continue
-            found = merges.get(symbols[i] << 32 | symbols[j], -1)
-            if found >> 32 != entry >> 32:
+            if j >= n or symbols[i] < 0 or rank_of((symbols[i], symbols[j])) != rank:
                 continue  # one of the two has been merged with another symbol meanwhile
-            symbols[i], symbols[j] = found & 0xFFFFFFFF, -1
+            symbols[i], symbols[j] = all_made[rank], -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (found := merges.get(symbols[i] << 32 | symbols[k], -1)) >= 0:
-                    heappush(heap, found >> 32 << 32 | i)
-            if (h := before[i]) >= 0 and (found := merges.get(symbols[h] << 32 | symbols[i], -1)) >= 0:
-                heappush(heap, found >> 32 << 32 | h)
+                if (rank := rank_of((symbols[i], symbols[k]))) is not None:
+                    heappush(heap, (rank, i))
+            if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], symbols[i]))) is not None:
+                heappush(heap, (rank, h))
         return [s for s in symbols if s >= 0]
 
     def stream(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
@@ -162,20 +165,22 @@ class BytePairCodec:
 
     def _word(self, word: str) -> bytes:
         """A word's packed tokens."""
-        if (found := self.remembered_words.get(word)) is not None:
+        known, key = (self.remembered, word[1:]) if word[0] == " " else (self.remembered_words, word)
+        if (found := known.get(key)) is not None:
             return found
         raw = word.encode()
         if len(raw) <= self.window:
-            packed = np.array(self.merge(raw), dtype="<u4").tobytes()
+            packed = _packed(self.merge(raw))
         else:
             step = self.window - self.lookahead
-            packed = b"".join(np.array(tokens, dtype="<u4").tobytes()
-                              for tokens in self.stream(raw[i:i + step] for i in range(0, len(raw), step)))
-        if len(word) <= 64 and len(self.remembered_words) < REMEMBERED:
-            self.remembered_words[word] = packed
+            packed = b"".join(map(_packed, self.stream(raw[i:i + step] for i in range(0, len(raw), step))))
+        if len(key) <= 64 and len(known) < REMEMBERED:
+            known[key] = packed
         return packed
 
     def _stretch(self, stretch: str, key: str | None = None) -> bytes:
+        if key and key.isalpha():  # a single word
+            return self._word(stretch)
         packed = b"".join(map(self._word, self.words.findall(stretch)))
         if key is not None and len(key) <= 64 and len(self.remembered) < REMEMBERED:
             self.remembered[key] = packed
