@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import json
 import os
 import random
 import re
@@ -59,6 +60,19 @@ def test_secrets_in_common_forms_of_base64():
     assert secrets.find_secrets(one(half))[2]
 
 
+def test_secrets_in_json_inside_json_and_in_binary_data():
+    inner = json.dumps({"note": 'say "hi"\n', "password": "hunter2hunter2"})  # made up, as all credentials here
+    text = json.dumps({"log": json.dumps({"body": inner})})
+    (kind, start, end, _), = secrets.find_secrets(text)[0]
+    assert kind == "assign" and text[start:end].startswith("password") and text[start:end].endswith("hunter2hunter2")
+    pick, key = random.Random(6), "AKIA" + "Q" * 16
+    for planted in (key.encode(), key.encode("utf-16-le")):
+        before = pick.randbytes(30_000) + b"\xff"
+        text = base64.b64encode(before + planted + b"\xff" + pick.randbytes(30_000)).decode()
+        (kind, start, end, _), = secrets.find_secrets(text)[0]
+        assert kind == "access" and start == len(before) * 8 // 6 and abs(end - (len(before) + len(planted)) * 8 / 6) <= 2
+
+
 def test_secrets_behind_large_compressed_layers():
     data = gzip.compress(b"\n" * (70 * 1024 * 1024) + b"token = abcdef123", 1)  # made up
     assert [s[0] for s in secrets.find_secrets(base64.b64encode(data).decode())[0]] == ["assign"]
@@ -234,6 +248,22 @@ def test_mix_reaches_its_targets(spark):
     assert source_mix.mix_shares(docs.limit(0)).count() == 0
 
 
+def test_shards_of_the_mix_vary_as_random_draws_do(spark):
+    sizes = spark.createDataFrame([("a", 4_000_000), ("b", 3_000_000), ("c", 5_000_000), ("empty", 0)], "source string, size bigint")
+    targets = source_mix.source_targets(sizes).cache()
+    slots = source_mix.draw_slots(targets, shard_slots=1000).cache()
+    total = slots.count()
+    assert slots.select("shard", "slot").distinct().count() == total == -(-12_000_000 // 128)
+    counts = slots.where(f"shard < {total // 1000}").groupBy("source_no").pivot("shard").count().collect()
+    for row in counts:
+        own = list(row)[1:]
+        mean = sum(own) / len(own)
+        spread = sum((n - mean) ** 2 for n in own) / len(own)
+        assert 0.5 < spread / (mean * (1 - mean / 1000)) < 1.7  # the variance of a multinomial count, over about 90 shards
+    for r in slots.groupBy("source_no").count().join(targets, "source_no").collect():
+        assert abs(r["count"] - r.target / 128) <= 1
+
+
 @pytest.mark.parametrize("block", [8192, 5])
 def test_linked_fingerprints(spark, block):
     pick, prints = random.Random(3), set()
