@@ -112,14 +112,16 @@ class WarcReader(DataSourceReader):
         store, path = _open_store(self.path)
         if store.get_file_info(path).type == fs.FileType.File:
             return [_Files([self.path])]
-        found = [f for f in store.get_file_info(fs.FileSelector(path)) if f.is_file and f.base_name[0] not in "._" and f.size]
+        below = lambda f: f.path[len(path.rstrip("/")):].lstrip("/")
+        found = [f for f in store.get_file_info(fs.FileSelector(path, recursive=True))
+                 if f.is_file and f.size and not any(part[0] in "._" for part in below(f).split("/"))]
         groups: list[list[str]] = []
         room = 0
         for f in sorted(found, key=lambda f: (-f.size, f.path)):
             if f.size > room:
                 groups.append([])
                 room = TASK_BYTES
-            groups[-1].append(f"{self.path.rstrip('/')}/{f.base_name}")
+            groups[-1].append(f"{self.path.rstrip('/')}/{below(f)}")
             room -= f.size
         return [_Files(g) for g in groups or [[]]]
 

@@ -91,6 +91,10 @@ def test_archives_round_trip(spark, tmp_path):
     assert {n: (r.payload or b"").decode() for n, r in got.items()} == {n: "" if n in (1, 3) else (html or "") for n, _, html in rows}
     assert {n: r.refers_to for n, r in got.items() if r.record_type == "revisit"} == {1: "<urn:page:7>", 3: "<urn:page:7>"}
     assert got[1].payload_length == len(long.encode())
+    warc.write_archives(pages, str(tmp_path / "crawls/first"))
+    warc.write_archives(pages, str(tmp_path / "crawls/2026/second"))
+    warc.write_archives(pages, str(tmp_path / "crawls/_unfinished"))
+    assert warc.read_archives(spark, str(tmp_path / "crawls")).count() == 2 * warc.read_archives(spark, str(tmp_path / "w")).count()
     few = warc.read_archives(spark, str(tmp_path / "w"), "record_type string, target_uri string").where("record_type = 'revisit'")
     assert sorted(r.target_uri for r in few.collect()) == ["http://a/", "http://b/"]
 
