@@ -188,14 +188,46 @@ def test_every_known_licence_sentence_is_found(spark):
     rows = [(i, f"/* Some code\n * {form}\n */\nint x;") for i, (_, form) in enumerate(forms)]
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(texts(spark, rows)).collect()}
     assert [(i, got[i].sentences) for i in got if got[i].sentences != [forms[i][0]]] == []
-    assert {got[i].licenses[0] for i, (name, _) in enumerate(forms) if name == "mpl2-notice"} == {"MPL-2.0"}
+    assert {got[i].licenses[0] for i, (name, _) in enumerate(forms) if name == "mpl-2.0-title"} == {"MPL-2.0"}
 
 
 def test_licences_on_own_lines_beside_wrapped_ones(spark):
     bsd = re.sub(r"(.{40,60}) ", r"\1\n", "\n".join(licenses.SENTENCES[i][0] for i in ("bsd-grant", "bsd-endorsement")).replace("*", "X"))
     rows = [(1, f"Licensed under CC BY 4.0\nby its authors\n\n{bsd}")]
     found = licenses.find_licenses(texts(spark, rows)).first().licenses
-    assert found.sentences == ["cc-by-notice", "bsd-grant", "bsd-endorsement"] and found.licenses == ["BSD-3-Clause", "CC-BY-4.0"]
+    assert found.sentences == ["cc-by-4.0-notice", "bsd-grant", "bsd-endorsement"] and found.licenses == ["BSD-3-Clause", "CC-BY-4.0"]
+
+
+def test_licences_named_by_notices(spark):
+    cases = [
+        ("MIT License", ["MIT"]), ("The MIT License (MIT)", ["MIT"]), ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", ["MIT"]),
+        ("   Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]), ("# SPDX-License-Identifier: GPL-3.0+", ["GPL-3.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR BSD-3-Clause */", ["BSD-3-Clause", "GPL-2.0"]),
+        ("SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception AND MIT", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]), ("SPDX-License-Identifier: MIT-Modern-Variant", []),
+        ("Content is available under Creative Commons Attribution-ShareAlike 3.0 unless otherwise noted.", ["CC-BY-SA-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License (CC BY-NC-SA 4.0).", ["CC-BY-NC-SA-4.0"]),
+        ("CC BY-SA 3.0", ["CC-BY-SA-3.0"]), ("Distributed under the Boost Software License, Version 1.0.\n(See accompanying file)", ["BSL-1.0"]),
+        ("Released under the zlib license.", ["Zlib"]), ("licensed under the Eclipse Public License v2.0", ["EPL-2.0"]), ("Licence: CC0", ["CC0-1.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ('{\n  "license": "MIT",\n  "main": "x.js"}', ["MIT"]), ("## License\n\nMIT", ["MIT"]), ("This library is released under GPLv3.", ["GPL-3.0"]),
+        ("Dual licensed under the MIT and GPL v2 licenses.", ["GPL-2.0", "MIT"]),
+        ("This file is distributed under the terms of the GNU General Public License, version 2 or later.", ["GPL-2.0"]),
+        ("This code is licensed under version 3 of the GNU Affero General Public License.", ["AGPL-3.0"]),
+        ("We compared the MIT License with the GPL.", []), ("He studied at MIT and Apache 2.0 was new.", []), ("MIT", []), ("Apache 2.0", []),
+        ("Many programs are licensed under the GPL, version 2, which is old.", []), ("A driving license is needed.", []), ("", []), (None, []),
+        ("all the " + "words that are " * 20_000 + "licensed", []), ("License: " * 20_000, [])]
+    got = {r.doc_id: sorted(r.licenses.licenses) for r in licenses.find_licenses(texts(spark, [(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(cases)}
+    assert licenses.find_licenses(texts(spark, [])).count() == 0
+
+
+def test_each_licence_is_known_by_its_identifier(spark):
+    rows = list(enumerate(licenses.NAMES))
+    got = {r.doc_id: r.licenses.licenses for r in licenses.find_licenses(texts(spark, [(i, f"SPDX-License-Identifier: {name}") for i, name in rows])).collect()}
+    assert got == {i: [name] for i, name in rows}
 
 
 def test_licences_of_common_headers(spark):
