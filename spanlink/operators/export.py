@@ -90,9 +90,9 @@ def export_records(records: DataFrame, nested: DataFrame, layout: dict[str, int]
     return out
 
 
-def export_documents(docs: DataFrame, links_with_ids: DataFrame,
-                     layout: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per-document records in source order, plus links naming no document.
+def export_documents(docs: DataFrame, links_with_ids: DataFrame, layout: dict[str, int] | None = None,
+                     in_order: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Per-document records, in source order if wanted, plus links naming no document.
 
     ``docs`` has ``docid, shard, byte_offset``; ``links_with_ids`` is the
     output of ``attach_entity_ids``.  Links whose field is outside the
@@ -100,10 +100,9 @@ def export_documents(docs: DataFrame, links_with_ids: DataFrame,
     """
     layout = layout or DOCUMENT_LAYOUT
     ids = docs.select("docid", "shard", "byte_offset")
-    known = links_with_ids.join(ids.select(F.col("docid").alias("doc_id")), "doc_id", "left_semi")
     orphans = links_with_ids.join(ids.select(F.col("docid").alias("doc_id")), "doc_id", "left_anti")
-    nested = nest_links(known, layout)
-    return export_records(ids, nested, layout, "docid", order_cols=["shard", "byte_offset"]), orphans
+    nested = nest_links(links_with_ids, layout)
+    return export_records(ids, nested, layout, "docid", order_cols=["shard", "byte_offset"] if in_order else None), orphans
 
 
 def export_passages(passages: DataFrame, links_with_ids: DataFrame) -> DataFrame:

@@ -45,13 +45,15 @@ def _export(spark: SparkSession, d: str, links: DataFrame, docs: DataFrame, layo
 def export_documents(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Nested per-document records (title, headings, body) written as gzipped JSON lines."""
     out = inputs.output_dir(spark, "export_documents", out_dir)
-    return _export(spark, d, inputs.links(spark, d), inputs.documents(spark, d), export.DOCUMENT_LAYOUT, out)
+    docs = write_table(inputs.document_ids(spark, d), f"{out}/document_ids")
+    return _export(spark, d, inputs.links(spark, d), docs, export.DOCUMENT_LAYOUT, out)
 
 
 def export_documents_v1(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """The older two-array layout: title (code 0) and body (code 1)."""
     out = inputs.output_dir(spark, "export_documents_v1", out_dir)
-    return _export(spark, d, inputs.links(spark, d), inputs.documents(spark, d), export.DOCUMENT_LAYOUT_V1, out)
+    docs = write_table(inputs.document_ids(spark, d), f"{out}/document_ids")
+    return _export(spark, d, inputs.links(spark, d), docs, export.DOCUMENT_LAYOUT_V1, out)
 
 
 def _export_passages(spark: SparkSession, d: str, links: DataFrame, passages: DataFrame, out: str) -> DataFrame:
@@ -70,7 +72,7 @@ def export_passages(spark: SparkSession, d: str, out_dir: str | None = None) ->
 def explode_export(spark: SparkSession, d: str) -> DataFrame:
     """Flat rows read back from the nested document export."""
     attached, _ = export.attach_entity_ids(inputs.links(spark, d), _resolved(spark, d))
-    records, _ = export.export_documents(inputs.documents(spark, d), attached)
+    records, _ = export.export_documents(inputs.document_ids(spark, d), attached, in_order=False)
     return export.explode_export(records)
 
 

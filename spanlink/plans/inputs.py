@@ -26,6 +26,11 @@ def documents(spark: SparkSession, d: str) -> DataFrame:
     return read_jsonl_corpus(corpus_lines(spark, d))[0]
 
 
+def document_ids(spark: SparkSession, d: str) -> DataFrame:
+    """``docid, shard, byte_offset`` of the document table; texts are neither taken out of the lines nor shuffled."""
+    return documents_from_parsed(parse_lines(corpus_lines(spark, d).select("shard", "byte_offset", "line"), text_keys=()), text_keys=())
+
+
 def documents_with_time(spark: SparkSession, d: str) -> DataFrame:
     """Documents with the ``ingested_at`` of their winning line."""
     parsed = parsed_lines(spark, d)

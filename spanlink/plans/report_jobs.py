@@ -94,7 +94,7 @@ def validate_links(spark: SparkSession, d: str, out_dir: str | None = None) -> D
     lk = inputs.links(spark, d).select(*[F.col(f.name).cast(f.dataType) for f in LINKS.fields])
     lk.write.parquet(f"{out}/links")
     typed = spark.read.schema(LINKS).parquet(f"{out}/links")
-    ids = (inputs.documents(spark, d).select(F.col("docid").alias("doc_id"))
+    ids = (inputs.document_ids(spark, d).select(F.col("docid").alias("doc_id"))
            .unionByName(inputs.passages(spark, d).select(F.col("identifier").alias("doc_id"))))
     return quality.validate_links(typed, ids, table(spark, d, "entity_ids"))
 

@@ -13,7 +13,7 @@ import pytest
 import bruteforce
 import oracle
 from conftest import data_dirs
-from spanlink.plans import export_jobs
+from spanlink.plans import export_jobs, inputs
 from spanlink.plans.sql import reference_sql
 from spanlink.sources.passages import read_tsv_corpus
 
@@ -155,3 +155,10 @@ def test_annotate_corpus_chains_detection_and_export(spark, folder, tmp_path):
     _same_records(_spark_records(df, "docid", layout), want)
     for part in ("mentions", "links", "records", "quarantine"):
         assert (out / part).exists(), part
+
+
+def test_exports_shuffle_ids_but_no_texts(spark):
+    plan = inputs.document_ids(spark, FOLDERS[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.docid" in plan and "$.body" not in plan and "$.title" not in plan
+    with_texts = {tuple(r) for r in inputs.documents(spark, FOLDERS[0]).select("docid", "shard", "byte_offset").collect()}
+    assert {tuple(r) for r in inputs.document_ids(spark, FOLDERS[0]).collect()} == with_texts
