@@ -38,7 +38,7 @@ _WORDS = (r"'(?:[smdt]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 #: Stretches and words of up to 64 characters that each Python worker remembers; later ones are encoded anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 _DECODED_AT_ONCE = 65536
 _SHORT = 64
 _NONE = 1 << 29  # above every rank
