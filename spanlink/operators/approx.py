@@ -278,11 +278,12 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 2
                                          lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, rows)))).alias("band", "bucket"))
     a = banded.select("band", "bucket", F.col("_set").alias("set_a"))
     b = banded.select("band", "bucket", F.col("_set").alias("set_b"))
-    cand = a.join(b, ["band", "bucket"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    # All of these grow with the collection, though the planner takes them for small: none may be sent to every executor.
+    cand = a.join(b.hint("merge"), ["band", "bucket"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
     ga = groups.select(F.col("_set").alias("set_a"), F.col("shingles").alias("sa"), F.col("members").alias("ma"))
     gb = groups.select(F.col("_set").alias("set_b"), F.col("shingles").alias("sb"), F.col("members").alias("mb"))
     jac = (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb")))
-    verified = cand.join(ga, "set_a").join(gb, "set_b").withColumn("jaccard", jac).where(F.col("jaccard") >= threshold)
+    verified = cand.join(ga.hint("merge"), "set_a").join(gb.hint("merge"), "set_b").withColumn("jaccard", jac).where(F.col("jaccard") >= threshold)
     across = (verified.select(F.explode("ma").alias("x"), "mb", "jaccard")
               .select("x", F.explode("mb").alias("y"), "jaccard"))
     within = (groups.where(F.size("members") > 1)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlink.operators import iterative, linking, sentences, tagging, tokens
+from spanlink.operators.approx import near_duplicate_pairs
 from spanlink.plans.linking_jobs import link_with_model
 
 FIELDS = "identifier string, field bigint, field_text string"
@@ -65,3 +66,10 @@ def test_rounds_of_messages_shuffle_nothing(spark):
     assert "Exchange" not in steps(df)
     beliefs = {(r.identifier, r.start_pos, r.entity): r.belief for r in df.collect()}
     assert beliefs["a", 0, "x"] == pytest.approx(2.718281828 / 3.718281828) and beliefs["b", 0, "y"] == 1
+
+
+def test_near_duplicates_send_no_table_to_every_executor(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    df = near_duplicate_pairs(spark.createDataFrame([("a", text), ("b", text), ("c", text + " more")], "docid string, body string"))
+    assert "Broadcast" not in steps(df)
+    assert sorted((r.docid_a, r.docid_b) for r in df.collect()) == [("a", "b"), ("a", "c"), ("b", "c")]
