@@ -29,10 +29,10 @@ def test_cutting_fields_neither_sorts_nor_shuffles(spark, cut):
 
 
 def test_long_field_keeps_exact_offsets(spark):
-    text = "Ab \U0001F600﻿ c. " * 3000  # made up for the test
+    text = "Ab \U0001F600\ufeff c. " * 3000  # made up for the test
     found = tokens.tokenize(spark.createDataFrame([("a", 0, text), ("b", 0, ""), ("c", 0, None)], FIELDS)).collect()
     assert [r.token_no for r in found] == list(range(12000))
-    assert all(text[r.start_pos:r.end_pos].replace("﻿", "") == r.text for r in found)
+    assert all(text[r.start_pos:r.end_pos].replace("\ufeff", "") == r.text for r in found)
 
 
 def test_context_of_nested_mentions(spark):
