@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from spanlink.operators import iterative, linking, sentences, tagging, tokens
+from spanlink.operators import iterative, linking, sentences, spans, tagging, tokens
 from spanlink.operators.approx import near_duplicate_pairs
 from spanlink.plans.linking_jobs import link_with_model
 
@@ -73,3 +73,14 @@ def test_near_duplicates_send_no_table_to_every_executor(spark):
     df = near_duplicate_pairs(spark.createDataFrame([("a", text), ("b", text), ("c", text + " more")], "docid string, body string"))
     assert "Broadcast" not in steps(df)
     assert sorted((r.docid_a, r.docid_b) for r in df.collect()) == [("a", "b"), ("a", "c"), ("b", "c")]
+
+
+def test_mentions_are_found_in_one_row_of_their_document(spark):
+    docs = spark.createDataFrame([("a", "Old New York, Paris", None, "Rome")], "docid string, title string, headings string, body string")
+    tokens_of_a = [("a", 0, 1, 4, 7, "LOC", 0.5), ("a", 0, 0, 0, 3, "PER", 1.0), ("a", 0, 2, 8, 12, "LOC", 1.0), ("a", 0, 3, 12, 13, None, None),
+                   ("a", 0, 4, 14, 19, "LOC", 1.0), ("a", 2, 5, 0, 4, "LOC", 0.25)]
+    toks = spark.createDataFrame(tokens_of_a, "identifier string, field bigint, token_no int, start_pos bigint, end_pos bigint, tag string, token_score double")
+    df = spans.extract_mentions(docs, toks)
+    assert "Window" not in steps(df)
+    assert sorted((r.field, r.text, r.start_pos, r.end_pos, r.score, r.tag) for r in df.collect()) == [
+        (0, "New York", 4, 12, 0.75, "LOC"), (0, "Old", 0, 3, 1.0, "PER"), (0, "Paris", 14, 19, 1.0, "LOC"), (2, "Rome", 0, 4, 0.25, "LOC")]
