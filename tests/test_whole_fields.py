@@ -84,3 +84,17 @@ def test_mentions_are_found_in_one_row_of_their_document(spark):
     assert "Window" not in steps(df)
     assert sorted((r.field, r.text, r.start_pos, r.end_pos, r.score, r.tag) for r in df.collect()) == [
         (0, "New York", 4, 12, 0.75, "LOC"), (0, "Old", 0, 3, 1.0, "PER"), (0, "Paris", 14, 19, 1.0, "LOC"), (2, "Rome", 0, 4, 0.25, "LOC")]
+
+
+def test_candidates_are_dealt_out_before_they_get_vectors(spark):
+    cands = spark.createDataFrame([("a", 0, 0, 1, e, p, r) for r, (e, p) in enumerate([("x", 0.5), ("y", 0.3), ("z", 0.2)], 1)], MENTIONS + ", entity string, prior double, rank int")
+    vectors = spark.createDataFrame([("y", [1.0, 0.0]), ("z", [0.0, 2.0])], "entity string, vector array<double>")
+    words = spark.createDataFrame([("near", [0.0, 1.0])], "word string, vector array<double>")
+    context = spark.createDataFrame([("a", 0, 0, 1, ["Near"], [])], MENTIONS + ", left array<string>, right array<string>")
+    items = linking.context_items(context, words)
+    pruned = linking.prune_candidates(cands, items, vectors, keep_prior=1, keep_context=1)
+    assert "Window" not in steps(pruned)
+    assert sorted((r.entity, r.ctx_sim, r.kept_by) for r in pruned.collect()) == [("x", 0.0, "prior"), ("z", 2.0, "context")]
+    for df in (linking.score_coherence(cands, vectors), linking.score_local_context(cands, items, vectors)):
+        gathered = steps(df)[steps(df).index("collect_list(struct(" if "collect_list(struct(" in steps(df) else "collect_list("):]
+        assert "Exchange" not in gathered[:gathered.index("BroadcastHashJoin")]
