@@ -46,6 +46,8 @@ FAN_IN = 64
 TOKEN_BITS, DOC_BITS = 22, 20
 #: Stretches of up to 64 characters whose alignment each Python worker remembers.
 REMEMBERED = 250_000
+#: Stretches that are encoded at once: what a tokenizer returns for one takes many times the memory of its tokens.
+AT_ONCE = 2_000
 _DOCS = "block bigint, doc int, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 _RUNS = "deal int, pairs binary, records binary"
 _COLUMNS = {"block": pa.int64(), "doc": pa.int32(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
@@ -120,9 +122,11 @@ class Aligner:
             cut.append([first[1:], *others] if first else others)
         known = self.remembered
         new = list(set().union(*cut).difference(known))
-        a = self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)
-        b = self.b.encode(new, num_threads=1)
-        known.update((s, self._align(s, x.ids, y if s else self.space)) for s, x, y in zip(new, a, b, strict=True))
+        for begin in range(0, len(new), AT_ONCE):
+            some = new[begin:begin + AT_ONCE]
+            a = self.a.encode_batch_fast([" " + s for s in some], add_special_tokens=False)
+            b = self.b.encode(some, num_threads=1)
+            known.update((s, self._align(s, x.ids, y if s else self.space)) for s, x, y in zip(some, a, b, strict=True))
         for own in cut:
             groups, links, n_a, n_b, n_groups = zip(*map(known.__getitem__, own), strict=True) if own else _NONE
             yield (";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)) if own and 0 not in n_a else _NO_TOKENS

@@ -126,6 +126,25 @@ def test_aligned_tokens(spark, monkeypatch):
     assert token_alignment.align_tokenizers(docs_of(spark, ODD).limit(0), *paths).count() == 0
 
 
+def test_many_new_words_are_encoded_in_small_lots():
+    aligner, lots = token_alignment.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")), []
+    assert sum(1 for _ in aligner.align(["one"])) == 1
+
+    class Watched:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, texts, **options):
+            lots.append(len(texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    aligner.a = Watched(aligner.a)
+    text = " ".join(f"word{i}" for i in range(5000))  # made up for the test
+    (_, links, n_a, n_b, _), = aligner.align([text])
+    assert n_a >= 5000 and n_b >= 5000 and len(links) >= 8 * max(n_a, n_b)
+    assert len(lots) > 1 and max(lots) <= token_alignment.AT_ONCE
+
+
 def ranked(docs, queries, best=50):
     """The same ranking from every document's score for every query."""
     word = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
