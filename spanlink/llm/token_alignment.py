@@ -18,7 +18,7 @@ import gc
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from heapq import merge
 from itertools import groupby
 from operator import itemgetter
@@ -44,10 +44,14 @@ DEALS = 16
 FAN_IN = 64
 #: A link is one number: A's token, B's token and the document's place in its block, with so many bits for the last two.
 TOKEN_BITS, DOC_BITS = 22, 20
-#: Stretches of up to 64 characters whose alignment each Python worker remembers.
-REMEMBERED = 250_000
+#: Stretches of up to 64 characters whose alignment each Python worker remembers, from the second time on that they are new: most come only once.
+REMEMBERED = 180_000
+#: Places, a power of two, where a stretch leaves its mark when it comes for the first time.
+MARKS = 1 << 22
 #: Stretches that are encoded at once: what a tokenizer returns for one takes many times the memory of its tokens.
 AT_ONCE = 2_000
+#: Documents that are aligned, and passed on, together.
+AT_A_TIME = 50
 _DOCS = "block bigint, doc int, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 _RUNS = "deal int, pairs binary, records binary"
 _COLUMNS = {"block": pa.int64(), "doc": pa.int32(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
@@ -83,7 +87,7 @@ class Aligner:
         self.a_bytes = {i: bytes(byte_of.get(c, 0) for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = [self.b.piece_to_id("▁")]
-        self.remembered = {}
+        self.remembered, self.marks = {}, bytearray(MARKS)
 
     def _align(self, stretch: str, a: list[int], b: list[int]) -> tuple:
         """``groups, links, n_a, n_b, n_groups`` of a space and ``stretch``; links are packed numbers with room for the document."""
@@ -131,8 +135,10 @@ class Aligner:
             groups, links, n_a, n_b, n_groups = zip(*map(known.__getitem__, own), strict=True) if own else _NONE
             yield (";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n_groups)) if own and 0 not in n_a else _NO_TOKENS
         for s in new:
-            if len(s) > 64 or len(known) > REMEMBERED:
+            place = hash(s) & MARKS - 1
+            if len(s) > 64 or len(known) > REMEMBERED or not self.marks[place]:
                 del known[s]
+            self.marks[place] = 1
 
 
 def pack(*rows: np.ndarray) -> bytes:
@@ -150,16 +156,21 @@ def block_runs(links: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
     ``pairs`` has each distinct pair and how many documents link it, in order; ``records`` has those documents, and how
     often each links the pair, in the same order.
     """
-    rows = np.repeat(np.arange(len(links), dtype="<u8"), [len(own) // 8 for own in links])
-    rows |= np.frombuffer(b"".join(links), dtype="<u8")
+    rows, end = np.empty(sum(map(len, links)) // 8, dtype="<u8"), 0
+    for doc, own in enumerate(links):
+        begin, end = end, end + len(own) // 8
+        np.bitwise_or(np.frombuffer(own, dtype="<u8"), doc, out=rows[begin:end])
     rows.sort()
     records, times = _runs_of(rows)
-    pairs, held_by = _runs_of(records >> DOC_BITS)
-    deals, docs = (pairs >> TOKEN_BITS) % DEALS, (records & (1 << DOC_BITS) - 1).astype("<u4")
+    docs, times = (records & (1 << DOC_BITS) - 1).astype("<u4"), times.astype("<u4")
+    records >>= DOC_BITS
+    pairs, held_by = _runs_of(records)
+    del rows, records
+    deals = (pairs >> TOKEN_BITS) % DEALS
     for deal in np.unique(deals).tolist():
         own = deals == deal
         held = np.repeat(own, held_by)
-        yield deal, pack(pairs[own], held_by[own].astype("<u8")), pack(docs[held], times[held].astype("<u4"))
+        yield deal, pack(pairs[own], held_by[own].astype("<u8")), pack(docs[held], times[held])
 
 
 def _runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,36 +180,45 @@ def _runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _align_blocks(batches: Iterator[pa.RecordBatch], shared: Callable[[], Aligner]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one for each deal of each block."""
-    number = TaskContext.get().partitionId() << 32
-
-    def rows(ids: pa.Array, found: list[tuple]) -> Iterator[pa.RecordBatch]:
-        n = len(found)
-        groups, links, n_a, n_b, n_groups = zip(*found, strict=True)
-        n_links = [len(own) // 8 for own in links]
-        runs = list(block_runs(links))
-        deals, pairs, records = zip(*runs, strict=True) if runs else ([], [], [])
-        for length, own in ((n, {"id": ids, "doc": range(n), "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups": groups}),
-                            (len(runs), {"deal": deals, "pairs": pairs, "records": records})):
-            own["block"] = [number] * length
-            arrays = [pa.array(own[c], t) if c in own else pa.nulls(length, t) for c, t in ({"id": ids.type} | _COLUMNS).items()]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", *_COLUMNS])
+    """A row for each document, and one for each deal of each block.
+
+    Documents are passed on as soon as they are aligned; of a block, only the links are held until it is full.
+    """
+    number, links, size, ids = TaskContext.get().partitionId() << 32, [], 0, pa.null()
+
+    def rows(**own: pa.Array | Sequence) -> pa.RecordBatch:
+        length = len(next(iter(own.values())))
+        own["block"] = [number] * length
+        arrays = [pa.array(own[c], t) if c in own else pa.nulls(length, t) for c, t in ({"id": ids} | _COLUMNS).items()]
+        return pa.RecordBatch.from_arrays(arrays, ["id", *_COLUMNS])
+
+    def documents(own_ids: pa.Array, found: list[tuple]) -> pa.RecordBatch:
+        groups, own_links, n_a, n_b, n_groups = zip(*found, strict=True)
+        return rows(id=own_ids, doc=range(len(links) - len(found), len(links)), n_a=n_a, n_b=n_b, n_groups=n_groups,
+                    n_links=[len(own) // 8 for own in own_links], groups=groups)
 
     aligner = shared()
     gc.disable()  # it would look through all that is remembered again and again, and nothing here has cycles
     try:
         for batch in batches:
-            texts, begin, found, size = batch.column("text"), 0, [], 0
-            for at in range(0, len(texts), 200):
-                for own in aligner.align(texts.slice(at, 200).to_pylist()):
+            texts, begin, found = batch.column("text"), 0, []
+            ids = batch.column("id").type
+            for at in range(0, len(texts), AT_A_TIME):
+                for own in aligner.align(texts.slice(at, AT_A_TIME).to_pylist()):
                     found.append(own)
+                    links.append(own[1])
                     size += len(own[1]) // 8
-                    if size >= BLOCK_LINKS or len(found) == 1 << DOC_BITS:
-                        yield from rows(batch.column("id").slice(begin, len(found)), found)
-                        number, begin, found, size = number + 1, begin + len(found), [], 0
-            if found:
-                yield from rows(batch.column("id").slice(begin), found)
-                number += 1
+                    if size >= BLOCK_LINKS or len(links) == 1 << DOC_BITS:
+                        yield documents(batch.column("id").slice(begin, len(found)), found)
+                        begin, found = begin + len(found), []
+                        for deal, pairs, records in block_runs(links):
+                            yield rows(deal=[deal], pairs=[pairs], records=[records])
+                        number, links, size = number + 1, [], 0
+                if found:
+                    yield documents(batch.column("id").slice(begin, len(found)), found)
+                    begin, found = begin + len(found), []
+        for deal, pairs, records in block_runs(links):
+            yield rows(deal=[deal], pairs=[pairs], records=[records])
     finally:
         gc.enable()
 

@@ -145,6 +145,14 @@ def test_many_new_words_are_encoded_in_small_lots():
     assert len(lots) > 1 and max(lots) <= token_alignment.AT_ONCE
 
 
+def test_only_repeated_stretches_are_remembered():
+    aligner = token_alignment.Aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    first = list(aligner.align(["one two"]))
+    assert not aligner.remembered
+    assert list(aligner.align(["two three"])) != first and set(aligner.remembered) == {"two"}
+    assert list(aligner.align(["one two"])) == first
+
+
 def ranked(docs, queries, best=50):
     """The same ranking from every document's score for every query."""
     word = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
