@@ -80,3 +80,15 @@ def test_recover_from_shard_files(spark, tmp_path):
     assert missing == [(3, "no_line"), (4, "unparsable")]
     assert [line for f in sorted((out / "lines").glob("part-*")) for line in f.read_text().splitlines()] == [
         shard0[1], shard1[0], shard0[1]]
+
+
+def test_only_texts_of_copied_lines_are_shuffled(spark):
+    line = lambda doc, body: f'{{"docid": "{doc}", "body": "{body}"}}'
+    rows = [(0, 0, line("a", "old")), (0, 9, line("b", "only")), (1, 5, line("a", "new")), (1, 3, line("a", "middle")), (2, 0, line("c", "last")), (1, 8, line("c", "first"))]
+    made = lambda rows: read_jsonl_corpus(spark.createDataFrame(rows, "shard int, byte_offset bigint, line string"))[0]
+    expected = [("a", "new", 1, 5), ("b", "only", 0, 9), ("c", "last", 2, 0)]
+    found = made(rows)
+    assert sorted(map(tuple, found.select("docid", "body", "shard", "byte_offset").collect())) == expected
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    twice = made(rows + rows)
+    assert sorted(map(tuple, twice.select("docid", "body", "shard", "byte_offset").collect())) == expected
