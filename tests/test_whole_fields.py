@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +102,17 @@ def test_candidates_are_dealt_out_before_they_get_vectors(spark):
     for df in (linking.score_coherence(cands, vectors), linking.score_local_context(cands, items, vectors)):
         gathered = steps(df)[steps(df).index("collect_list(struct(" if "collect_list(struct(" in steps(df) else "collect_list("):]
         assert "Exchange" not in gathered[:gathered.index("BroadcastHashJoin")]
+
+
+def test_offsets_of_a_large_batch_take_little_memory():
+    pieces, fields = 1_000_000, 4
+    lengths = pa.ListArray.from_arrays(pa.array(range(0, pieces + 1, pieces // fields), pa.int32()), pa.array(np.full(pieces, 5000, np.int32)))
+    tracemalloc.start()
+    try:
+        sums = tokens.sums_before.func(lengths)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * lengths.flatten().nbytes
+    expected = np.arange(pieces // fields) * 5000
+    assert all((own.values.to_numpy() == expected).all() for own in sums)
