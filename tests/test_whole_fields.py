@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tracemalloc
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spanlink.operators import iterative, linking, sentences, spans, tagging, tokens
 from spanlink.operators.approx import near_duplicate_pairs
+from spanlink.plans import inputs, linking_jobs
 from spanlink.plans.linking_jobs import link_with_model
 
 FIELDS = "identifier string, field bigint, field_text string"
@@ -48,6 +50,23 @@ def test_context_of_nested_mentions(spark):
         "New York City": (["one"], ["two"]), "York": (["one", "New"], ["City", "two"]), "ew": (["one"], ["York", "City", "two"])}
 
 
+def test_texts_meet_their_mentions_once(spark, tables_dir):
+    lines = [(0, 0, json.dumps({"docid": "a", "title": "one New York City two", "body": "Rome"})), (0, 90, json.dumps({"docid": "b", "title": "no mention"}))]
+    spark.createDataFrame(lines, "shard int, byte_offset bigint, line string").write.parquet(f"{tables_dir}/corpus_lines.parquet")
+    mentions = [("a", 0, "", 4, 12, 0.5, "ORG"), ("a", 0, "", 4, 12, 0.9, None), ("a", 0, "", 4, 12, 0.9, "LOC"), ("a", 2, "", 0, 4, 1.0, "LOC"),
+                ("a", 2, "", 2, 5, 1.0, "LOC"), ("a", 1, "", 0, 1, 1.0, "LOC"), ("c", 0, "", 0, 1, 1.0, "LOC")]
+    columns = "identifier string, field bigint, text string, start_pos bigint, end_pos bigint, score double, tag string"
+    spark.createDataFrame(mentions, columns).write.parquet(f"{tables_dir}/mentions.parquet")
+    spark.createDataFrame([("Rome", "Rome", 1)], "surface string, entity string, link_count bigint").write.parquet(f"{tables_dir}/aliases.parquet")
+
+    context = linking_jobs.mention_context(spark, str(tables_dir))
+    assert not any(step in steps(context) for step in ("Exchange", "Join"))
+    assert {r.surface: (r.field, r.left, r.right) for r in context.collect()} == {"New York": (0, ["one"], ["City", "two"]), "Rome": (2, [], [])}
+    surfaces, rejected = linking.mention_surfaces(inputs.documents(spark, str(tables_dir)), inputs.mentions(spark, str(tables_dir)))
+    assert {(r.surface, r.tag, r.score) for r in surfaces.collect()} == {("New York", "LOC", 0.9), ("Rome", "LOC", 1.0)}
+    assert sorted(map(tuple, rejected.collect())) == [("a", 1, 0, 1, "bad_offsets"), ("a", 2, 2, 5, "bad_offsets"), ("c", 0, 0, 1, "unknown_document")]
+
+
 def test_model_sees_one_field_at_a_time_and_the_choice_is_made_for_many(spark):
     rows = [(i, 0, s, s + 1, e, p) for i in "ab" for s in (0, 5) for e, p in (("x", 0.5), ("y", 0.5), ("z", 0.1))]
     scored = spark.createDataFrame(rows, MENTIONS + ", entity string, prior double")
